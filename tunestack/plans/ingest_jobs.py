@@ -104,8 +104,14 @@ def gazetteer(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "entity_gazetteer").select("phrase", "label")
 
 
+def all_item_artists(spark, data_dir) -> DataFrame:
+    """artist_name of every item of every feed event."""
+    items = feed_events(spark, data_dir).select(F.explode("items").alias("i"))
+    return items.select(F.col("i.artist_name").alias("artist_name"))
+
+
 def latin1_filter_job(spark, data_dir) -> DataFrame:
-    names = E.sale_items_flatten(feed_events(spark, data_dir)).select("artist_name")
+    names = all_item_artists(spark, data_dir)
     return C.latin1_values(names, page_fields(spark, data_dir))
 
 
@@ -124,7 +130,7 @@ def title_clean_job(spark, data_dir) -> DataFrame:
 
 
 def artist_clean_job(spark, data_dir) -> DataFrame:
-    return C.artist_clean(E.sale_items_flatten(feed_events(spark, data_dir)))
+    return C.artist_clean(all_item_artists(spark, data_dir))
 
 
 def amount_to_cents_job(spark, data_dir, round_half: bool = False) -> DataFrame:
