@@ -65,6 +65,8 @@ def test_top_five_break_ties_by_name(spark, scratch):
     sales = spark.createDataFrame([(i, dt.datetime(2025, 1, 1, 10), 500, i, 1) for i in range(6)],
                                   "sale_id long, sale_time timestamp, amount long, item_id long, "
                                   "country_id long")
+    country = spark.createDataFrame([(1, "Aldor")], "country_id long, country string")
     ds = RP.day_sales(sales, dt.date(2025, 1, 1), dt.date(2025, 1, 1))
-    got = RP.top_artists_by_revenue(ds, T({"item": item, "artist": artist})).orderBy("rank")
+    totals = RP.item_day_totals(ds, T({"item": item, "artist": artist, "country": country}))
+    got = RP.top_artists_by_revenue(totals).orderBy("rank")
     assert [r.artist for r in got.collect()] == [f"artist{i}" for i in range(5)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunestack import schemas
 from tunestack.functions.money import format_count, format_dollars
 from tunestack.operators import report as R
+from tunestack.operators.load import fixed
 
 SECTIONS = [
     "key_metrics",
@@ -51,14 +52,15 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
                       first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Report rows for every report day ``first_day`` .. ``last_day``.
 
-    Sections 2-10 share one per-(day, item) aggregate, which Spark plans once
-    and reuses (ReusedExchange); nothing is persisted, so a lost executor only
-    recomputes its shuffle blocks.
+    All ranked sections read one named per-(day, item, country) aggregate,
+    checkpointed once to the shared checkpoint folder: the facts are scanned
+    and joined a single time, and a lost executor cannot lose it.
     """
     days = report_days(spark, first_day, last_day)
     ds = R.day_sales(sales, first_day, last_day).select(
         "report_date", "sale_id", "amount", "item_id", "country_id")
     metrics = R.key_metrics(ds, days)
+    totals = fixed(R.item_day_totals(ds, tables))
     km = metrics.select(
         "report_date",
         F.explode(F.array(
@@ -75,23 +77,24 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
         F.col("m.value").alias("value"), F.col("m.display").alias("display"),
         F.lit(None).cast("string").alias("detail"))]
     parts += [
-        _rows(R.top_artists_by_sales(ds, tables), "top_artists_by_sales", "artist", "sales", False),
-        _rows(R.top_artists_by_revenue(ds, tables), "top_artists_by_revenue", "artist",
+        _rows(R.top_artists_by_sales(totals), "top_artists_by_sales", "artist", "sales", False),
+        _rows(R.top_artists_by_revenue(totals), "top_artists_by_revenue", "artist",
               "revenue", True),
-        _rows(R.top_items_by_sales(ds, tables, R.ALBUM), "top_albums_by_sales", "item_name",
+        _rows(R.top_items_by_sales(totals, R.ALBUM), "top_albums_by_sales", "item_name",
               "sales", False),
-        _rows(R.top_items_by_revenue(ds, tables, R.ALBUM), "top_albums_by_revenue",
+        _rows(R.top_items_by_revenue(totals, R.ALBUM), "top_albums_by_revenue",
               "item_name", "revenue", True),
-        _rows(R.top_items_by_sales(ds, tables, R.TRACK), "top_tracks_by_sales", "item_name",
+        _rows(R.top_items_by_sales(totals, R.TRACK), "top_tracks_by_sales", "item_name",
               "sales", False),
-        _rows(R.top_items_by_revenue(ds, tables, R.TRACK), "top_tracks_by_revenue",
+        _rows(R.top_items_by_revenue(totals, R.TRACK), "top_tracks_by_revenue",
               "item_name", "revenue", True),
-        _rows(R.top_genres_by_sales(ds, tables), "top_genres_by_sales", "genre", "sales", False),
-        _rows(R.top_items_with_genres(ds, tables, R.ALBUM), "top_albums_with_genres",
+        _rows(R.top_genres_by_sales(totals, tables), "top_genres_by_sales", "genre", "sales",
+              False),
+        _rows(R.top_items_with_genres(totals, tables, R.ALBUM), "top_albums_with_genres",
               "item_name", "sales", False, F.array_join("genres", ", ")),
-        _rows(R.top_items_with_genres(ds, tables, R.TRACK), "top_tracks_with_genres",
+        _rows(R.top_items_with_genres(totals, tables, R.TRACK), "top_tracks_with_genres",
               "item_name", "sales", False, F.array_join("genres", ", ")),
-        _rows(R.country_top_artist(ds, tables), "country_top_artist", "country", "sales", False,
+        _rows(R.country_top_artist(totals), "country_top_artist", "country", "sales", False,
               F.col("top_artist")),
     ]
     out = parts[0]

@@ -185,15 +185,17 @@ def append_facts(resolved: DataFrame, wh, added: dict) -> DataFrame:
     return new
 
 
-def load_batch(clean: DataFrame, wh) -> LoadResult:
+def load_batch(clean: DataFrame, wh, fixed_input: bool = False) -> LoadResult:
     """Load one clean batch in dependency order; returns rows added per table.
 
     ``clean`` must carry ``sale_id, at, cents, country, artist, type, image,
     title, genres`` (and ``poll_id, item_pos`` for rejects).  The batch is
-    checkpointed once so every step reads the same rows.
+    checkpointed once (unless ``fixed_input`` says the caller did) so every
+    step reads the same rows.
     """
     added: dict = {}
-    clean = fixed(clean)
+    if not fixed_input:
+        clean = fixed(clean)
     if clean.isEmpty():
         empty = {t: 0 for t in ("genre", "artist", "country", "item", "item_genre", "sale_event")}
         return LoadResult(empty)

@@ -1,11 +1,12 @@
 """The daily report's result sets, computed for one or many report days at once.
 
-Every operator takes ``day_sales``: sale facts already cut to the report days,
-with a ``report_date`` column (the UTC day of ``sale_time``).  Facts are first
-reduced to one row per (report_date, item_id) -- a partial/final aggregate
-that absorbs hot items -- and only that small frame meets the item, artist,
-bridge and genre dimensions.  Rankings use ``row_number`` partitioned by day
-with a ``<= k`` filter, which Spark turns into a per-partition group limit.
+Facts already cut to the report days (with a ``report_date``, the UTC day of
+``sale_time``) are first reduced to one row per (report_date, item_id,
+country_id) -- a partial/final aggregate that absorbs hot items -- and only
+that reduced frame meets the item, artist, country, bridge and genre
+dimensions (:func:`item_day_totals`).  Every ranked section reads it.
+Rankings use ``row_number`` partitioned by day with a ``<= k`` filter, which
+Spark turns into a per-partition group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -34,10 +35,23 @@ def previous_day_sales(sales: DataFrame, as_of) -> DataFrame:
     return day_sales(sales, day, day)
 
 
-def item_day_totals(day_sales_df: DataFrame) -> DataFrame:
-    """(report_date, item_id, sales, cents): the only fact-sized aggregation."""
-    return (day_sales_df.groupBy("report_date", "item_id")
-            .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("cents")))
+def item_day_totals(day_sales_df: DataFrame, tables) -> DataFrame:
+    """Facts reduced to (report_date, item_id, country_id) with sales and cents,
+    then named: item name and type, artist and country.
+
+    This is the only fact-sized aggregation of the report; partial
+    aggregation absorbs a hot item before the shuffle, and only the reduced
+    rows meet the item and artist dimensions.
+    """
+    country = F.broadcast(tables.table("country"))  # fixed list of countries
+    item = tables.table("item").select("item_id", "item_name", "item_type_id", "artist_id")
+    artist = tables.table("artist").select("artist_id", F.col("artist_name").alias("artist"))
+    totals = (day_sales_df.groupBy("report_date", "item_id", "country_id")
+              .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("cents")))
+    return (totals.join(item, "item_id", "left").join(artist, "artist_id", "left")
+            .join(country, "country_id", "left")
+            .select("report_date", "item_id", "item_name", "item_type_id", "artist", "country",
+                    "sales", "cents"))
 
 
 def rank_within_day(df: DataFrame, measure: Column, name: str, k: int) -> DataFrame:
@@ -51,68 +65,58 @@ def distinct_links(item_genre: DataFrame) -> DataFrame:
     return item_genre.select("item_id", "genre_id").distinct()
 
 
-def _artist_totals(totals: DataFrame, tables) -> DataFrame:
-    item = tables.table("item").select("item_id", "artist_id")
-    artist = tables.table("artist").select("artist_id", F.col("artist_name").alias("artist"))
-    return (totals.join(item, "item_id").join(artist, "artist_id")
-            .groupBy("report_date", "artist")
-            .agg(F.sum("sales").alias("sales"), F.sum("cents").alias("cents")))
+def _sum_by(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy("report_date", *keys).agg(F.sum("sales").alias("sales"),
+                                                    F.sum("cents").alias("cents"))
 
 
-def _name_totals(totals: DataFrame, tables, item_type: int) -> DataFrame:
-    item = (tables.table("item").where(F.col("item_type_id") == item_type)
-            .select("item_id", "item_name"))
-    return (totals.join(item, "item_id").groupBy("report_date", "item_name")
-            .agg(F.sum("sales").alias("sales"), F.sum("cents").alias("cents")))
+def _artists(totals: DataFrame) -> DataFrame:
+    return _sum_by(totals.where(F.col("artist").isNotNull()), "artist")
 
 
-def top_artists_by_sales(day_sales_df: DataFrame, tables, k: int = TOP_K) -> DataFrame:
-    agg = _artist_totals(item_day_totals(day_sales_df), tables)
-    return (rank_within_day(agg, F.col("sales"), "artist", k)
+def top_artists_by_sales(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    return (rank_within_day(_artists(totals), F.col("sales"), "artist", k)
             .select("report_date", "rank", "artist", "sales"))
 
 
-def top_artists_by_revenue(day_sales_df: DataFrame, tables, k: int = TOP_K) -> DataFrame:
-    agg = _artist_totals(item_day_totals(day_sales_df), tables)
-    return (rank_within_day(agg, F.col("cents"), "artist", k)
+def top_artists_by_revenue(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    return (rank_within_day(_artists(totals), F.col("cents"), "artist", k)
             .select("report_date", "rank", "artist", dollars("cents").alias("revenue")))
 
 
-def top_items_by_sales(day_sales_df: DataFrame, tables, item_type: int,
-                       k: int = TOP_K) -> DataFrame:
+def top_items_by_sales(totals: DataFrame, item_type: int, k: int = TOP_K) -> DataFrame:
     """Album (type 1) or track (type 2) names with most sales; same names add up."""
-    agg = _name_totals(item_day_totals(day_sales_df), tables, item_type)
+    agg = _sum_by(totals.where(F.col("item_type_id") == item_type), "item_name")
     return (rank_within_day(agg, F.col("sales"), "item_name", k)
             .select("report_date", "rank", "item_name", "sales"))
 
 
-def top_items_by_revenue(day_sales_df: DataFrame, tables, item_type: int,
-                         k: int = TOP_K) -> DataFrame:
-    agg = _name_totals(item_day_totals(day_sales_df), tables, item_type)
+def top_items_by_revenue(totals: DataFrame, item_type: int, k: int = TOP_K) -> DataFrame:
+    agg = _sum_by(totals.where(F.col("item_type_id") == item_type), "item_name")
     return (rank_within_day(agg, F.col("cents"), "item_name", k)
             .select("report_date", "rank", "item_name", dollars("cents").alias("revenue")))
 
 
-def top_genres_by_sales(day_sales_df: DataFrame, tables, k: int = TOP_K) -> DataFrame:
-    """A sale counts once for each distinct genre of its item."""
+def _with_genres(totals: DataFrame, tables) -> DataFrame:
     genre = F.broadcast(tables.table("genre"))  # fixed, small dimension
-    agg = (item_day_totals(day_sales_df)
-           .join(distinct_links(tables.table("item_genre")), "item_id")
-           .join(genre, "genre_id")
-           .groupBy("report_date", "genre").agg(F.sum("sales").alias("sales")))
+    per_item = totals.groupBy("report_date", "item_id", "item_name", "item_type_id").agg(
+        F.sum("sales").alias("sales"))
+    return (per_item.join(distinct_links(tables.table("item_genre")), "item_id")
+            .join(genre, "genre_id"))
+
+
+def top_genres_by_sales(totals: DataFrame, tables, k: int = TOP_K) -> DataFrame:
+    """A sale counts once for each distinct genre of its item."""
+    agg = _with_genres(totals, tables).groupBy("report_date", "genre").agg(
+        F.sum("sales").alias("sales"))
     return (rank_within_day(agg, F.col("sales"), "genre", k)
             .select("report_date", "rank", "genre", "sales"))
 
 
-def top_items_with_genres(day_sales_df: DataFrame, tables, item_type: int,
-                          k: int = TOP_K, shown: int = GENRES_SHOWN) -> DataFrame:
+def top_items_with_genres(totals: DataFrame, tables, item_type: int, k: int = TOP_K,
+                          shown: int = GENRES_SHOWN) -> DataFrame:
     """Names ranked by their largest (name, genre) count, with up to 3 genres."""
-    item = (tables.table("item").where(F.col("item_type_id") == item_type)
-            .select("item_id", "item_name"))
-    genre = F.broadcast(tables.table("genre"))
-    pairs = (item_day_totals(day_sales_df).join(item, "item_id")
-             .join(distinct_links(tables.table("item_genre")), "item_id")
-             .join(genre, "genre_id")
+    pairs = (_with_genres(totals.where(F.col("item_type_id") == item_type), tables)
              .groupBy("report_date", "item_name", "genre")
              .agg(F.sum("sales").alias("pair_sales")))
     per_name = (pairs.groupBy("report_date", "item_name")
@@ -122,20 +126,15 @@ def top_items_with_genres(day_sales_df: DataFrame, tables, item_type: int,
             .select("report_date", "rank", "item_name", "sales", "genres"))
 
 
-def country_top_artist(day_sales_df: DataFrame, tables, k: int = TOP_COUNTRIES) -> DataFrame:
+def country_top_artist(totals: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """Countries with most sales, each with its most-sold artist (ties by name)."""
-    country = F.broadcast(tables.table("country"))  # fixed list of countries
-    item = tables.table("item").select("item_id", "artist_id")
-    artist = tables.table("artist").select("artist_id", F.col("artist_name").alias("artist"))
-    per_item = (day_sales_df.groupBy("report_date", "country_id", "item_id")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_artist = (per_item.join(item, "item_id").join(artist, "artist_id")
-                  .groupBy("report_date", "country_id", "artist").agg(F.sum("n").alias("n")))
-    per_country = (per_artist.groupBy("report_date", "country_id")
-                   .agg(F.sum("n").alias("sales"),
-                        F.min(F.struct((-F.col("n")).alias("neg"), F.col("artist"))).alias("best")))
-    named = per_country.join(country, "country_id")
-    return (rank_within_day(named, F.col("sales"), "country", k)
+    named = totals.where(F.col("country").isNotNull() & F.col("artist").isNotNull())
+    per_artist = _sum_by(named, "country", "artist")
+    per_country = (per_artist.groupBy("report_date", "country")
+                   .agg(F.sum("sales").alias("sales"),
+                        F.min(F.struct((-F.col("sales")).alias("neg"), F.col("artist")))
+                        .alias("best")))
+    return (rank_within_day(per_country, F.col("sales"), "country", k)
             .select("report_date", "rank", "country", "sales",
                     F.col("best.artist").alias("top_artist")))
 

@@ -154,7 +154,8 @@ def marked_sales(spark, data_dir, round_cents: bool = False) -> DataFrame:
 
 
 def clean_sales_job(spark, data_dir, rejects_dir: str | None = None) -> DataFrame:
-    marked = marked_sales(spark, data_dir)
+    from tunestack.operators.load import fixed
+    marked = fixed(marked_sales(spark, data_dir))
     write_rejects(C.reject_rows(marked), rejects_dir or fresh_folder(spark, "sale_rejects"))
     return C.clean_rows(marked).select(*CLEAN_COLUMNS)
 

@@ -24,10 +24,11 @@ FACT_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id"]
 
 
 def _setup(spark: SparkSession, data_dir: str, as_of):
+    """Snapshot tables and the named per-item totals of the report day."""
     tables = SnapshotTables(spark, data_dir)
     sales = tables.table("sale_event")
     day = resolve_as_of(sales, as_of) - ONE_DAY
-    return tables, R.day_sales(sales, day, day)
+    return tables, R.item_day_totals(R.day_sales(sales, day, day), tables)
 
 
 def previous_day_filter_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -52,32 +53,32 @@ def key_metrics_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def top_artists_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_artists_by_sales(ds, tables).drop("report_date")
+    return R.top_artists_by_sales(ds).drop("report_date")
 
 
 def top_artists_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_artists_by_revenue(ds, tables).drop("report_date")
+    return R.top_artists_by_revenue(ds).drop("report_date")
 
 
 def top_albums_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_items_by_sales(ds, tables, R.ALBUM).drop("report_date")
+    return R.top_items_by_sales(ds, R.ALBUM).drop("report_date")
 
 
 def top_albums_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_items_by_revenue(ds, tables, R.ALBUM).drop("report_date")
+    return R.top_items_by_revenue(ds, R.ALBUM).drop("report_date")
 
 
 def top_tracks_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_items_by_sales(ds, tables, R.TRACK).drop("report_date")
+    return R.top_items_by_sales(ds, R.TRACK).drop("report_date")
 
 
 def top_tracks_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.top_items_by_revenue(ds, tables, R.TRACK).drop("report_date")
+    return R.top_items_by_revenue(ds, R.TRACK).drop("report_date")
 
 
 def top_genres_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
@@ -97,12 +98,14 @@ def top_tracks_with_genres_job(spark, data_dir, as_of=None) -> DataFrame:
 
 def country_top_artist_job(spark, data_dir, as_of=None) -> DataFrame:
     tables, ds = _setup(spark, data_dir, as_of)
-    return R.country_top_artist(ds, tables).drop("report_date")
+    return R.country_top_artist(ds).drop("report_date")
 
 
 def country_artist_view_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
-    return R.country_artist_view(ds, tables).drop("report_date")
+    tables = SnapshotTables(spark, data_dir)
+    sales = tables.table("sale_event")
+    day = resolve_as_of(sales, as_of) - ONE_DAY
+    return R.country_artist_view(R.day_sales(sales, day, day), tables).drop("report_date")
 
 
 def write_report(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date,

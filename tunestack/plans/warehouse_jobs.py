@@ -43,7 +43,7 @@ def _added_rows(spark: SparkSession, added: dict) -> DataFrame:
 def warehouse_load_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     """Load the feed's clean batch; one row per table with the rows it added."""
     wh = open_warehouse(spark, data_dir, warehouse_dir)
-    result = L.load_batch(clean_batch(spark, data_dir), wh)
+    result = L.load_batch(clean_batch(spark, data_dir), wh, fixed_input=True)
     return _added_rows(spark, result.added)
 
 
@@ -51,7 +51,7 @@ def feed_to_warehouse_job(spark, data_dir, warehouse_dir=None, rejects_dir=None)
     """The whole ingest: feed and pages in, facts appended; returns those facts."""
     wh = open_warehouse(spark, data_dir, warehouse_dir)
     rejects_dir = rejects_dir or fresh_folder(spark, "ingest_rejects")
-    result = L.load_batch(clean_batch(spark, data_dir, rejects_dir), wh)
+    result = L.load_batch(clean_batch(spark, data_dir, rejects_dir), wh, fixed_input=True)
     if result.rejects is not None:
         write_rejects(result.rejects, rejects_dir)
     if result.new_facts is None:
@@ -106,7 +106,7 @@ def fact_key_resolve_job(spark, data_dir, warehouse_dir=None, rejects_dir=None)
 
 def fact_append_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     wh = open_warehouse(spark, data_dir, warehouse_dir)
-    result = L.load_batch(clean_batch(spark, data_dir), wh)
+    result = L.load_batch(clean_batch(spark, data_dir), wh, fixed_input=True)
     return result.new_facts
 
 

@@ -33,16 +33,22 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 class SnapshotTables:
     """The warehouse snapshot of a data folder (``wh_*`` tables), read-only.
 
-    ``table(name)`` returns the declared columns with declared types.
+    ``table(name)`` returns the declared columns with declared types.  Each
+    table is resolved once per instance, so every use in a job shares one scan
+    definition (and Spark can reuse its exchanges).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, prefix: str = "wh_"):
         self.spark = spark
         self.data_dir = data_dir
         self.prefix = prefix
+        self._frames: dict[str, DataFrame] = {}
         use_utc(spark)
 
     def table(self, name: str) -> DataFrame:
-        schema = schemas.WAREHOUSE[name]
-        df = self.spark.read.parquet(table_path(self.data_dir, self.prefix + name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if name not in self._frames:
+            schema = schemas.WAREHOUSE[name]
+            df = self.spark.read.parquet(table_path(self.data_dir, self.prefix + name))
+            self._frames[name] = df.select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self._frames[name]

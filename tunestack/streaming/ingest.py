@@ -48,7 +48,7 @@ def run_stream_ingest(stream: DataFrame, page_info: DataFrame, wh: Warehouse,
         rejects = C.reject_rows(marked)
         if not rejects.isEmpty():
             rejects.write.mode("append").parquet(f"{rejects_dir}/batch={batch_id}")
-        result = L.load_batch(C.clean_rows(marked), wh)
+        result = L.load_batch(C.clean_rows(marked), wh, fixed_input=True)
         if result.rejects is not None and not result.rejects.isEmpty():
             result.rejects.write.mode("append").parquet(f"{rejects_dir}/batch={batch_id}")
 
