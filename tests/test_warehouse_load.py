@@ -90,3 +90,25 @@ def test_reset_empties_data_tables_and_keeps_item_types(spark, scratch, small_di
     assert wh.table("item_type").count() == 2
     wh.reset()
     assert wh.table("item_type").count() == 2
+
+
+def test_identity_collisions_found_only_for_different_items(spark):
+    from tunestack.operators.audit import identity_collisions
+    cols = ("sale_id long, amount_paid_usd double, country string, artist_name string, "
+            "utc_date double, item_type string, url string, art_url string")
+    same = (1, 1.0, "A", "x", 1.5, "a", "u", "i")
+    rows = [same, same, (2, 1.0, "A", "x", 1.5, "a", "u", "i"), (2, 2.0, "A", "x", 1.5, "a", "u", "i"),
+            (3, None, None, None, None, None, None, None)]
+    got = identity_collisions(spark.createDataFrame(rows, cols)).collect()
+    assert [(r.sale_id, r.identities) for r in got] == [(2, 2)]
+
+
+def test_reject_summary_and_clean_rows_add_up(spark, small_dir):
+    from tunestack.operators.audit import reject_summary
+    from tunestack.operators.clean import clean_rows
+    from tunestack.operators.extract import sale_records
+    from tunestack.plans.ingest_jobs import feed_events, marked_sales
+    marked = marked_sales(spark, small_dir)
+    rejected = sum(r.records for r in reject_summary(marked).collect())
+    total = sale_records(feed_events(spark, small_dir)).count()
+    assert clean_rows(marked).count() + rejected == total

@@ -73,3 +73,22 @@ def fact_replay_audit(sales: DataFrame) -> DataFrame:
             .agg(F.min("sale_id").alias("first_sale_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_sale_id", *key, "copies"))
+
+
+def identity_collisions(items: DataFrame, id_col: str = "sale_id") -> DataFrame:
+    """Ids shared by feed items that differ in some field (hash collisions).
+
+    A 64-bit hash of ~10^11 identities can collide; this job finds it.  One
+    row per colliding id with the number of distinct identities behind it.
+    """
+    ident = F.to_json(F.struct(*[F.col(f) for f in schemas.FEED_ITEM_FIELDS]))
+    return (items.select(id_col, F.xxhash64(ident).alias("h"), ident.alias("ident"))
+            .dropDuplicates([id_col, "h", "ident"])
+            .groupBy(id_col).agg(F.count(F.lit(1)).alias("identities"))
+            .where(F.col("identities") > 1))
+
+
+def reject_summary(marked: DataFrame) -> DataFrame:
+    """(reason, records): how many sale records each cleaning rule rejected."""
+    return (marked.where(F.col("reason").isNotNull()).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("records")))

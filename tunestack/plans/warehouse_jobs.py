@@ -118,6 +118,18 @@ def fact_replay_audit_job(spark, data_dir) -> DataFrame:
     return A.fact_replay_audit(SnapshotTables(spark, data_dir).table("sale_event"))
 
 
+def sale_id_collision_audit_job(spark, data_dir) -> DataFrame:
+    """Sale ids that two different feed items hash to (expected: none)."""
+    from tunestack.operators.extract import sale_items_flatten
+    from tunestack.plans.ingest_jobs import feed_events
+    return A.identity_collisions(sale_items_flatten(feed_events(spark, data_dir)))
+
+
+def reject_summary_job(spark, data_dir) -> DataFrame:
+    """Rejected sale records per cleaning rule, for the ingest's quality report."""
+    return A.reject_summary(marked_sales(spark, data_dir))
+
+
 def dimension_scan(tables, dimension: str | None = None) -> DataFrame:
     """(dimension, name, id) of the stored rows of one dimension (or all four)."""
     dims = {"genre": ("genre", "genre", "genre_id"), "artist": ("artist", "artist_name", "artist_id"),
