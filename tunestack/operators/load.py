@@ -93,23 +93,43 @@ def upsert_dimensions(keys: DataFrame, wh, added: dict) -> None:
         added[table] = n
 
 
-def item_identities(clean: DataFrame, wh) -> DataFrame:
-    """(item_name, artist_id, item_type_id, at, image) of each clean record."""
+ITEM_KEY = ["item_name", "artist_id", "item_type_id"]
+_BATCH_ITEM_KEY = ["item_name", "artist_key", "item_type_id"]
+
+
+def _batch_item_cols(clean: DataFrame) -> list:
+    return [F.col("title").alias("item_name"), F.lower("artist").alias("artist_key"),
+            type_id("type").alias("item_type_id")]
+
+
+def _with_artist_id(df: DataFrame, wh) -> DataFrame:
     artist = wh.table("artist").select("artist_id", F.col("artist_name").alias("artist_key"))
-    return (clean.select(F.col("title").alias("item_name"), F.lower("artist").alias("artist_key"),
-                         type_id("type").alias("item_type_id"), "at", "image", "genres")
-            .join(artist, "artist_key"))
+    return df.join(artist, "artist_key").drop("artist_key")
 
 
-ITEM_KEY = ["item_name", "artist_id", "item_type_id"]
+def batch_items(clean: DataFrame, wh) -> DataFrame:
+    """One row per item identity of the batch, with its earliest (sale time, image).
+
+    Records are reduced to identities before they meet the artist table, so a
+    hot album's records collapse in the partial aggregate.
+    """
+    firsts = (clean.select(*_batch_item_cols(clean), "at", "image")
+              .groupBy(*_BATCH_ITEM_KEY).agg(F.min(F.struct("at", "image")).alias("first")))
+    return _with_artist_id(firsts, wh)
+
+
+def batch_item_genres(clean: DataFrame, wh) -> DataFrame:
+    """Distinct (item_id, lower-case genre) pairs of the batch's records."""
+    pairs = (clean.select(*_batch_item_cols(clean), F.explode("genres").alias("g"))
+             .select(*_BATCH_ITEM_KEY, F.lower("g").alias("genre_key")).distinct())
+    return (_with_artist_id(pairs, wh)
+            .select(surrogate_id("item", *ITEM_KEY).alias("item_id"), "genre_key").distinct())
 
 
 def upsert_items(clean: DataFrame, wh, added: dict) -> DataFrame:
     """Insert unseen (title, artist, type) items; image from the earliest sale."""
-    ident = item_identities(clean, wh)
     stored = wh.table("item").select(*ITEM_KEY)
-    new = (ident.groupBy(*ITEM_KEY).agg(F.min(F.struct("at", "image")).alias("first"))
-           .join(stored, ITEM_KEY, "left_anti")
+    new = (batch_items(clean, wh).join(stored, ITEM_KEY, "left_anti")
            .select(surrogate_id("item", *ITEM_KEY).alias("item_id"), "item_type_id",
                    "item_name", "artist_id", F.col("first.image").alias("item_image")))
     new = fixed(new)
@@ -128,15 +148,12 @@ def link_new_items(clean: DataFrame, wh, added: dict) -> None:
     link yet.  So a load that crashed between writing items and links
     finishes the links on rerun, while items stored earlier never gain genres.
     """
-    ident = item_identities(clean, wh).withColumn(
-        "item_id", surrogate_id("item", *ITEM_KEY))
     stored_items = wh.table("item").select("item_id")
     linked = wh.table("item_genre").select("item_id").distinct()
     genre = F.broadcast(wh.table("genre").select("genre_id", F.col("genre").alias("genre_key")))
-    links = (ident.join(stored_items, "item_id", "left_semi")
+    links = (batch_item_genres(clean, wh)
+             .join(stored_items, "item_id", "left_semi")
              .join(linked, "item_id", "left_anti")
-             .select("item_id", F.explode("genres").alias("g"))
-             .select("item_id", F.lower("g").alias("genre_key")).distinct()
              .join(genre, "genre_key")
              .select(surrogate_id("item_genre", "item_id", "genre_id").alias("item_genre_id"),
                      "item_id", "genre_id"))

@@ -41,8 +41,9 @@ class ReportStore:
         out = (rows.select(*schemas.REPORT_ROWS.fieldNames())
                .unionByName(marker.select(*schemas.REPORT_ROWS.fieldNames()))
                .withColumn("run_id", F.lit(run_id)))
-        out.select(*_STORED.fieldNames()).write.mode("append").partitionBy("report_date") \
-            .parquet(self.path)
+        # A day's report is a few dozen rows: one task and one file per day.
+        (out.select(*_STORED.fieldNames()).repartition("report_date")
+         .write.mode("append").partitionBy("report_date").parquet(self.path))
         return run_id
 
     def read(self) -> DataFrame:
