@@ -110,10 +110,8 @@ class Warehouse:
             out.write.mode("append").parquet(writer_path)
 
     def create(self) -> "Warehouse":
-        """Make sure every table exists; seed the two item types once."""
-        for name in schemas.WAREHOUSE:
-            empty = self.spark.createDataFrame([], schemas.WAREHOUSE[name])
-            self.append(name, empty)
+        """Seed the two item types once.  Tables without files read as empty
+        with their declared schema, so nothing else needs writing."""
         seed = self.spark.createDataFrame(schemas.ITEM_TYPES, schemas.WAREHOUSE["item_type"])
         missing = seed.join(self.table("item_type"), "item_type_id", "left_anti")
         if missing.limit(1).count():
@@ -128,5 +126,3 @@ class Warehouse:
         self.spark.createDataFrame(rows, _EPOCHS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_epochs")
         self._epoch_cache = None
-        for name in names:
-            self.append(name, self.spark.createDataFrame([], schemas.WAREHOUSE[name]))
