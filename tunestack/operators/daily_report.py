@@ -7,10 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack import schemas
 from tunestack.functions.money import format_count, format_dollars
 from tunestack.operators import report as R
-from tunestack.operators.load import fixed
 
 SECTIONS = [
     "key_metrics",
@@ -35,15 +33,14 @@ def report_days(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> D
 
 def _rows(df: DataFrame, section: str, label: str, value: str, money: bool,
           detail=None) -> DataFrame:
-    val = F.col(value).cast("double")
     return df.select(
         "report_date",
         F.lit(SECTIONS.index(section) + 1).alias("section_no"),
         F.lit(section).alias("section"),
         F.col("rank").cast("int").alias("rank"),
         F.col(label).alias("label"),
-        val.alias("value"),
-        (format_dollars(val) if money else format_count(val)).alias("display"),
+        F.col(value).cast("double").alias("value"),
+        F.lit(money).alias("money"),
         (detail if detail is not None else F.lit(None).cast("string")).alias("detail"),
     )
 
@@ -52,29 +49,29 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
                       first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Report rows for every report day ``first_day`` .. ``last_day``.
 
-    All ranked sections read one named per-(day, item, country) aggregate,
-    checkpointed once to the shared checkpoint folder: the facts are scanned
-    and joined a single time, and a lost executor cannot lose it.
+    All ranked sections read one named per-(day, item, country) aggregate
+    built from a single scan of the facts; Spark plans its shuffle once and
+    reuses it (ReusedExchange) in every section.  Display strings are
+    formatted once, after the sections are stacked.
     """
     days = report_days(spark, first_day, last_day)
     ds = R.day_sales(sales, first_day, last_day).select(
         "report_date", "sale_id", "amount", "item_id", "country_id")
     metrics = R.key_metrics(ds, days)
-    totals = fixed(R.item_day_totals(ds, tables))
+    totals = R.item_day_totals(ds, tables)
     km = metrics.select(
         "report_date",
         F.explode(F.array(
             F.struct(F.lit(1).alias("rank"), F.lit("items_sold").alias("label"),
                      F.col("items_sold").cast("double").alias("value"),
-                     format_count("items_sold").alias("display")),
+                     F.lit(False).alias("money")),
             F.struct(F.lit(2).alias("rank"), F.lit("income").alias("label"),
-                     F.col("income").alias("value"),
-                     format_dollars("income").alias("display")),
+                     F.col("income").alias("value"), F.lit(True).alias("money")),
         )).alias("m"))
     parts = [km.select(
         "report_date", F.lit(1).alias("section_no"), F.lit("key_metrics").alias("section"),
         F.col("m.rank").alias("rank"), F.col("m.label").alias("label"),
-        F.col("m.value").alias("value"), F.col("m.display").alias("display"),
+        F.col("m.value").alias("value"), F.col("m.money").alias("money"),
         F.lit(None).cast("string").alias("detail"))]
     parts += [
         _rows(R.top_artists_by_sales(totals), "top_artists_by_sales", "artist", "sales", False),
@@ -100,4 +97,9 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.REPORT_ROWS.fields])
+    display = (F.when(F.col("money"), format_dollars("value"))
+               .otherwise(format_count("value")))
+    return out.select(
+        F.col("report_date").cast("date"), F.col("section_no").cast("int"), "section",
+        F.col("rank").cast("int"), "label", "value", display.alias("display"),
+        F.col("detail").cast("string"))
