@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tunestack.functions.text import country_alias
 from tunestack.session import shared_root
 
+# Item type ids as seeded in the warehouse: 1 = album, 2 = track.
 ITEM_TYPE_IDS = {"album": 1, "track": 2}
 _MASK = 0x7FFFFFFFFFFFFFFF
 DIMENSIONS = {  # dimension -> (table, id column, name column)
@@ -50,7 +51,8 @@ def fixed(df: DataFrame) -> DataFrame:
 
 def type_id(c) -> F.Column:
     t = F.col(c) if isinstance(c, str) else c
-    return F.when(t == "album", F.lit(1)).when(t == "track", F.lit(2)).cast("long")
+    return (F.when(t == "album", F.lit(ITEM_TYPE_IDS["album"]))
+            .when(t == "track", F.lit(ITEM_TYPE_IDS["track"])).cast("long"))
 
 
 def batch_keys(clean: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.functions.money import dollars
-from tunestack.operators.filters import as_date, days_filter
+from tunestack.operators.filters import days_filter
 
 ALBUM, TRACK = 1, 2
 TOP_K = 5
@@ -29,12 +29,6 @@ def day_sales(sales: DataFrame, first_day, last_day) -> DataFrame:
             .withColumn("report_date", F.to_date("sale_time")))
 
 
-def previous_day_sales(sales: DataFrame, as_of) -> DataFrame:
-    import datetime as dt
-    day = as_date(as_of) - dt.timedelta(days=1)
-    return day_sales(sales, day, day)
-
-
 def item_day_totals(day_sales_df: DataFrame, tables) -> DataFrame:
     """Facts reduced to (report_date, item_id, country_id) with sales and cents,
     then named: item name and type, artist and country.

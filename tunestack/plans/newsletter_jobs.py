@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunestack.operators import subscribers as S
 from tunestack.operators.similar import similar_artists_top

@@ -27,7 +27,7 @@ def read_country_codes_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("quote", '"').option("escape", '"')
-           .option("nullValue", "\u0000").option("emptyValue", "")
            .option("mode", "FAILFAST").csv(path))
     renamed = raw.toDF(*[c.replace("-", "_") for c in raw.columns])
-    return _as_text(renamed)
+    return _as_text(renamed).select(
+        *[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) for f in schemas.COUNTRY_CODES.fields])

@@ -31,13 +31,6 @@ JSON_DOCUMENT = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-REJECTS = T.StructType([
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("polled_at", T.TimestampType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("raw", T.StringType()),
-])
-
 
 def feed_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FEED_EVENTS.fields])
