@@ -86,11 +86,12 @@ class LoadResult:
 def upsert_dimensions(keys: DataFrame, wh, added: dict) -> None:
     """Insert new genres, artists and countries; stored rows never change."""
     members = fixed(new_dimension_members(keys, wh))
+    counts = {r.dimension: r["count"] for r in members.groupBy("dimension").count().collect()}
     for dim, (table, id_col, name) in DIMENSIONS.items():
-        rows = (members.where(F.col("dimension") == dim)
-                .select(surrogate_id(dim, "value").alias(id_col), F.col("value").alias(name)))
-        n = rows.count()
+        n = int(counts.get(dim, 0))
         if n:
+            rows = (members.where(F.col("dimension") == dim)
+                    .select(surrogate_id(dim, "value").alias(id_col), F.col("value").alias(name)))
             wh.append(table, rows)
         added[table] = n
 
