@@ -51,3 +51,30 @@ def test_clean_artist_matches_rule(spark, values):
             return name.split(" featuring")[0]
         return name
     assert run(spark, values, text.clean_artist) == [rule(v) for v in values]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=0, max_value=10**13), min_size=1, max_size=50))
+def test_dollar_display_is_shortest_round_trip(spark, cents):
+    from tunestack.functions.money import format_dollars
+    values = [c / 100 for c in cents]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.y for r in df.select(format_dollars("x").alias("y")).collect()]
+    assert got == [f"{v:,}" for v in values]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10**6),
+                          st.integers(min_value=1, max_value=10**6)), min_size=1, max_size=50))
+def test_percent_rounds_halves_away_from_zero_exactly(spark, pairs):
+    from fractions import Fraction
+
+    from tunestack.functions.money import percent_half_up
+    pairs = [(min(p, t), t) for p, t in pairs]
+    df = spark.createDataFrame(pairs, "p long, t long")
+    got = [r.y for r in df.select(percent_half_up("p", "t").alias("y")).collect()]
+
+    def exact(p, t):
+        scaled = Fraction(10000 * p, t)
+        return int(scaled + Fraction(1, 2)) / 100
+    assert got == [exact(p, t) for p, t in pairs]

@@ -112,3 +112,17 @@ def test_reject_summary_and_clean_rows_add_up(spark, small_dir):
     rejected = sum(r.records for r in reject_summary(marked).collect())
     total = sale_records(feed_events(spark, small_dir)).count()
     assert clean_rows(marked).count() + rejected == total
+
+
+def test_sale_identity_tells_fields_apart(spark):
+    from tunestack.operators.extract import sale_identity
+    cols = ("amount_paid_usd double, country string, artist_name string, utc_date double, "
+            "item_type string, url string, art_url string")
+    rows = [(1.0, "A", None, 1.5, "a", "u", "i"), (1.0, None, "A", 1.5, "a", "u", "i"),
+            (1.0, "A", None, 1.5, "a", "u", "i"), (1.0, "A", None, 1.500001, "a", "u", "i"),
+            (None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, cols)
+    ids = [r.i for r in df.select(sale_identity(F.struct(*df.columns)).alias("i")).collect()]
+    assert ids[0] == ids[2]
+    assert len({ids[0], ids[1], ids[3], ids[4]}) == 4
+    assert all(i >= 0 for i in ids)
