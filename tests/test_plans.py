@@ -45,3 +45,20 @@ def test_analytics_stay_in_the_jvm_and_prune_columns(spark, small_dir, job):
 def test_report_ranks_before_the_shuffle(spark, small_dir):
     p = plan(report_jobs.top_artists_by_sales_job(spark, small_dir))
     assert "WindowGroupLimit" in p
+
+
+def test_broadcast_only_after_the_row_check(spark):
+    from tunestack.operators.joins import bounded_broadcast, fits_rows
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.createDataFrame([(k, f"n{k}") for k in range(5)], "k long, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = facts.join(bounded_broadcast(dim, max_rows=5), "k")
+        assert fits_rows(dim, 5) and "BroadcastHashJoin" in plan(small)
+        large = facts.join(bounded_broadcast(dim, max_rows=4), "k")
+        assert not fits_rows(dim, 4) and "BroadcastHashJoin" not in plan(large)
+        assert small.count() == large.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -3,8 +3,8 @@
 All cleaning is native column expressions.  The entity filter stands in for
 a named-entity model with a gazetteer of ``(phrase, label)`` rows: a tag is
 dropped when a run of its words equals a place (GPE) or person (PERSON)
-phrase.  The gazetteer is a fixed, small list and is broadcast, so checking a
-tag costs one hash lookup per word and no shuffle on the tag.
+phrase.  The gazetteer is a short list, broadcast after a row-count check, so
+checking a tag costs one hash lookup per word and no shuffle on the tag.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestack.functions import text
 from tunestack.functions.money import to_cents
+from tunestack.operators.joins import bounded_broadcast
 
 DROP_LABELS = ("GPE", "PERSON")
 
@@ -36,7 +37,7 @@ def flag_entities(df: DataFrame, tag_col: str, keys: list[str], gazetteer: DataF
     against the broadcast phrase list by its first word; the candidate phrase
     is then compared with the slice of words starting there.
     """
-    phrases = F.broadcast(blocked_phrases(gazetteer))
+    phrases = bounded_broadcast(blocked_phrases(gazetteer))
     words = df.select(*keys, text.entity_words(tag_col).alias("words"))
     positions = words.select(*keys, "words", F.posexplode("words").alias("i", "w"))
     hits = (positions.join(phrases, positions["w"] == phrases["first_word"])
@@ -141,7 +142,7 @@ def latin1_values(artist_names: DataFrame, page_fields: DataFrame) -> DataFrame:
 
 def gazetteer_labels(tags: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(tag, labels): sorted distinct labels of every gazetteer phrase found in the tag."""
-    phrases = F.broadcast(
+    phrases = bounded_broadcast(
         gazetteer.select(text.entity_words("phrase").alias("pwords"), "label")
         .where(F.size("pwords") > 0).distinct()
         .select(F.col("pwords")[0].alias("first_word"), "pwords", "label"))

@@ -157,13 +157,14 @@ def country_metric_lookup(codes: DataFrame, share: DataFrame, metric: str = "per
                           ) -> DataFrame:
     """Every coded country with the chosen metric of one genre's share rows.
 
-    ``share`` holds one genre's rows (at most one per country, a bounded list),
-    so it is broadcast; countries are matched after the feed aliases.
+    ``share`` holds one genre's rows (at most one per country); it is an
+    aggregate of the facts, so adaptive execution picks the join strategy from
+    its measured size.  Countries are matched after the feed aliases.
     """
     if metric not in ("percentage", "popularity"):
         raise ValueError("metric must be 'percentage' or 'popularity'")
-    values = F.broadcast(share.select(country_alias("country").alias("name"),
-                                      F.col(metric).cast("double").alias("metric")))
+    values = share.select(country_alias("country").alias("name"),
+                          F.col(metric).cast("double").alias("metric"))
     return (codes.select(F.col("country_code").try_cast("int").alias("country_code"), "name")
             .join(values, "name", "left")
             .select("country_code", "name", "metric"))

@@ -1,0 +1,41 @@
+"""Broadcast hints only for join sides whose size has been checked.
+
+A broadcast copies one side of a join to every executor, so it is only safe
+for a side with a known bound.  ``bounded_broadcast`` proves the bound before
+hinting: it counts at most ``max_rows + 1`` rows of the side (a short job that
+stops reading once the limit is passed) and hints a broadcast only when the
+side fits.  A side that does not fit is returned unhinted, so Spark plans a
+shuffle join, and adaptive execution may still switch to a broadcast once the
+measured size of the shuffled side is known.
+
+Sides derived from large inputs (aggregates of the facts) are not counted
+here, since counting would run their whole lineage twice; they are left to
+adaptive execution, which measures them after their shuffle.
+"""
+
+from __future__ import annotations
+
+import weakref
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for broadcasting a dimension or list table: its rows are a few
+# short strings and ids, so a million rows stay within tens of megabytes.
+DIMENSION_ROWS = 1_000_000
+
+_checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def fits_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    known = _checked.get(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        _checked[df] = known
+    return known[max_rows]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unhinted."""
+    return F.broadcast(df) if fits_rows(df, max_rows) else df

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.functions.text import country_alias
+from tunestack.operators.joins import bounded_broadcast
 from tunestack.session import shared_root
 
 # Item type ids as seeded in the warehouse: 1 = album, 2 = track.
@@ -153,7 +154,8 @@ def link_new_items(clean: DataFrame, wh, added: dict) -> None:
     """
     stored_items = wh.table("item").select("item_id")
     linked = wh.table("item_genre").select("item_id").distinct()
-    genre = F.broadcast(wh.table("genre").select("genre_id", F.col("genre").alias("genre_key")))
+    genre = bounded_broadcast(
+        wh.table("genre").select("genre_id", F.col("genre").alias("genre_key")))
     links = (batch_item_genres(clean, wh)
              .join(stored_items, "item_id", "left_semi")
              .join(linked, "item_id", "left_anti")
@@ -170,7 +172,7 @@ def link_new_items(clean: DataFrame, wh, added: dict) -> None:
 def resolve_fact_keys(clean: DataFrame, wh) -> tuple[DataFrame, DataFrame]:
     """(resolved, unresolved): each clean record with its item and country ids."""
     item = wh.table("item").select("item_id", *ITEM_KEY)
-    country = F.broadcast(wh.table("country").select(
+    country = bounded_broadcast(wh.table("country").select(
         "country_id", F.col("country").alias("country_key")))
     artist = wh.table("artist").select("artist_id", F.col("artist_name").alias("artist_key"))
     base = clean.select(
@@ -195,7 +197,7 @@ def append_facts(resolved: DataFrame, wh, added: dict) -> DataFrame:
              .withColumn("sale_date", F.to_date("sale_time")))
     days = batch.select("sale_date").distinct()
     stored = (wh.table("sale_event").select("sale_id", "sale_date")
-              .join(F.broadcast(days), "sale_date", "left_semi"))
+              .join(bounded_broadcast(days), "sale_date", "left_semi"))
     new = fixed(batch.join(stored, ["sale_id", "sale_date"], "left_anti")
                 .select("sale_id", "sale_time", "amount", "item_id", "country_id"))
     n = new.count()
@@ -231,7 +233,7 @@ def describe_facts(facts: DataFrame, wh) -> DataFrame:
     """Facts with their item name, lower-case artist, type id and country name."""
     item = wh.table("item").select("item_id", "item_name", "artist_id", "item_type_id")
     artist = wh.table("artist").select("artist_id", "artist_name")
-    country = F.broadcast(wh.table("country").select("country_id", "country"))
+    country = bounded_broadcast(wh.table("country").select("country_id", "country"))
     return (facts.join(item, "item_id").join(artist, "artist_id").join(country, "country_id")
             .select("sale_id", "sale_time", "amount", "item_name", "artist_name",
                     "item_type_id", "country"))

@@ -1,7 +1,7 @@
 """Analytical views joining the facts of a date range to the dimensions.
 
 Inputs are facts already cut by a time filter.  ``country`` and ``genre`` are
-fixed, small lists and are broadcast; ``item`` and ``artist`` grow with the
+short lists, broadcast after a row-count check; ``item`` and ``artist`` grow with the
 catalogue, so Spark (with adaptive execution) picks the join strategy from
 their measured size, splitting a hot item's partition when it is skewed.
 Name filters are applied to the dimension before it meets the facts.
@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestack.operators.joins import bounded_broadcast
 from tunestack.operators.report import distinct_links
 
 DETAIL_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id", "country",
@@ -36,11 +37,11 @@ def _artists(tables, artist: str | None = None) -> DataFrame:
 
 
 def _genres(tables) -> DataFrame:
-    return F.broadcast(tables.table("genre"))
+    return bounded_broadcast(tables.table("genre"))
 
 
 def _countries(tables) -> DataFrame:
-    return F.broadcast(tables.table("country"))
+    return bounded_broadcast(tables.table("country"))
 
 
 def sales_view(sales: DataFrame, tables) -> DataFrame:
