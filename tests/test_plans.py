@@ -62,3 +62,15 @@ def test_broadcast_only_after_the_row_check(spark):
         assert small.count() == large.count() == 5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_whole_report_ranks_before_the_shuffle(spark, small_dir):
+    from tunestack.operators.daily_report import daily_report_rows
+    from tunestack.plans.params import ONE_DAY, resolve_as_of
+    from tunestack.sources.tables import SnapshotTables
+
+    tables = SnapshotTables(spark, small_dir)
+    sales = tables.table("sale_event")
+    day = resolve_as_of(sales) - ONE_DAY
+    p = plan(daily_report_rows(spark, sales, tables, day, day))
+    assert "WindowGroupLimit" in p

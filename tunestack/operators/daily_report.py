@@ -124,8 +124,11 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
          .orderBy(F.col("order_value").desc(), F.col("label").asc()))
     limit = F.when(F.col("section_no") == SECTIONS.index("country_top_artist") + 1,
                    F.lit(R.TOP_COUNTRIES)).otherwise(F.lit(R.TOP_K))
+    # The literal bound lets Spark keep the top rows of each (day, section) in
+    # every map task before the shuffle; the per-section limit then applies.
+    most = max(R.TOP_K, R.TOP_COUNTRIES)
     ranked = (ranked.withColumn("rank", F.row_number().over(w))
-              .where(F.col("rank") <= limit).drop("order_value"))
+              .where((F.col("rank") <= most) & (F.col("rank") <= limit)).drop("order_value"))
 
     metrics = R.key_metrics(ds, days)
     km = metrics.select(
