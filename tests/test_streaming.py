@@ -49,9 +49,28 @@ def test_stream_daily_metrics_plus_late_equals_all(spark, small_dir, scratch):
         assert r.items_sold + r.late_sales == r.n
 
 
+def test_streams_count_a_resent_sale_once(spark, small_dir, scratch):
+    landing = f"{scratch}/landing"
+    polls = list(spark.read.parquet(f"{small_dir}/feed_events.parquet")
+                 .agg(F.min("poll_id"), F.max("poll_id")).collect()[0])
+    mid = (polls[0] + polls[1]) // 2
+    land(spark, small_dir, landing, polls[0], mid)
+    land(spark, small_dir, landing, polls[0], polls[1] + 1)  # the first half arrives twice
+    streamed = S.stream_daily_metrics_job(spark, small_dir, feed_path=landing,
+                                          max_files_per_trigger=1, run_dir=f"{scratch}/m")
+    clean = C.clean_rows(marked_sales(spark, small_dir))
+    assert sorted(rows(streamed)) == sorted(rows(M.on_time_metrics_batch(clean)))
+    check_heavy_hitters(spark, small_dir, S.artist_heavy_hitters_job(
+        spark, small_dir, feed_path=landing, max_files_per_trigger=1, run_dir=f"{scratch}/h"))
+
+
 def test_heavy_hitters_bounds(spark, small_dir, scratch):
-    got = {r.artist: r.est_sales for r in
-           S.artist_heavy_hitters_job(spark, small_dir, run_dir=scratch).collect()}
+    check_heavy_hitters(spark, small_dir,
+                        S.artist_heavy_hitters_job(spark, small_dir, run_dir=scratch))
+
+
+def check_heavy_hitters(spark, small_dir, found):
+    got = {r.artist: r.est_sales for r in found.collect()}
     records = E.sale_records(feed_events(spark, small_dir)).where(F.col("artist").isNotNull())
     exact = {r.a: r.n for r in records.dropDuplicates(["sale_id"])
              .groupBy(F.lower("artist").alias("a")).agg(F.count(F.lit(1)).alias("n")).collect()}

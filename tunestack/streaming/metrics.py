@@ -3,19 +3,29 @@
 A sale's arrival is the earliest ``polled_at`` that delivered it; its day's
 report closes at 09:00 UTC the next day.  A sale counts for its day only if a
 delivery arrived before that cut-off, so the streaming count keeps just the
-on-time deliveries and de-duplicates them within a watermark on
-``polled_at`` (state is bounded by the watermark delay, which must exceed the
-33 hours a sale can stay on time).
+on-time deliveries.
+
+Streams count every sale once, however often and however late the feed
+resends it.  Each micro-batch first collapses repeats of a sale with a
+partial aggregate (so a sale resent millions of times is reduced inside
+every map task, never gathered in one), then drops the sales already counted
+by earlier micro-batches with an anti-join against a stored table of counted
+sale ids.  That table is partitioned by sale day, and only the days present
+in the micro-batch are read.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunestack.operators.joins import bounded_broadcast
+from tunestack.operators.load import fixed
+
 CUTOFF_HOURS = 9
 HEAVY_HITTER_COUNTERS = 199  # error <= N / (counters + 1) = 0.5% of N
 
@@ -64,6 +74,43 @@ def _fill_days(days: DataFrame, counts: DataFrame) -> DataFrame:
                     (F.coalesce("c", F.lit(0)).cast("double") / 100.0).alias("income")))
 
 
+_COUNTED = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("sale_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+_NO_DAY = "1970-01-01"  # partition of sales without a sale time
+
+
+def new_sales(batch: DataFrame, batch_id: int, counted_dir: str, columns: list[str]
+              ) -> DataFrame:
+    """One row per sale of ``batch`` that no earlier micro-batch counted.
+
+    ``batch`` must carry ``sale_id`` and ``at`` (the sale time).  Repeats of a
+    sale collapse in a partial aggregate before any shuffle.  The result is
+    checkpointed and its ids are appended to ``counted_dir`` under
+    ``batch_id``; a retried micro-batch ignores rows of its own earlier
+    attempt, so it finds the same new sales again.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("at"), F.lit(_NO_DAY).cast("date"))
+    sales = (batch.groupBy("sale_id")
+             .agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns if c != "sale_id"])
+             .withColumn("day", day))
+    days = sales.select("day").distinct()
+    try:
+        counted = spark.read.schema(_COUNTED).parquet(counted_dir)
+        counted = (counted.where(F.col("batch_id") < batch_id)
+                   .join(bounded_broadcast(days), "day", "left_semi")
+                   .select("day", "sale_id"))
+        sales = sales.join(counted, ["day", "sale_id"], "left_anti")
+    except AnalysisException:
+        pass  # nothing counted yet
+    new = fixed(sales)
+    (new.select(F.lit(batch_id).cast("long").alias("batch_id"), "sale_id", "day")
+     .write.mode("append").partitionBy("day").parquet(counted_dir))
+    return new
+
+
 _INCREMENTS = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType()),
     T.StructField("n", T.LongType()), T.StructField("c", T.LongType()),
@@ -72,36 +119,29 @@ _INCREMENTS = T.StructType([
 
 
 def run_daily_metrics_stream(clean_stream: DataFrame, state_dir: str, checkpoint_dir: str,
-                             watermark: str = "2 days", available_now: bool = True):
+                             available_now: bool = True):
     """Start the streaming daily metrics; per micro-batch it appends per-day
-    increments of on-time distinct sales, plus the sale days seen.  A retried
-    micro-batch rewrites identical increments under the same batch id, which
-    :func:`read_daily_metrics` counts once."""
-    marked = clean_stream.withColumn("on_time", F.col("polled_at") < cutoff("at"))
-    on_time = (marked.where("on_time").withWatermark("polled_at", watermark)
-               .dropDuplicatesWithinWatermark(["sale_id"]))
-    days_seen = marked.select(F.to_date("at").alias("day"))
+    increments of on-time sales not counted before, plus the sale days seen.
+    A retried micro-batch rewrites identical increments under the same batch
+    id, which :func:`read_daily_metrics` counts once."""
 
     def increments(batch: DataFrame, batch_id: int) -> None:
-        inc = (batch.groupBy(F.to_date("at").alias("day"))
+        on_time = batch.where(F.col("polled_at") < cutoff("at"))
+        new = new_sales(on_time, batch_id, f"{state_dir}/counted", ["at", "cents"])
+        inc = (new.groupBy(F.to_date("at").alias("day"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("c"))
                .select(F.lit(batch_id).cast("long").alias("batch_id"), "day", "n", "c",
                        F.lit(False).alias("seen")))
-        inc.write.mode("append").parquet(f"{state_dir}/increments")
-
-    def seen(batch: DataFrame, batch_id: int) -> None:
-        (batch.distinct().select(F.lit(batch_id).cast("long").alias("batch_id"), "day",
-                                 F.lit(0).cast("long").alias("n"),
-                                 F.lit(0).cast("long").alias("c"), F.lit(True).alias("seen"))
-         .write.mode("append").parquet(f"{state_dir}/increments"))
-
-    queries = []
-    for df, fn, name in ((on_time, increments, "on_time"), (days_seen, seen, "days")):
-        w = (df.writeStream.foreachBatch(fn)
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
-        queries.append(w.start())
-    return queries
+        seen = (batch.select(F.to_date("at").alias("day")).distinct()
+                .select(F.lit(batch_id).cast("long").alias("batch_id"), "day",
+                        F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("c"),
+                        F.lit(True).alias("seen")))
+        inc.unionByName(seen).write.mode("append").parquet(f"{state_dir}/increments")
+
+    w = (clean_stream.select("sale_id", "at", "cents", "polled_at").writeStream
+         .foreachBatch(increments).option("checkpointLocation", checkpoint_dir))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
+    return w.start()
 
 
 def read_daily_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -132,7 +172,6 @@ _COMMITS = T.StructType([
 
 
 def _latest_commit(spark: SparkSession, state_dir: str, before: int | None = None):
-    from pyspark.errors import AnalysisException
     try:
         commits = spark.read.schema(_COMMITS).parquet(f"{state_dir}/commits")
     except AnalysisException:
@@ -158,19 +197,17 @@ def merge_summary(summary: DataFrame, batch_counts: DataFrame, counters: int) ->
 
 
 def run_heavy_hitters_stream(records_stream: DataFrame, state_dir: str, checkpoint_dir: str,
-                             counters: int = HEAVY_HITTER_COUNTERS, watermark: str = "1 day",
-                             available_now: bool = True):
+                             counters: int = HEAVY_HITTER_COUNTERS, available_now: bool = True):
     """Maintain a Misra-Gries summary of artists over distinct streamed sales.
 
-    Per micro-batch the exact artist counts are computed in Spark and reduced
-    to a summary of at most ``counters`` rows, merged with the previous
-    summary, and committed under the batch id (a retried batch recomputes the
-    same summary from the commit before it).
+    Per micro-batch the sales not counted before are found (:func:`new_sales`),
+    their exact artist counts are computed in Spark and reduced to a summary
+    of at most ``counters`` rows, merged with the previous summary, and
+    committed under the batch id (a retried batch recomputes the same summary
+    from the commit before it).
     """
-    distinct = (records_stream.where(F.col("artist").isNotNull())
-                .withWatermark("polled_at", watermark)
-                .dropDuplicatesWithinWatermark(["sale_id"])
-                .select(F.lower("artist").alias("artist")))
+    named = (records_stream.where(F.col("artist").isNotNull())
+             .select("sale_id", "at", F.lower("artist").alias("artist")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -179,16 +216,17 @@ def run_heavy_hitters_stream(records_stream: DataFrame, state_dir: str, checkpoi
             summary, n_total = spark.createDataFrame([], _SUMMARY), 0
         else:
             summary, n_total = spark.read.schema(_SUMMARY).parquet(prev.path), prev.n_total
-        counts = batch.groupBy("artist").agg(F.count(F.lit(1)).alias("est"))
+        new = new_sales(batch, batch_id, f"{state_dir}/counted", ["at", "artist"])
+        counts = new.groupBy("artist").agg(F.count(F.lit(1)).alias("est"))
         n_batch = counts.agg(F.coalesce(F.sum("est"), F.lit(0))).collect()[0][0]
         reduced = merge_summary(spark.createDataFrame([], _SUMMARY), counts, counters)
-        new = merge_summary(summary, reduced, counters)
+        merged = merge_summary(summary, reduced, counters)
         path = f"{state_dir}/summaries/{batch_id}-{uuid.uuid4().hex}"
-        new.coalesce(1).write.parquet(path)
+        merged.coalesce(1).write.parquet(path)
         spark.createDataFrame([(batch_id, path, int(n_total + n_batch))], _COMMITS) \
             .coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
 
-    w = (distinct.writeStream.foreachBatch(merge)
+    w = (named.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
     return w.start()
