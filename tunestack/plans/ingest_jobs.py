@@ -14,6 +14,7 @@ from tunestack.functions import text
 from tunestack.functions.money import to_cents
 from tunestack.operators import clean as C
 from tunestack.operators import extract as E
+from tunestack.operators.load import fixed
 from tunestack.session import fresh_folder, use_utc
 from tunestack.sources.country_codes import read_country_codes
 from tunestack.sources.feed import read_feed
@@ -31,8 +32,13 @@ def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(url, tags, title) of the latest usable page per URL."""
-    return parse_pages(latest_pages(read_pages(spark, data_dir)))
+    """(url, tags, title) of the latest usable page per URL.
+
+    The HTML parse is the one Python step of cleaning, and its output feeds
+    several branches (titles, tags, entity matches), so it is materialised
+    to the checkpoint folder: each page is parsed once per job.
+    """
+    return fixed(parse_pages(latest_pages(read_pages(spark, data_dir))))
 
 
 def write_rejects(rejects: DataFrame, path: str | None) -> None:
@@ -154,7 +160,6 @@ def marked_sales(spark, data_dir, round_cents: bool = False) -> DataFrame:
 
 
 def clean_sales_job(spark, data_dir, rejects_dir: str | None = None) -> DataFrame:
-    from tunestack.operators.load import fixed
     marked = fixed(marked_sales(spark, data_dir))
     write_rejects(C.reject_rows(marked), rejects_dir or fresh_folder(spark, "sale_rejects"))
     return C.clean_rows(marked).select(*CLEAN_COLUMNS)
