@@ -126,3 +126,14 @@ def test_sale_identity_tells_fields_apart(spark):
     assert ids[0] == ids[2]
     assert len({ids[0], ids[1], ids[3], ids[4]}) == 4
     assert all(i >= 0 for i in ids)
+
+
+def test_init_seeds_item_types_once_and_counts_every_table(spark, scratch, small_dir):
+    from tunestack.plans.warehouse_jobs import ALL_TABLES, warehouse_init_job
+
+    first = dict(warehouse_init_job(spark, small_dir, warehouse_dir=scratch).collect())
+    again = dict(warehouse_init_job(spark, small_dir, warehouse_dir=scratch).collect())
+    assert first == again and set(first) == set(ALL_TABLES)
+    assert first["item_type"] == 2
+    snapshot = spark.read.parquet(f"{small_dir}/wh_sale_event.parquet").count()
+    assert first["sale_event"] == snapshot

@@ -163,11 +163,28 @@ def warehouse_table_io_job(spark, data_dir, table: str = "sale_event", mode: str
     return wh.table(table).select(*cols)
 
 
+ALL_TABLES = ["sale_event", "item_genre", "item", "artist", "genre", "country", "item_type",
+              "subscribers"]
+
+
+def table_rows(wh: Warehouse) -> DataFrame:
+    """(table_name, rows) of all eight warehouse tables, as one query."""
+    counts = [wh.table(n).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n in ALL_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def warehouse_init_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
+    """Create the warehouse on the data folder's snapshot and seed the item
+    types (a no-op for a store that has them); row counts of all tables."""
+    return table_rows(open_warehouse(spark, data_dir, warehouse_dir))
+
+
 def warehouse_reset_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     """Empty the six data tables (children first); counts of all tables after."""
     wh = open_warehouse(spark, data_dir, warehouse_dir)
     wh.reset()
-    names = ["sale_event", "item_genre", "item", "artist", "genre", "country", "item_type",
-             "subscribers"]
-    return spark.createDataFrame([(n, wh.table(n).count()) for n in names],
-                                 "table_name string, rows bigint")
+    return table_rows(wh)
