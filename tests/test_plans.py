@@ -74,3 +74,21 @@ def test_whole_report_ranks_before_the_shuffle(spark, small_dir):
     day = resolve_as_of(sales) - ONE_DAY
     p = plan(daily_report_rows(spark, sales, tables, day, day))
     assert "WindowGroupLimit" in p
+
+
+def test_batch_reads_only_its_own_stored_partitions(spark, scratch):
+    from tunestack.operators.filters import present_values
+
+    wh = Warehouse(spark, scratch)
+    rows = [(i, dt.datetime(2025, 6, 20 + i % 5, 12), 100, 1, 1) for i in range(20)]
+    wh.append("sale_event", spark.createDataFrame(
+        rows, "sale_id long, sale_time timestamp, amount long, item_id long, country_id long"))
+    batch = spark.createDataFrame([(dt.date(2025, 6, 21),), (dt.date(2025, 6, 23),),
+                                   (dt.date(2025, 6, 23),)], "sale_date date")
+    stored = wh.table("sale_event").where(present_values(batch, "sale_date"))
+    assert "2025-06-23" in plan(stored).split("PartitionFilters:")[1].split("]")[0]
+    assert stored.count() == 8
+    ranged = wh.table("sale_event").where(present_values(batch, "sale_date", max_values=1))
+    assert ranged.count() == 12
+    empty = batch.where("sale_date is null")
+    assert wh.table("sale_event").where(present_values(empty, "sale_date")).count() == 0

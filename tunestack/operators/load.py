@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.functions.text import country_alias
+from tunestack.operators.filters import present_values
 from tunestack.operators.joins import bounded_broadcast
 from tunestack.session import shared_root
 
@@ -195,9 +196,9 @@ def append_facts(resolved: DataFrame, wh, added: dict) -> DataFrame:
     """Append one fact per distinct sale_id not stored yet (same UTC day)."""
     batch = (resolved.dropDuplicates(["sale_id"])
              .withColumn("sale_date", F.to_date("sale_time")))
-    days = batch.select("sale_date").distinct()
+    # A literal filter on the batch's sale dates prunes the stored partitions.
     stored = (wh.table("sale_event").select("sale_id", "sale_date")
-              .join(bounded_broadcast(days), "sale_date", "left_semi"))
+              .where(present_values(batch, "sale_date")))
     new = fixed(batch.join(stored, ["sale_id", "sale_date"], "left_anti")
                 .select("sale_id", "sale_time", "amount", "item_id", "country_id"))
     n = new.count()

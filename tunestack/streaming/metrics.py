@@ -10,8 +10,8 @@ resends it.  Each micro-batch first collapses repeats of a sale with a
 partial aggregate (so a sale resent millions of times is reduced inside
 every map task, never gathered in one), then drops the sales already counted
 by earlier micro-batches with an anti-join against a stored table of counted
-sale ids.  That table is partitioned by sale day, and only the days present
-in the micro-batch are read.
+sale ids.  That table is partitioned by the hour of the sale time, and only
+the hours present in the micro-batch are listed and read.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestack.operators.joins import bounded_broadcast
+from tunestack.operators.filters import present_values
 from tunestack.operators.load import fixed
 
 CUTOFF_HOURS = 9
@@ -76,9 +76,13 @@ def _fill_days(days: DataFrame, counts: DataFrame) -> DataFrame:
 
 _COUNTED = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("sale_id", T.LongType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("hour_slot", T.LongType()),
 ])
-_NO_DAY = "1970-01-01"  # partition of sales without a sale time
+
+
+def hour_slot(at: str = "at") -> F.Column:
+    """Hours since 1970-01-01 00:00 UTC of the sale time (0 without one)."""
+    return F.coalesce(F.floor(F.unix_seconds(F.col(at)) / 3600), F.lit(0)).cast("long")
 
 
 def new_sales(batch: DataFrame, batch_id: int, counted_dir: str, columns: list[str]
@@ -86,28 +90,28 @@ def new_sales(batch: DataFrame, batch_id: int, counted_dir: str, columns: list[s
     """One row per sale of ``batch`` that no earlier micro-batch counted.
 
     ``batch`` must carry ``sale_id`` and ``at`` (the sale time).  Repeats of a
-    sale collapse in a partial aggregate before any shuffle.  The result is
-    checkpointed and its ids are appended to ``counted_dir`` under
+    sale collapse in a partial aggregate before any shuffle.  Counted ids are
+    stored by the hour of the sale time, a function of the sale itself, and a
+    micro-batch lists and reads only the hours its own sales fall in.  The
+    result is checkpointed and its ids are appended to ``counted_dir`` under
     ``batch_id``; a retried micro-batch ignores rows of its own earlier
     attempt, so it finds the same new sales again.
     """
     spark = batch.sparkSession
-    day = F.coalesce(F.to_date("at"), F.lit(_NO_DAY).cast("date"))
-    sales = (batch.groupBy("sale_id")
-             .agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns if c != "sale_id"])
-             .withColumn("day", day))
-    days = sales.select("day").distinct()
+    sales = fixed(batch.groupBy("sale_id")
+                  .agg(*[F.first(c, ignorenulls=True).alias(c)
+                         for c in columns if c != "sale_id"])
+                  .withColumn("hour_slot", hour_slot()))
     try:
-        counted = spark.read.schema(_COUNTED).parquet(counted_dir)
-        counted = (counted.where(F.col("batch_id") < batch_id)
-                   .join(bounded_broadcast(days), "day", "left_semi")
-                   .select("day", "sale_id"))
-        sales = sales.join(counted, ["day", "sale_id"], "left_anti")
+        counted = (spark.read.schema(_COUNTED).parquet(counted_dir)
+                   .where(present_values(sales, "hour_slot"))
+                   .where(F.col("batch_id") < batch_id)
+                   .select("hour_slot", "sale_id"))
+        new = fixed(sales.join(counted, ["hour_slot", "sale_id"], "left_anti"))
     except AnalysisException:
-        pass  # nothing counted yet
-    new = fixed(sales)
-    (new.select(F.lit(batch_id).cast("long").alias("batch_id"), "sale_id", "day")
-     .write.mode("append").partitionBy("day").parquet(counted_dir))
+        new = sales  # nothing counted yet
+    (new.select(F.lit(batch_id).cast("long").alias("batch_id"), "sale_id", "hour_slot")
+     .write.mode("append").partitionBy("hour_slot").parquet(counted_dir))
     return new
 
 
