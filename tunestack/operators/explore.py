@@ -80,9 +80,17 @@ def _most(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
 
 def artist_summary(dedup: DataFrame, detail: DataFrame) -> DataFrame:
     """Revenue and top country from de-duplicated rows; top genre from the
-    genre-level detail rows (before de-duplication)."""
-    revenue = dedup.groupBy("artist").agg(dollars(F.sum("amount")).alias("revenue"))
-    return (revenue.join(_most(dedup, "artist", "country", "top_country"), "artist")
+    genre-level detail rows (before de-duplication).
+
+    Revenue and top country come from one pass: per (artist, country) counts
+    and cents, then per artist their sum and the country with most rows.
+    """
+    per_country = dedup.groupBy("artist", "country").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("cents"))
+    by_artist = per_country.groupBy("artist").agg(
+        dollars(F.sum("cents")).alias("revenue"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("country").alias("v"))).alias("m"))
+    return (by_artist.select("artist", "revenue", F.col("m.v").alias("top_country"))
             .join(_most(detail, "artist", "genre", "top_genre"), "artist", "left")
             .select("artist", "revenue", "top_country", "top_genre"))
 
