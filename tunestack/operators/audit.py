@@ -45,9 +45,14 @@ def constraint_audit(tables) -> DataFrame:
     for table in AUDITED:
         df = tables.table(table)
         cols = schemas.WAREHOUSE[table].fieldNames()
+        # One aggregate counts the nulls of every column; its row is then
+        # turned into one row per not-null rule.
         nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            parts.append(_rule(table, f"not_null:{c}", nulls.select(F.col(c).alias("v"))))
+        per_rule = nulls.select(F.explode(F.array(*[
+            F.struct(F.lit(f"not_null:{c}").alias("rule"), F.col(c).alias("v"))
+            for c in cols])).alias("r"))
+        parts.append(per_rule.select(F.lit(table).alias("table_name"), "r.rule",
+                                     F.col("r.v").cast("long").alias("violations")))
         pk = PRIMARY_KEYS[table]
         parts.append(_rule(table, f"primary_key:{pk}", _shared_values(df, pk, True)))
         if table in UNIQUE_NAMES:
