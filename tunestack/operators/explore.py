@@ -125,9 +125,12 @@ def artist_top_items(dedup: DataFrame, k: int = 10) -> DataFrame:
     return _top_per_group(dedup, "artist", "item_name", k)
 
 
-def genre_country_share(country_genre: DataFrame, genre: str | None = None) -> DataFrame:
-    """Share of each genre in each country's sale-genre rows, in percent."""
-    pairs = country_genre.groupBy("country", "genre").agg(F.count(F.lit(1)).alias("popularity"))
+def genre_country_share(counts: DataFrame, genre: str | None = None) -> DataFrame:
+    """Share of each genre in each country's sale-genre rows, in percent.
+
+    ``counts`` holds (country, genre, rows), one row per pair.
+    """
+    pairs = counts.select("country", "genre", F.col("rows").alias("popularity"))
     totals = pairs.groupBy("country").agg(F.sum("popularity").alias("total"))
     out = pairs.join(totals, "country")
     if genre is not None:
@@ -136,11 +139,18 @@ def genre_country_share(country_genre: DataFrame, genre: str | None = None) -> D
                       percent_half_up("popularity", "total").alias("percentage"))
 
 
-def frequent_genres(country_genre: DataFrame, threshold: int = 50) -> DataFrame:
-    return (country_genre.groupBy("genre").agg(F.count(F.lit(1)).alias("sales"))
+def frequent_genres(counts: DataFrame, threshold: int = 50) -> DataFrame:
+    """Genres with more than ``threshold`` sale-genre rows; ``counts`` as above."""
+    return (counts.groupBy("genre").agg(F.sum("rows").alias("sales"))
             .where(F.col("sales") > threshold))
 
 
+def most_rows_genre(counts: DataFrame) -> DataFrame:
+    """The genre with most sale-genre rows (ties to the smaller name), one row."""
+    return (counts.groupBy("genre").agg(F.sum("rows").alias("n"))
+            .orderBy(F.col("n").desc(), F.col("genre").asc()).limit(1).select("genre"))
+
+
 def distinct_choices(sales_v: DataFrame, genre_v: DataFrame, kind: str | None = None) -> DataFrame:
     """Distinct artists, genres, or (item name, Album/Track) sold in the range."""
     parts = []

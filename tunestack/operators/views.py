@@ -86,3 +86,18 @@ def country_genre_view(sales: DataFrame, tables) -> DataFrame:
             .join(distinct_links(tables.table("item_genre")), "item_id")
             .join(_genres(tables), "genre_id")
             .select("country", "genre"))
+
+
+def country_genre_counts(sales: DataFrame, tables) -> DataFrame:
+    """(country, genre, rows): how many rows of :func:`country_genre_view`
+    each pair has.
+
+    The facts are counted per (item, country) first, a partial aggregate that
+    absorbs a hot item, so only those counts meet the genre links instead
+    of every sale once per genre.
+    """
+    per_item = sales.groupBy("item_id", "country_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_item.join(_countries(tables), "country_id")
+            .join(distinct_links(tables.table("item_genre")), "item_id")
+            .join(_genres(tables), "genre_id")
+            .groupBy("country", "genre").agg(F.sum("n").alias("rows")))

@@ -121,12 +121,12 @@ def artist_top_items_job(spark, data_dir, start=None, end=None, artist=None) ->
 
 def genre_country_share_job(spark, data_dir, start=None, end=None, genre=None) -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end)
-    return X.genre_country_share(V.country_genre_view(sales, tables), genre)
+    return X.genre_country_share(V.country_genre_counts(sales, tables), genre)
 
 
 def frequent_genres_job(spark, data_dir, start=None, end=None, threshold: int = 50) -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end)
-    return X.frequent_genres(V.country_genre_view(sales, tables), threshold)
+    return X.frequent_genres(V.country_genre_counts(sales, tables), threshold)
 
 
 def distinct_choices_job(spark, data_dir, start=None, end=None, kind=None) -> DataFrame:
@@ -138,11 +138,10 @@ def country_metric_lookup_job(spark, data_dir, start=None, end=None, genre=None,
                               metric: str = "percentage") -> DataFrame:
     """World-map values of one genre (default: the genre with most sale-genre rows)."""
     tables, sales = _range(spark, data_dir, start, end)
-    cg = V.country_genre_view(sales, tables)
-    share = X.genre_country_share(cg)
+    counts = V.country_genre_counts(sales, tables)
+    share = X.genre_country_share(counts)
     if genre is None:
-        top = F.broadcast(X.top_names(cg.select(F.col("genre").alias("name")), 1)
-                          .withColumnRenamed("name", "genre"))
+        top = F.broadcast(X.most_rows_genre(counts))  # one row
         share = share.join(top, "genre", "left_semi")
     else:
         share = share.where(F.col("genre") == genre)
