@@ -52,6 +52,24 @@ def sales_view(sales: DataFrame, tables) -> DataFrame:
             .select("sale_id", "sale_time", "item_name", "item_type", "artist"))
 
 
+def sold_items(sold: DataFrame, tables) -> DataFrame:
+    """(item_name, item_type, artist) of distinct sold ``item_id`` rows whose
+    item has a genre: the item and artist columns of :func:`sales_view`."""
+    linked = distinct_links(tables.table("item_genre")).select("item_id").distinct()
+    return (sold.join(linked, "item_id", "left_semi")
+            .join(_items(tables), "item_id").join(_artists(tables), "artist_id")
+            .select("item_name", "item_type", "artist"))
+
+
+def sold_genres(sold: DataFrame, tables) -> DataFrame:
+    """(genre) of distinct sold ``item_id`` rows: the genre column of
+    :func:`genre_sales_view`."""
+    item = tables.table("item").select("item_id")
+    return (sold.join(distinct_links(tables.table("item_genre")), "item_id")
+            .join(_genres(tables), "genre_id").join(item, "item_id")
+            .select("genre"))
+
+
 def genre_sales_view(sales: DataFrame, tables) -> DataFrame:
     """One row per sale and distinct genre of its item."""
     item = tables.table("item").select("item_id", "item_name")

@@ -131,7 +131,10 @@ def frequent_genres_job(spark, data_dir, start=None, end=None, threshold: int =
 
 def distinct_choices_job(spark, data_dir, start=None, end=None, kind=None) -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end)
-    return X.distinct_choices(V.sales_view(sales, tables), V.genre_sales_view(sales, tables), kind)
+    # Only which items sold matters: a partial aggregate reduces a hot item
+    # to one row before the dimension joins.
+    sold = sales.select("item_id").distinct()
+    return X.distinct_choices(V.sold_items(sold, tables), V.sold_genres(sold, tables), kind)
 
 
 def country_metric_lookup_job(spark, data_dir, start=None, end=None, genre=None,
