@@ -35,3 +35,24 @@ def test_country_genre_counts_equal_counted_view_rows(spark, small_dir, odd_dir,
     counts = V.country_genre_counts(sales, tables)
     assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, rows.collect()),
                                                                    key=str)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("kind", ["item", "artist", "genre"])
+def test_series_from_counts_equal_series_from_sale_rows(spark, small_dir, odd_dir, which,
+                                                        kind):
+    data_dir = small_dir if which == "small" else odd_dir
+    tables = SnapshotTables(spark, data_dir)
+    sales = tables.table("sale_event")
+    view = V.genre_sales_view(sales, tables) if kind == "genre" else V.sales_view(sales, tables)
+    named = X._named(view, kind)
+
+    def same(a, b):
+        return sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+    assert same(D.daily_sales_series_job(spark, data_dir, kind=kind),
+                X.daily_sales_series(named))
+    assert same(D.top_daily_series_job(spark, data_dir, kind=kind), X.top_daily_series(named))
+    some = [r.name for r in named.select("name").distinct().limit(2).collect()]
+    assert same(D.daily_sales_series_job(spark, data_dir, kind=kind, names=some),
+                X.daily_sales_series(named, some))

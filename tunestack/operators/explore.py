@@ -55,6 +55,22 @@ def top_daily_series(named: DataFrame, k: int = 5) -> DataFrame:
     return daily_sales_series(named.join(top, "name", "left_semi"))
 
 
+def daily_series_from_counts(counts: DataFrame, names: Iterable[str] | None = None
+                             ) -> DataFrame:
+    """:func:`daily_sales_series` from (day, name, rows) counts."""
+    if names is not None:
+        counts = counts.where(F.col("name").isin(list(names)))
+    return counts.select("day", "name", F.col("rows").alias("total"))
+
+
+def top_series_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`top_daily_series` from (day, name, rows) counts."""
+    top = F.broadcast(  # at most k rows
+        counts.groupBy("name").agg(F.sum("rows").alias("n"))
+        .orderBy(F.col("n").desc(), F.col("name").asc()).limit(k).select("name"))
+    return daily_series_from_counts(counts.join(top, "name", "left_semi"))
+
+
 def item_hourly_profile(dedup: DataFrame) -> DataFrame:
     return (dedup.groupBy("item_name", F.hour("sale_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sales"))

@@ -70,6 +70,30 @@ def sold_genres(sold: DataFrame, tables) -> DataFrame:
             .select("genre"))
 
 
+def named_day_counts(sales: DataFrame, tables, kind: str) -> DataFrame:
+    """(day, name, rows): rows of :func:`sales_view` (kind ``item`` or
+    ``artist``) or :func:`genre_sales_view` (kind ``genre``) per UTC day and
+    name.
+
+    Facts are counted per (day, item) first, a partial aggregate that absorbs
+    a hot item, and only those counts meet the dimensions.
+    """
+    per_item = sales.groupBy(F.to_date("sale_time").alias("day"), "item_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    if kind == "genre":
+        item = tables.table("item").select("item_id")
+        named = (per_item.join(distinct_links(tables.table("item_genre")), "item_id")
+                 .join(_genres(tables), "genre_id").join(item, "item_id")
+                 .select("day", F.col("genre").alias("name"), "n"))
+    else:
+        linked = distinct_links(tables.table("item_genre")).select("item_id").distinct()
+        name = "item_name" if kind == "item" else "artist"
+        named = (per_item.join(linked, "item_id", "left_semi")
+                 .join(_items(tables), "item_id").join(_artists(tables), "artist_id")
+                 .select("day", F.col(name).alias("name"), "n"))
+    return named.groupBy("day", "name").agg(F.sum("n").alias("rows"))
+
+
 def genre_sales_view(sales: DataFrame, tables) -> DataFrame:
     """One row per sale and distinct genre of its item."""
     item = tables.table("item").select("item_id", "item_name")

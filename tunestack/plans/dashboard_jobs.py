@@ -62,22 +62,21 @@ def sale_dedup_job(spark, data_dir, start=None, end=None, item_name=None) -> Dat
     return X.sale_dedup(V.detail_view(sales, tables, item_names=names, with_genre=False))
 
 
-def _named_rows(tables, sales, kind: str) -> DataFrame:
+def _named_counts(tables, sales, kind: str) -> DataFrame:
     if kind not in X.KINDS:
         raise ValueError(f"kind must be one of {X.KINDS}")
-    view = V.genre_sales_view(sales, tables) if kind == "genre" else V.sales_view(sales, tables)
-    return X._named(view, kind)
+    return V.named_day_counts(sales, tables, kind)
 
 
 def daily_sales_series_job(spark, data_dir, start=None, end=None, kind: str = "item",
                            names: Iterable[str] | None = None) -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end)
-    return X.daily_sales_series(_named_rows(tables, sales, kind), names)
+    return X.daily_series_from_counts(_named_counts(tables, sales, kind), names)
 
 
 def top_daily_series_job(spark, data_dir, start=None, end=None, kind: str = "item") -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end)
-    return X.top_daily_series(_named_rows(tables, sales, kind))
+    return X.top_series_from_counts(_named_counts(tables, sales, kind))
 
 
 def _dedup(spark, data_dir, start, end, item_name=None, artist=None):
