@@ -12,7 +12,7 @@ token of a sequence, so planning takes the same time for any number of documents
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,57 +21,29 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tunestack.llm.store import written
 from tunestack.llm.tokenizer_files import tokenizer_file
 
-MEMO_ENTRIES, MEMO_CHARS = 400_000, 64
-#: Where white space follows a space, words can't be tokenized one by one.
-SPACE_RUN = re.compile(r" (?=\s|$)")
+#: How byte-level BPE vocabularies of this kind split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Groups of long pieces; pieces up to this share of a sequence are short.
 GROUPS, SHORT_SHARE = 2048, 8
 #: Buckets over which pieces of one length are numbered.
 BUCKETS = 64
 
 
-class WordTokens:
-    """Ids of a byte-level BPE tokenizer as little-endian 32-bit bytes, remembered by word."""
-
-    def __init__(self, vocabulary: bytes):
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        known = self.words.get(word)
-        if known is None:
-            known = self._ids(word)
-            if len(word) <= MEMO_CHARS:
-                if len(self.words) >= MEMO_ENTRIES:
-                    self.words.clear()
-                self.words[word] = known
-        return known
-
-    def encode(self, text: str) -> bytes:
-        # A word takes the space before it, and its ids don't depend on its neighbours.
-        if not text or SPACE_RUN.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        return b"".join([self._word(first), *[self._word(" " + w) for w in rest]])
-
-
 @lru_cache(maxsize=1)
-def word_tokens(vocabulary: bytes) -> WordTokens:
-    return WordTokens(vocabulary)
+def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """Byte-level BPE tokenizer from the content of a rank file (base64 token and id per line)."""
+    tokens = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
 
 
-def cut_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int,
+def cut_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, piece, start, length, ids`` (binary, 32-bit little-endian) of every row.
 
@@ -79,12 +51,12 @@ def cut_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int,
     pieces but the first are full.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = word_tokens(vocabulary), np.array([end_id], "<u4").tobytes()
+        encode = tokenizer(ranks).encode_ordinary
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.slice(at, 256), defaultdict(list)
                 for row, text in enumerate(part.column(1)):
-                    ids = tokens.encode(text.as_py() or "") + end
+                    ids = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -223,7 +195,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, end_id: int = 2,
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place of every piece of every row in sequences of at most ``capacity`` tokens.
 
@@ -235,11 +207,11 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, end
     def crc(ids: pd.Series) -> pd.Series:
         return ids.map(zlib.crc32)
 
-    pieces = cut_pieces(docs, vocabulary, capacity, end_id, id_col, text_col)
+    pieces = cut_pieces(docs, ranks, capacity, end_id, id_col, text_col)
     return pack(pieces.withColumn("ids", crc("ids")).withColumnRenamed("ids", "ids_crc32"), capacity)
 
 
-def packing_job(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+def packing_job(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs, tokenizer_file(vocabulary_path, "byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_file(ranks_path, "byte_bpe_50k.tiktoken"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from tunestack.llm.tokenizer_files import tokenizer_file
 
 SPACE = "▁"
 #: Entries of a memo before it starts anew, and the longest word it takes.
-MEMO_ENTRIES, MEMO_CHARS = 400_000, 64
+MEMO_ENTRIES, MEMO_CHARS = 1_000_000, 64
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
@@ -86,12 +87,10 @@ class PieceCodec:
 
     def may_follow(self, last: str, piece: str) -> bool:
         """Whether merging the two pieces' characters keeps their boundary."""
-        known = self.fits.get((last, piece))
-        if known is None:
-            if len(self.fits) >= MEMO_ENTRIES:
-                self.fits.clear()
-            known = self.fits[last, piece] = self.merged(last + piece) == [p for p in (last, piece) if p]
-        return known
+        if len(self.fits) >= MEMO_ENTRIES:
+            self.fits.clear()
+        self.fits[last, piece] = keeps = self.merged(last + piece) == [p for p in (last, piece) if p]
+        return keeps
 
     def next_shorter(self, piece: str) -> str | None:
         """The longest piece that ``piece`` starts with, down to its first character."""
@@ -103,23 +102,30 @@ class PieceCodec:
     def split(self, word: str) -> list[str]:
         """Pieces of a word; a character that the model lacks stands for itself."""
         longest = [1] * len(word)
-        for end, length in self.pieces.iter(word):
-            longest[end - length + 1] = max(length, longest[end - length + 1])
-        failed = bytearray(len(word) + 1)
-        found, at = [""], 0
+        for end, length in self.pieces.iter(word):  # ends rise, so a longer piece comes later
+            longest[end - length + 1] = length
+        size, fits = len(word), self.fits
+        failed = bytearray(size + 1)
+        found, last, at = [], "", 0
         piece: str | None = word[:longest[0]]
-        while at < len(word):
-            while piece and (failed[at + len(piece)] or not self.may_follow(found[-1], piece)):
+        while at < size:
+            while piece:
+                if not failed[at + len(piece)]:
+                    known = fits.get((last, piece))
+                    if self.may_follow(last, piece) if known is None else known:
+                        break
                 piece = self.next_shorter(piece)
             if piece:
                 found.append(piece)
+                last = piece
                 at += len(piece)
-                piece = word[at:at + longest[at]] if at < len(word) else None
+                piece = word[at:at + longest[at]] if at < size else None
             else:
                 failed[at] = 1
                 piece = found.pop()
+                last = found[-1] if found else ""
                 at -= len(piece)
-        return found[1:]
+        return found
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one word with its leading spaces, as 32-bit integers."""
@@ -127,9 +133,12 @@ class PieceCodec:
         if known is None:
             # Pieces of several spaces share one score, so only the merges decide there.
             pieces = self.merged(word) if word.startswith(SPACE * 2) else self.split(word)
-            ids = [i for p in pieces for i in (
-                [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
-            known = np.array(ids, np.int32).tobytes()
+            try:
+                ids = [self.ids[p] for p in pieces]
+            except KeyError:
+                ids = [i for p in pieces for i in (
+                    [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
+            known = array("i", ids).tobytes()
             if len(word) <= MEMO_CHARS:
                 if len(self.words) >= MEMO_ENTRIES:
                     self.words.clear()
