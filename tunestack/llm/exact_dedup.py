@@ -91,9 +91,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    rows = numbered(docs, "exact-rows")
-    stay = exact_groups(rows, "row_no", text_col).filter("kept").select(F.col("doc_id").alias("row_no"))
-    return rows.join(stay, "row_no", "left_semi").select(*docs.columns)
+    rows, number = numbered(docs, "exact-rows")
+    stay = exact_groups(rows, number, text_col).filter("kept").select(F.col("doc_id").alias(number))
+    return rows.join(stay, number, "left_semi").select(*docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,8 +125,11 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 20,
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Documents that pass, with their failing lines removed; other columns unchanged."""
-    judged = judge(docs, text_col).filter(F.col("quality.kept"))
-    return judged.withColumn(text_col, F.col("quality.clean_text")).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                       F.col(text_col).alias("text"))
+    good = judge(rows).filter(F.col("quality.kept"))
+    return good.select(*[(F.col("quality.clean_text") if c == text_col else F.col("document")[c]).alias(c)
+                         for c in docs.columns])
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,10 +185,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3,
                          max_bits: int = 3) -> DataFrame:
     """``docs`` with the first row of each near-duplicate group, all columns unchanged."""
-    rows = numbered(docs, "near-rows")
-    stay = (near_duplicates(rows, "row_no", text_col, shingle_words, max_bits)
-            .filter("doc_id = component_id").select(F.col("doc_id").alias("row_no")))
-    return rows.join(stay, "row_no", "left_semi").select(*docs.columns)
+    rows, number = numbered(docs, "near-rows")
+    stay = (near_duplicates(rows, number, text_col, shingle_words, max_bits)
+            .filter("doc_id = component_id").select(F.col("doc_id").alias(number)))
+    return rows.join(stay, number, "left_semi").select(*docs.columns)
 
 
 def simhash_job(spark: SparkSession, data_dir: str) -> DataFrame:

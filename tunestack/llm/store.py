@@ -20,12 +20,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def numbered(docs: DataFrame, purpose: str, name: str = "row_no") -> DataFrame:
-    """``docs`` with a unique long per row, fixed by writing the table.
+def numbered(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``docs`` with a unique long per row, fixed by writing the table, and its column's name.
 
     Ids in the data may be null or repeated; this number never is.
     """
-    return written(docs.withColumn(name, F.monotonically_increasing_id()), purpose)
+    name, taken = "row_no", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), purpose), name
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

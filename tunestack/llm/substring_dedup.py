@@ -209,9 +209,9 @@ def strip_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") ->
     kept = repeated_strings(docs, length, text_col).groupBy("key").agg(F.any_value("kept").alias("kept"))
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          text_key(text_col).alias("key")).join(kept, "key", "left")
-    whole = F.pandas_udf(lambda x: x.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")
-    return joined.select("row.*", "kept").withColumn(
-        text_col, F.when(F.col("kept").isNull(), F.col(text_col)).otherwise(whole("kept"))).select(*docs.columns)
+    decoded = F.pandas_udf(lambda x: x.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")
+    text = F.when(F.col("kept").isNull(), F.col("row")[text_col]).otherwise(decoded("kept"))
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeats_report(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
