@@ -8,8 +8,10 @@ can only repeat if the block after its sample does, and all other text drops out
 
 1. Name each sampled position by the block that follows it; keep repeated names.
 2. Where the whole surroundings of a sample repeat, so do all positions it stands for.
-3. The rest, near the ends of repeated passages, is settled position by position: the
-   strings that start there are named and equal names brought together.
+3. The rest, near the ends of repeated passages, is cut into cells of a few positions
+   each and treated in the same way: by the bytes that all strings of a cell have in
+   common, then by all their bytes.
+4. Of the cells that a passage ends in, each position's string is named and compared.
 
 Positions belong to texts, not rows, so copies of a text share their work and result.
 """
@@ -28,6 +30,8 @@ from tunestack.llm.store import written
 
 #: Bytes whose hash selects the sample, and positions handled at a time.
 GRAM, CHUNK = 16, 1 << 19
+#: Positions in a cell.
+CELL = 16
 POSITION = np.uint64((1 << 20) - 1)
 
 
@@ -42,6 +46,10 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+#: Columns of sampled positions and cells.
+PLACES = "key long, name long, context long, low long, high long, at long"
+
+
 class Hashes:
     """64-bit hashes of any substring of a short text, all at once."""
 
@@ -78,10 +86,10 @@ def window_minimum(x: np.ndarray, size: int) -> np.ndarray:
 
 
 def sample(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sampled positions as (name, context, low, high) with the starts they stand for.
+    """Sampled positions as (name, context, low, high, at) with the starts they stand for.
 
     ``low`` to ``high`` are starts of ``length``-byte strings; ``name`` hashes the block
-    after the sample, ``context`` all bytes of these strings.
+    after the sample ``at``, ``context`` all bytes of these strings.
     """
     window = length * 3 // 4
     for base in range(0, len(text) - length + 1, CHUNK):
@@ -97,17 +105,46 @@ def sample(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         chosen = chosen[low]
         shape = ((chosen - low) * CHUNK + high - low).astype(np.uint64)
         yield (hashes.of(chosen, chosen + length - window),
-               mixed(hashes.of(low, high + length) + mixed(shape)), low + base, high + base)
+               mixed(hashes.of(low, high + length) + mixed(shape)), low + base, high + base, chosen + base)
+
+
+def cells(text: bytes, low: int, high: int, at: int, length: int) -> tuple[np.ndarray, ...]:
+    """The starts ``low`` to ``high`` of one sample in cells: (name, context, low, high, at).
+
+    Cells are counted back from the sample, so those of equal strings coincide.  ``name``
+    hashes what all strings of a whole cell share, ``context`` what those here cover.
+    """
+    begin = max(0, low - CELL)
+    hashes = Hashes(text[begin:high + length + CELL])
+    cell = np.arange((at - high) // CELL, (at - low) // CELL + 1)
+    first, last = at - cell * CELL - CELL + 1, at - cell * CELL
+    a, b = np.maximum(first, low), np.minimum(last, high)
+    shape = mixed(((b - first) * CELL + a - first).astype(np.uint64)) + cell.astype(np.uint64)
+    shared = hashes.of(last - begin, first + length - begin)
+    return (mixed(shared + mixed(cell.astype(np.uint64))),
+            mixed(hashes.of(a - begin, b + length - begin) + mixed(shape)), a, b, np.full(len(cell), at))
+
+
+def _places(key: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    name, context, low, high, at = found
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(low), key)), pa.array(name.view(np.int64)), pa.array(context.view(np.int64)),
+         pa.array(low), pa.array(high), pa.array(at)], PLACES.replace(" long", "").split(", "))
 
 
 def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
-            for name, context, low, high in sample(text.as_py(), length):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(low), key.as_py())), pa.array(name.view(np.int64)),
-                     pa.array(context.view(np.int64)), pa.array(low), pa.array(high)],
-                    ["key", "name", "context", "low", "high"])
+        for key, text in zip(batch.column("key"), batch.column("text")):
+            for found in sample(text.as_py(), length):
+                yield _places(key.as_py(), found)
+
+
+def _cells(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, text, ranges in zip(*(batch.column(c) for c in ("key", "text", "open"))):
+            text = text.as_py()
+            for r in ranges.as_py():
+                yield _places(key.as_py(), cells(text, r["low"], r["high"], r["at"], length))
 
 
 def together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
@@ -149,51 +186,65 @@ def remove_ranges(text: bytes, low: np.ndarray, high: np.ndarray) -> tuple[bytes
 def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, ranges, starts in zip(*(batch.column(c) for c in ("text", "whole", "starts"))):
-            low = [r["low"] for r in ranges.as_py() or []]
-            high = [r["high"] for r in ranges.as_py() or []]
-            single = np.array(starts.as_py() or [], np.int64)
-            low, high = np.concatenate([np.array(low, np.int64), single]), np.concatenate([np.array(high, np.int64), single])
-            rows.append(remove_ranges(text.as_py(), low, high + length) if len(low) else (text.as_py(), 0))
+        for text, ranges in zip(batch.column("text"), batch.column("ranges")):
+            low, high = (ranges.values.field(i).to_numpy() for i in (0, 1))
+            rows.append(remove_ranges(text.as_py(), low, high + length))
         kept, gaps = zip(*rows) if rows else ((), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), pa.array(kept, pa.binary()), pa.array(gaps, pa.int64())], ["key", "kept", "n_spans"])
 
 
-def repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """``key, kept, n_spans`` of each text that loses bytes.
+def settle(places: DataFrame, purpose: str) -> DataFrame:
+    """``key, whole, open`` per text: ranges of starts that all repeat, and those left to compare.
 
-    Every byte is removed that lies in a ``length``-byte string which also starts
-    elsewhere, in the same text or another.  ``key`` is :func:`text_key` of the text,
-    ``kept`` its other bytes, ``n_spans`` the number of gaps.
+    ``places`` has the columns ``PLACES``.  Starts can only repeat where the ``name`` does, and
+    all of a range do where the ``context`` does.
     """
-    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text")).filter(
-        F.octet_length("text") >= length)
-    places = written(texts.mapInArrow(lambda b: together(_sampled(b, length)),
-                                      "key long, name long, context long, low long, high long"), "places")
+    places = written(places, purpose)
     repeated = places.groupBy("name").count().filter("count > 1").select("name")
-    places = written(places.join(repeated, "name"), "repeated-places")
-
+    places = written(places.join(repeated, "name"), f"{purpose}-repeated")
     contexts = places.groupBy("name", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "low")).alias("first"))
     several = contexts.groupBy("name").agg((F.count("*") > 1).alias("several"))
     marked = (places.join(contexts, ["name", "context"]).join(several, "name")
-              .withColumn("whole", F.col("copies") > 1)
+              .withColumn("is_whole", F.col("copies") > 1)
               # One of equal surroundings is enough for others to be compared with.
-              .withColumn("open", F.col("several") & (~F.col("whole") | (F.struct("key", "low") == F.col("first")))))
-    where = F.struct("low", "high")
-    ranges = marked.filter("whole or open").groupBy("key").agg(
-        F.collect_set(F.when(F.col("whole"), where)).alias("whole"),
-        F.collect_set(F.when(F.col("open"), where)).alias("open"))
+              .withColumn("is_open", F.col("several") & (~F.col("is_whole") | (F.struct("key", "low") == F.col("first")))))
+    return marked.filter("is_whole or is_open").groupBy("key").agg(
+        F.collect_set(F.when(F.col("is_whole"), F.struct("low", "high"))).alias("whole"),
+        F.collect_set(F.when(F.col("is_open"), F.struct("low", "high", "at"))).alias("open"))
+
+
+def repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+    """``key, kept, n_spans`` of each text that loses bytes.
+
+    Every byte is removed that lies in a ``length``-byte string which also starts
+    elsewhere, in the same text or another.  ``key`` is :func:`text_key` of the text,
+    ``kept`` its other bytes, ``n_spans`` the number of gaps.  ``length`` must be at
+    least twice ``CELL``.
+    """
+    if length < 2 * CELL:
+        raise ValueError(f"length must be at least {2 * CELL}")
+    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text")).filter(
+        F.octet_length("text") >= length)
+    ranges = settle(texts.mapInArrow(lambda b: together(_sampled(b, length)), PLACES), "places")
     affected = written(texts.join(ranges, "key"), "affected-texts")
 
-    starts = written(affected.filter(F.size("open") > 0).select("key", "text", "open").mapInArrow(
-        lambda b: together(_single_starts(b, length)), "name long, key long, start long"), "starts")
+    unsettled = affected.filter(F.size("open") > 0)
+    ranges = written(settle(unsettled.mapInArrow(lambda b: together(_cells(b, length)), PLACES), "cells"), "cell-ranges")
+    starts = written(
+        unsettled.select("key", "text").join(ranges.filter(F.size("open") > 0).select("key", "open"), "key")
+        .mapInArrow(lambda b: together(_single_starts(b, length)), "name long, key long, start long"), "starts")
     place = F.struct("key", "start")
     twice = starts.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("name")
-    single = starts.join(twice, "name").groupBy("key").agg(F.collect_set("start").alias("starts"))
-    return (affected.select("key", "text", "whole").join(single, "key", "left")
-            .filter("size(whole) > 0 or starts is not null")
+    single = starts.join(twice, "name").groupBy("key").agg(F.collect_set(F.struct(
+        F.col("start").alias("low"), F.col("start").alias("high"))).alias("ranges"))
+    more = (ranges.select("key", F.col("whole").alias("ranges")).unionByName(single)
+            .groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("more")))
+    none = F.array().cast("array<struct<low:long,high:long>>")
+    return (affected.select("key", "text", "whole").join(more, "key", "left")
+            .select("key", "text", F.concat("whole", F.coalesce("more", none)).alias("ranges"))
+            .filter(F.size("ranges") > 0)
             .mapInArrow(lambda b: _removed(b, length), "key long, kept binary, n_spans long"))
 
 
