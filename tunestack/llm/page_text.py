@@ -44,6 +44,10 @@ MAIN = frozenset(("article", "main"))
 TEXT_WEIGHT, LEAST_IMPORTANCE, LEAST_SEEN = 0.8, 0.15, 8
 
 
+def digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
 @dataclass
 class Element:
     tag: str
@@ -51,7 +55,7 @@ class Element:
     noise: bool
     main: bool
     children: list[str] = field(default_factory=list)
-    texts: list[str] = field(default_factory=list)
+    texts: list[int] = field(default_factory=list)
 
 
 class PageReader(HTMLParser):
@@ -70,7 +74,7 @@ class PageReader(HTMLParser):
         self.line = []
         if text and not self.open[-1].noise:
             self.blocks.append((text, self.open[-1].main))
-            self.open[-1].texts.append(text)
+            self.open[-1].texts.append(digest(text))
 
     def close(self) -> None:
         super().close()
@@ -82,10 +86,9 @@ class PageReader(HTMLParser):
         done = self.open.pop()
         if done.noise:
             return
-        text = "\n".join(done.texts)
+        text = digest(repr(done.texts))  # of all texts in the branch, without joining them again
         self.open[-1].texts.append(text)
-        digest = lambda s: xxhash.xxh64_intdigest(s) >> 1
-        self.elements.append((done.path, digest(" ".join(done.children)), digest(text)))
+        self.elements.append((done.path, digest(" ".join(done.children)), text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -103,7 +106,7 @@ class PageReader(HTMLParser):
         named = dict(attrs)
         names = " ".join(str(named.get(k) or "") for k in ("class", "id", "role")).lower()
         words = re.split(r"[^a-z]+", names)
-        path = xxhash.xxh64_intdigest(f"{above.path} {tag} {' '.join(words)}") >> 1
+        path = digest(f"{above.path} {tag} {' '.join(words)}")
         own_header = tag == "header" and not above.main
         noise = (above.noise or tag in NOISE_TAGS or own_header or "hidden" in named
                  or (tag not in ("html", "body", *MAIN) or "comment" in words) and not NOISE_NAMES.isdisjoint(words)
