@@ -47,23 +47,6 @@ def test_report_ranks_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in p
 
 
-def test_broadcast_only_after_the_row_check(spark):
-    from tunestack.operators.joins import bounded_broadcast, fits_rows
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.createDataFrame([(k, f"n{k}") for k in range(5)], "k long, name string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = facts.join(bounded_broadcast(dim, max_rows=5), "k")
-        assert fits_rows(dim, 5) and "BroadcastHashJoin" in plan(small)
-        large = facts.join(bounded_broadcast(dim, max_rows=4), "k")
-        assert not fits_rows(dim, 4) and "BroadcastHashJoin" not in plan(large)
-        assert small.count() == large.count() == 5
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
 def test_whole_report_ranks_before_the_shuffle(spark, small_dir):
     from tunestack.operators.daily_report import daily_report_rows
     from tunestack.plans.params import ONE_DAY, resolve_as_of
@@ -88,7 +71,5 @@ def test_batch_reads_only_its_own_stored_partitions(spark, scratch):
     stored = wh.table("sale_event").where(present_values(batch, "sale_date"))
     assert "2025-06-23" in plan(stored).split("PartitionFilters:")[1].split("]")[0]
     assert stored.count() == 8
-    ranged = wh.table("sale_event").where(present_values(batch, "sale_date", max_values=1))
-    assert ranged.count() == 12
     empty = batch.where("sale_date is null")
     assert wh.table("sale_event").where(present_values(empty, "sale_date")).count() == 0

@@ -12,9 +12,9 @@ def test_json_feed_keeps_good_events_and_rejects_bad_lines(spark, scratch):
     # Poll responses made up for the test; the third line is deliberately truncated.
     lines = [
         '{"poll_id": 1, "polled_at": "2025-06-25T00:00:00Z", "events": ['
-        '{"event_type": "sale", "items": [{"amount_paid_usd": 10, "country": "US", '
-        '"artist_name": "Artist", "utc_date": 1641100800.5, "item_type": "a", '
-        '"url": "//x.example/a", "art_url": "https://img.example/1"}]}, '
+        '{"event_type": "sale", "items": [{"amount_paid_usd": 7.25, "country": "Chile", '
+        '"artist_name": "Luz Quieta", "utc_date": 1750809599.75, "item_type": "t", '
+        '"url": "//luzquieta.example/track/marea", "art_url": "https://covers.example/88.jpg"}]}, '
         '{"event_type": "like", "items": []}]}',
         '{"poll_id": 2, "polled_at": "2025-06-25T00:05:00Z", "events": []}',
         '{"poll_id": 3, "polled_at": "2025-06-25T00:10:00Z", "events": [{"event_ty',
@@ -27,7 +27,7 @@ def test_json_feed_keeps_good_events_and_rejects_bad_lines(spark, scratch):
     got = sorted((r.poll_id, r.event_type, len(r.items)) for r in events.collect())
     assert got == [(1, "like", 0), (1, "sale", 1)]
     item = [r for r in events.collect() if r.event_type == "sale"][0].items[0]
-    assert item.amount_paid_usd == 10.0 and item.utc_date == 1641100800.5
+    assert item.amount_paid_usd == 7.25 and item.utc_date == 1750809599.75
     assert [r.reason for r in rejects.collect()] == ["document unreadable"]
 
 

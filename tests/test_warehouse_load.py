@@ -137,3 +137,24 @@ def test_init_seeds_item_types_once_and_counts_every_table(spark, scratch, small
     assert first["item_type"] == 2
     snapshot = spark.read.parquet(f"{small_dir}/wh_sale_event.parquet").count()
     assert first["sale_event"] == snapshot
+
+
+def test_report_reads_the_loaded_warehouse(spark, small_dir, scratch):
+    from tunestack.plans import dashboard_jobs, report_jobs, warehouse_jobs
+
+    facts = warehouse_jobs.feed_to_warehouse_job(spark, small_dir, warehouse_dir=scratch)
+    latest = facts.selectExpr("max(to_date(sale_time))").first()[0]
+    as_of = latest + dt.timedelta(days=1)
+    loaded = report_jobs.key_metrics_job(spark, small_dir, as_of=as_of, warehouse_dir=scratch).first()
+    stored = report_jobs.previous_day_filter_job(spark, small_dir, as_of=as_of).count()
+    new = facts.where(f"to_date(sale_time) = date'{latest}'").count()
+    assert new > 0 and str(loaded.items_sold).replace(",", "") == str(stored + new)
+    codes = dashboard_jobs.country_metric_lookup_job(spark, small_dir, warehouse_dir=scratch)
+    assert codes.count() == codes.select("country_code").distinct().count()
+
+
+def test_each_clean_sale_gets_one_item(spark, small_dir):
+    from tunestack.plans import ingest_jobs, warehouse_jobs
+
+    resolved = warehouse_jobs.fact_key_resolve_job(spark, small_dir)
+    assert resolved.count() == ingest_jobs.clean_sales_job(spark, small_dir).count()

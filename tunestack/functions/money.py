@@ -10,14 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_cents(c, round_half: bool = False) -> Column:
+def to_cents(c, round: bool = False) -> Column:
     """Dollars (double) to whole cents.
 
     By default the double product ``x * 100`` is truncated toward zero, so
-    19.99 gives 1998; with ``round_half`` it is rounded half away from zero.
+    19.99 gives 1998; with ``round`` it is rounded half away from zero.
     """
     product = _col(c) * F.lit(100.0)
-    if round_half:
+    if round:
         product = F.round(product, 0)
     return product.try_cast("long")
 

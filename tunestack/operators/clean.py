@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tunestack.functions import text
 from tunestack.functions.money import to_cents
-from tunestack.operators.joins import bounded_broadcast
 
 DROP_LABELS = ("GPE", "PERSON")
 
@@ -37,7 +36,7 @@ def flag_entities(df: DataFrame, tag_col: str, keys: list[str], gazetteer: DataF
     against the broadcast phrase list by its first word; the candidate phrase
     is then compared with the slice of words starting there.
     """
-    phrases = bounded_broadcast(blocked_phrases(gazetteer))
+    phrases = blocked_phrases(gazetteer)
     words = df.select(*keys, text.entity_words(tag_col).alias("words"))
     positions = words.select(*keys, "words", F.posexplode("words").alias("i", "w"))
     hits = (positions.join(phrases, positions["w"] == phrases["first_word"])
@@ -142,7 +141,7 @@ def latin1_values(artist_names: DataFrame, page_fields: DataFrame) -> DataFrame:
 
 def gazetteer_labels(tags: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(tag, labels): sorted distinct labels of every gazetteer phrase found in the tag."""
-    phrases = bounded_broadcast(
+    phrases = (
         gazetteer.select(text.entity_words("phrase").alias("pwords"), "label")
         .where(F.size("pwords") > 0).distinct()
         .select(F.col("pwords")[0].alias("first_word"), "pwords", "label"))

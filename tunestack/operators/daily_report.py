@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tunestack.functions.money import format_count, format_dollars
 from tunestack.operators import report as R
-from tunestack.operators.joins import bounded_broadcast
 
 SECTIONS = [
     "key_metrics",
@@ -81,7 +80,7 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
                    .agg(F.sum("sales").alias("sales"),
                         F.min(F.struct((-F.col("sales")).alias("neg"), artist)).alias("best")))
 
-    genre = bounded_broadcast(tables.table("genre"))
+    genre = tables.table("genre")
     per_item = totals.groupBy("report_date", "item_id", "item_name", "item_type_id").agg(
         F.sum("sales").alias("sales"))
     genre_rows = (per_item.join(R.distinct_links(tables.table("item_genre")), "item_id")

@@ -60,24 +60,12 @@ def date_range_filter(sales: DataFrame, start, end) -> DataFrame:
         & (F.col("sale_time") <= utc_midnight(hi)))
 
 
-# Most partition values a static partition filter lists; beyond that the
-# filter is the range between the smallest and largest value.
-MAX_LISTED_PARTITIONS = 10_000
-
-
-def present_values(df: DataFrame, col: str, max_values: int = MAX_LISTED_PARTITIONS) -> Column:
+def present_values(df: DataFrame, col: str) -> Column:
     """A literal predicate on ``col`` keeping only the values present in ``df``.
 
-    Meant for the partition column of a stored table that ``df`` (a batch) is
-    about to be compared with: the distinct values are partition names, a
-    short list (at most ``max_values`` + 1 rows reach the driver), and a
-    literal filter on them lets the scan list and read only those
-    partitions.  With more values the filter is their range.
+    Meant for a date or hour column that partitions a stored table which ``df`` (a
+    batch) is about to be compared with.  The values are a short list, and a literal
+    filter on them lets the scan list and read only those partitions.
     """
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if not values:
-        return F.lit(False)
-    if len(values) <= max_values:
-        return F.col(col).isin(values)
-    lo, hi = df.agg(F.min(col), F.max(col)).collect()[0]
-    return F.col(col).between(F.lit(lo), F.lit(hi))
+    values = [r[0] for r in df.select(col).distinct().collect()]
+    return F.col(col).isin(values) if values else F.lit(False)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tunestack.functions.text import country_alias
 from tunestack.operators.filters import present_values
-from tunestack.operators.joins import bounded_broadcast
 from tunestack.session import shared_root
 
 # Item type ids as seeded in the warehouse: 1 = album, 2 = track.
@@ -155,7 +154,7 @@ def link_new_items(clean: DataFrame, wh, added: dict) -> None:
     """
     stored_items = wh.table("item").select("item_id")
     linked = wh.table("item_genre").select("item_id").distinct()
-    genre = bounded_broadcast(
+    genre = (
         wh.table("genre").select("genre_id", F.col("genre").alias("genre_key")))
     links = (batch_item_genres(clean, wh)
              .join(stored_items, "item_id", "left_semi")
@@ -172,9 +171,10 @@ def link_new_items(clean: DataFrame, wh, added: dict) -> None:
 
 def resolve_fact_keys(clean: DataFrame, wh) -> tuple[DataFrame, DataFrame]:
     """(resolved, unresolved): each clean record with its item and country ids."""
-    item = wh.table("item").select("item_id", *ITEM_KEY)
-    country = bounded_broadcast(wh.table("country").select(
-        "country_id", F.col("country").alias("country_key")))
+    # Several stored items may share one identity; a sale belongs to the first of them.
+    item = wh.table("item").groupBy(*ITEM_KEY).agg(F.min("item_id").alias("item_id"))
+    country = wh.table("country").select(
+        "country_id", F.col("country").alias("country_key"))
     artist = wh.table("artist").select("artist_id", F.col("artist_name").alias("artist_key"))
     base = clean.select(
         "poll_id", "item_pos", "sale_id", F.col("at").alias("sale_time"),
@@ -234,7 +234,7 @@ def describe_facts(facts: DataFrame, wh) -> DataFrame:
     """Facts with their item name, lower-case artist, type id and country name."""
     item = wh.table("item").select("item_id", "item_name", "artist_id", "item_type_id")
     artist = wh.table("artist").select("artist_id", "artist_name")
-    country = bounded_broadcast(wh.table("country").select("country_id", "country"))
+    country = wh.table("country").select("country_id", "country")
     return (facts.join(item, "item_id").join(artist, "artist_id").join(country, "country_id")
             .select("sale_id", "sale_time", "amount", "item_name", "artist_name",
                     "item_type_id", "country"))

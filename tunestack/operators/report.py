@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tunestack.functions.money import dollars
 from tunestack.operators.filters import days_filter
-from tunestack.operators.joins import bounded_broadcast
 
 ALBUM, TRACK = 1, 2
 TOP_K = 5
@@ -38,7 +37,7 @@ def item_day_totals(day_sales_df: DataFrame, tables) -> DataFrame:
     aggregation absorbs a hot item before the shuffle, and only the reduced
     rows meet the item and artist dimensions.
     """
-    country = bounded_broadcast(tables.table("country"))
+    country = tables.table("country")
     item = tables.table("item").select("item_id", "item_name", "item_type_id", "artist_id")
     artist = tables.table("artist").select("artist_id", F.col("artist_name").alias("artist"))
     totals = (day_sales_df.groupBy("report_date", "item_id", "country_id")
@@ -93,7 +92,7 @@ def top_items_by_revenue(totals: DataFrame, item_type: int, k: int = TOP_K) -> D
 
 
 def _with_genres(totals: DataFrame, tables) -> DataFrame:
-    genre = bounded_broadcast(tables.table("genre"))
+    genre = tables.table("genre")
     per_item = totals.groupBy("report_date", "item_id", "item_name", "item_type_id").agg(
         F.sum("sales").alias("sales"))
     return (per_item.join(distinct_links(tables.table("item_genre")), "item_id")
@@ -147,7 +146,7 @@ def key_metrics(day_sales_df: DataFrame, days: DataFrame) -> DataFrame:
 
 def country_artist_view(day_sales_df: DataFrame, tables) -> DataFrame:
     """One row per sale of the report days: sale_id, country, artist."""
-    country = bounded_broadcast(tables.table("country"))
+    country = tables.table("country")
     item = tables.table("item").select("item_id", "artist_id")
     artist = tables.table("artist").select("artist_id", F.col("artist_name").alias("artist"))
     return (day_sales_df.join(item, "item_id").join(artist, "artist_id")

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.operators.joins import bounded_broadcast
 from tunestack.operators.report import distinct_links
 
 DETAIL_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id", "country",
@@ -37,11 +36,11 @@ def _artists(tables, artist: str | None = None) -> DataFrame:
 
 
 def _genres(tables) -> DataFrame:
-    return bounded_broadcast(tables.table("genre"))
+    return tables.table("genre")
 
 
 def _countries(tables) -> DataFrame:
-    return bounded_broadcast(tables.table("country"))
+    return tables.table("country")
 
 
 def sales_view(sales: DataFrame, tables) -> DataFrame:

@@ -139,10 +139,10 @@ def artist_clean_job(spark, data_dir) -> DataFrame:
     return C.artist_clean(all_item_artists(spark, data_dir))
 
 
-def amount_to_cents_job(spark, data_dir, round_half: bool = False) -> DataFrame:
+def amount_to_cents_job(spark, data_dir, round: bool = False) -> DataFrame:
     records = E.sale_records(feed_events(spark, data_dir))
     return records.select("poll_id", "item_pos", "amount_paid_usd",
-                          to_cents("amount_paid_usd", round_half).alias("cents"))
+                          to_cents("amount_paid_usd", round).alias("cents"))
 
 
 def country_alias_job(spark, data_dir) -> DataFrame:
@@ -152,6 +152,11 @@ def country_alias_job(spark, data_dir) -> DataFrame:
     return countries.select("country", text.country_alias("country").alias("alias"))
 
 
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed rows that don't fit the schema."""
+    return read_feed(spark, table_path(data_dir, "feed_events"))[1]
+
+
 def marked_sales(spark, data_dir, round_cents: bool = False) -> DataFrame:
     """Sale records with cleaned fields and a reject reason (null when clean)."""
     records = E.sale_records(feed_events(spark, data_dir))

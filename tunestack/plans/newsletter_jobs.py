@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunestack.operators import subscribers as S
 from tunestack.operators.similar import similar_artists_top
+from tunestack.operators.filters import as_date
 from tunestack.plans.params import ONE_DAY, resolve_as_of
 from tunestack.plans.report_jobs import write_report
 from tunestack.plans.warehouse_jobs import open_warehouse
@@ -41,18 +42,20 @@ def newsletter_signup_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
 
 
 def report_outbox_job(spark, data_dir, report_date=None, subject: str | None = None,
-                      warehouse_dir=None, report_dir=None) -> DataFrame:
+                      warehouse_dir=None, report_dir=None,
+                      outbox_dir=None) -> DataFrame:
     """Pair every subscriber with the report of ``report_date`` (default: the
-    latest day with sales).  The report rows are written first."""
+    latest day with sales).  The report rows are written first, the messages go to
+    ``outbox_dir``, where a mailer finds them."""
     sales = SnapshotTables(spark, data_dir).table("sale_event")
-    day = (resolve_as_of(sales, None) - ONE_DAY) if report_date is None else report_date
+    day = (resolve_as_of(sales, None) - ONE_DAY) if report_date is None else as_date(report_date)
     report = write_report(spark, data_dir, day, day, report_dir)
     if report.limit(1).count() == 0:
         raise RuntimeError(f"no report rows for {day}")
     subscribers = subscriber_upsert_job(spark, data_dir, warehouse_dir)
     subject = subject or f"Daily sales report {day:%d-%m-%Y}"
     out = S.report_outbox(subscribers, day, subject)
-    out.write.mode("append").parquet(fresh_folder(spark, "outbox"))
+    out.write.mode("append").parquet(outbox_dir or fresh_folder(spark, "outbox"))
     return out
 
 

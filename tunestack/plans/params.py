@@ -37,7 +37,8 @@ def resolve_range(sales: DataFrame, start=None, end=None, as_of=None) -> tuple[d
         return as_date(start), as_date(end)
     if as_of is not None:
         day = as_date(as_of)
-        return day - ONE_DAY, day
+        return (as_date(start) if start is not None else day - ONE_DAY,
+                as_date(end) if end is not None else day)
     lo, hi = sale_day_span(sales)
     lo = lo or dt.date(1970, 1, 1)
     return (as_date(start) if start is not None else lo,

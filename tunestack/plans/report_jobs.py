@@ -1,4 +1,5 @@
-"""Daily-report jobs over a data folder's warehouse snapshot.
+"""Daily-report jobs over a data folder's warehouse snapshot, or with
+``warehouse_dir`` over the warehouse that the ingest jobs load there.
 
 Each job takes ``(spark, data_dir)`` plus optional parameters and returns a
 DataFrame.  The previous-day jobs report on the UTC day before ``as_of``
@@ -18,100 +19,100 @@ from tunestack.operators.filters import as_date, date_range_filter, previous_day
 from tunestack.plans.params import ONE_DAY, resolve_as_of, resolve_range, sale_day_span
 from tunestack.session import fresh_folder
 from tunestack.sources.report_store import ReportStore
-from tunestack.sources.tables import SnapshotTables
+from tunestack.sources.warehouse import stored_tables
 
 FACT_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id"]
 
 
-def _setup(spark: SparkSession, data_dir: str, as_of):
+def _setup(spark: SparkSession, data_dir: str, as_of, warehouse_dir=None):
     """Snapshot tables and the named per-item totals of the report day."""
-    tables = SnapshotTables(spark, data_dir)
+    tables = stored_tables(spark, data_dir, warehouse_dir)
     sales = tables.table("sale_event")
     day = resolve_as_of(sales, as_of) - ONE_DAY
     return tables, R.item_day_totals(R.day_sales(sales, day, day), tables)
 
 
-def previous_day_filter_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    sales = SnapshotTables(spark, data_dir).table("sale_event")
+def previous_day_filter_job(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir=None) -> DataFrame:
+    sales = stored_tables(spark, data_dir, warehouse_dir).table("sale_event")
     return previous_day_filter(sales, resolve_as_of(sales, as_of)).select(*FACT_COLUMNS)
 
 
 def date_range_filter_job(spark: SparkSession, data_dir: str, start=None, end=None,
-                          as_of=None) -> DataFrame:
-    sales = SnapshotTables(spark, data_dir).table("sale_event")
+                          as_of=None, warehouse_dir=None) -> DataFrame:
+    sales = stored_tables(spark, data_dir, warehouse_dir).table("sale_event")
     lo, hi = resolve_range(sales, start, end, as_of)
     return date_range_filter(sales, lo, hi).select(*FACT_COLUMNS)
 
 
-def key_metrics_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    tables = SnapshotTables(spark, data_dir)
+def key_metrics_job(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables = stored_tables(spark, data_dir, warehouse_dir)
     sales = tables.table("sale_event")
     day = resolve_as_of(sales, as_of) - ONE_DAY
     ds = R.day_sales(sales, day, day)
     return R.key_metrics(ds, report_days(spark, day, day)).select("items_sold", "income")
 
 
-def top_artists_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_artists_by_sales_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_artists_by_sales(ds).drop("report_date")
 
 
-def top_artists_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_artists_by_revenue_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_artists_by_revenue(ds).drop("report_date")
 
 
-def top_albums_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_albums_by_sales_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_by_sales(ds, R.ALBUM).drop("report_date")
 
 
-def top_albums_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_albums_by_revenue_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_by_revenue(ds, R.ALBUM).drop("report_date")
 
 
-def top_tracks_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_tracks_by_sales_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_by_sales(ds, R.TRACK).drop("report_date")
 
 
-def top_tracks_by_revenue_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_tracks_by_revenue_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_by_revenue(ds, R.TRACK).drop("report_date")
 
 
-def top_genres_by_sales_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_genres_by_sales_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_genres_by_sales(ds, tables).drop("report_date")
 
 
-def top_albums_with_genres_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_albums_with_genres_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_with_genres(ds, tables, R.ALBUM).drop("report_date")
 
 
-def top_tracks_with_genres_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def top_tracks_with_genres_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.top_items_with_genres(ds, tables, R.TRACK).drop("report_date")
 
 
-def country_top_artist_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables, ds = _setup(spark, data_dir, as_of)
+def country_top_artist_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables, ds = _setup(spark, data_dir, as_of, warehouse_dir)
     return R.country_top_artist(ds).drop("report_date")
 
 
-def country_artist_view_job(spark, data_dir, as_of=None) -> DataFrame:
-    tables = SnapshotTables(spark, data_dir)
+def country_artist_view_job(spark, data_dir, as_of=None, warehouse_dir=None) -> DataFrame:
+    tables = stored_tables(spark, data_dir, warehouse_dir)
     sales = tables.table("sale_event")
     day = resolve_as_of(sales, as_of) - ONE_DAY
     return R.country_artist_view(R.day_sales(sales, day, day), tables).drop("report_date")
 
 
 def write_report(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date,
-                 report_dir: str | None = None) -> DataFrame:
+                 report_dir: str | None = None, warehouse_dir=None) -> DataFrame:
     """Compute, store and read back the report rows of days first_day..last_day."""
-    tables = SnapshotTables(spark, data_dir)
+    tables = stored_tables(spark, data_dir, warehouse_dir)
     store = ReportStore(spark, report_dir or fresh_folder(spark, "report"))
     rows = daily_report_rows(spark, tables.table("sale_event"), tables, first_day, last_day)
     store.write(rows, report_days(spark, first_day, last_day))
@@ -119,20 +120,20 @@ def write_report(spark: SparkSession, data_dir: str, first_day: dt.date, last_da
 
 
 def daily_report_job(spark: SparkSession, data_dir: str, as_of=None,
-                     report_dir: str | None = None) -> DataFrame:
+                     report_dir: str | None = None, warehouse_dir=None) -> DataFrame:
     """The report of the day before ``as_of``, written to the report table."""
-    sales = SnapshotTables(spark, data_dir).table("sale_event")
+    sales = stored_tables(spark, data_dir, warehouse_dir).table("sale_event")
     day = resolve_as_of(sales, as_of) - ONE_DAY
-    return write_report(spark, data_dir, day, day, report_dir)
+    return write_report(spark, data_dir, day, day, report_dir, warehouse_dir)
 
 
 def report_backfill_job(spark: SparkSession, data_dir: str, first=None, last=None,
-                        report_dir: str | None = None) -> DataFrame:
+                        report_dir: str | None = None, warehouse_dir=None) -> DataFrame:
     """Reports for every as_of in first..last in one job (default: every sale day)."""
-    sales = SnapshotTables(spark, data_dir).table("sale_event")
+    sales = stored_tables(spark, data_dir, warehouse_dir).table("sale_event")
     if first is None or last is None:
         lo, hi = sale_day_span(sales)
         first = first if first is not None else lo + ONE_DAY
         last = last if last is not None else hi + ONE_DAY
     return write_report(spark, data_dir, as_date(first) - ONE_DAY, as_date(last) - ONE_DAY,
-                        report_dir)
+                        report_dir, warehouse_dir)

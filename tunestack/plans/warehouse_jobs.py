@@ -15,7 +15,7 @@ from tunestack import schemas
 from tunestack.operators import audit as A
 from tunestack.operators import clean as C
 from tunestack.operators import load as L
-from tunestack.plans.ingest_jobs import marked_sales, write_rejects
+from tunestack.plans.ingest_jobs import feed_rejects, marked_sales, write_rejects
 from tunestack.session import fresh_folder
 from tunestack.sources.tables import SnapshotTables
 from tunestack.sources.warehouse import Warehouse
@@ -30,7 +30,8 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def clean_batch(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Clean sale records of the data folder's feed; rejects are written aside."""
     marked = L.fixed(marked_sales(spark, data_dir))
-    write_rejects(C.reject_rows(marked), rejects_dir or fresh_folder(spark, "sale_rejects"))
+    rejects = C.reject_rows(marked).unionByName(feed_rejects(spark, data_dir), allowMissingColumns=True)
+    write_rejects(rejects, rejects_dir or fresh_folder(spark, "sale_rejects"))
     return C.clean_rows(marked)
 
 

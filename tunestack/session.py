@@ -17,14 +17,16 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for tables this package writes when the caller names none.
 
     Uses the cluster's ``spark.checkpoint.dir`` (shared storage) when it is
-    set, else the session's SQL warehouse folder.  Never a machine-local
-    temporary folder.
+    set.  Without it, a local session uses its SQL warehouse folder, and a cluster
+    raises an error, since that folder may be on one machine.
     """
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
         ckpt = spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/tunestack"
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tunestack"
 
 

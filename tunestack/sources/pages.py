@@ -54,7 +54,7 @@ def parse_pages(latest: DataFrame, tag_element: str = "a", tag_class: str = "tag
 
 def unseen_urls(sale_urls: DataFrame, pages: DataFrame) -> DataFrame:
     """Distinct non-null sale URLs with no stored good page."""
-    stored = pages.where(F.col("status") == 200).select("url")
+    stored = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url")
     return (sale_urls.select("url").where(F.col("url").isNotNull()).distinct()
             .join(stored, "url", "left_anti"))
 

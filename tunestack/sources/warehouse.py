@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tunestack import schemas
 from tunestack.session import use_utc
-from tunestack.sources.tables import table_path
+from tunestack.sources.tables import SnapshotTables, table_path
 
 _EPOCHS = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -32,10 +32,19 @@ _EPOCHS = T.StructType([
 ])
 
 
+#: Tables whose first column is an id made from what the row stands for.
+KEYED = ("genre", "artist", "country", "item", "item_genre")
+
+
 def _with_sale_date(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_date", F.to_date("sale_time"))
 
 
+def missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class Warehouse:
     """Append-only warehouse under ``root``; optionally layered on a snapshot."""
 
@@ -58,7 +67,9 @@ class Warehouse:
             try:
                 rows = (self.spark.read.schema(_EPOCHS).parquet(f"{self.root}/_epochs")
                         .groupBy("table_name").agg(F.max("epoch").alias("epoch")).collect())
-            except AnalysisException:
+            except AnalysisException as error:
+                if not missing(error):
+                    raise
                 rows = []
             self._epoch_cache = {r.table_name: int(r.epoch) for r in rows}
         return self._epoch_cache
@@ -78,7 +89,9 @@ class Warehouse:
         schema = self._stored_schema(name)
         try:
             return self.spark.read.schema(schema).parquet(self._path(name, self.epoch(name)))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _read_base(self, name: str) -> DataFrame | None:
@@ -86,7 +99,9 @@ class Warehouse:
             return None
         try:
             df = self.spark.read.parquet(table_path(self.base_dir, self.base_prefix + name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return None
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.WAREHOUSE[name].fields])
         return _with_sale_date(df) if name == "sale_event" else df
@@ -94,9 +109,16 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The whole table: snapshot rows (epoch 0 only) plus appended rows."""
         own = self.read_own(name)
+        if name in KEYED:
+            # Loads that ran at once may each have stored a member; its id is the same.
+            own = own.dropDuplicates([own.columns[0]])
         base = self._read_base(name)
         return own if base is None else base.unionByName(own)
 
+    def refresh(self) -> None:
+        """Forget the epochs read so far, so that resets by other jobs are seen."""
+        self._epoch_cache = None
+
     # -- writes -------------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, cast to the declared types; one all-or-nothing write job."""
@@ -126,3 +148,10 @@ class Warehouse:
         self.spark.createDataFrame(rows, _EPOCHS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_epochs")
         self._epoch_cache = None
+
+
+def stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+    """Tables to report on: the loaded warehouse, or the snapshot where none is named."""
+    if warehouse_dir is None:
+        return SnapshotTables(spark, data_dir)
+    return Warehouse(spark, warehouse_dir, base_dir=data_dir)

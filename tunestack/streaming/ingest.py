@@ -9,6 +9,7 @@ the ``sale_date`` partition of their own sale time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestack import schemas
@@ -16,7 +17,7 @@ from tunestack.operators import clean as C
 from tunestack.operators import extract as E
 from tunestack.operators import load as L
 from tunestack.sources.feed import split_feed
-from tunestack.sources.warehouse import Warehouse
+from tunestack.sources.warehouse import Warehouse, missing
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -33,6 +34,18 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a batch's rows in one job, unless an earlier attempt at the batch did."""
+    try:
+        written = not rows.sparkSession.read.parquet(folder).isEmpty()
+    except AnalysisException as error:
+        if not missing(error):
+            raise
+        written = False
+    if not written and not rows.isEmpty():
+        rows.write.mode("append").parquet(folder)
+
+
 def run_stream_ingest(stream: DataFrame, page_info: DataFrame, wh: Warehouse,
                       checkpoint_dir: str, rejects_dir: str, available_now: bool = True,
                       processing_time: str = "5 minutes"):
@@ -45,12 +58,12 @@ def run_stream_ingest(stream: DataFrame, page_info: DataFrame, wh: Warehouse,
     def load(batch: DataFrame, batch_id: int) -> None:
         events, feed_rejects = split_feed(batch)
         marked = L.fixed(C.mark_rejects(E.sale_records(events), pages))
-        rejects = C.reject_rows(marked)
-        if not rejects.isEmpty():
-            rejects.write.mode("append").parquet(f"{rejects_dir}/batch={batch_id}")
+        rejects = C.reject_rows(marked).unionByName(feed_rejects, allowMissingColumns=True)
+        wh.refresh()
         result = L.load_batch(C.clean_rows(marked), wh, fixed_input=True)
-        if result.rejects is not None and not result.rejects.isEmpty():
-            result.rejects.write.mode("append").parquet(f"{rejects_dir}/batch={batch_id}")
+        if result.rejects is not None:
+            rejects = rejects.unionByName(result.rejects, allowMissingColumns=True)
+        write_once(rejects, f"{rejects_dir}/batch={batch_id}")
 
     writer = (stream.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_dir))
