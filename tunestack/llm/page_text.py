@@ -10,9 +10,11 @@ themselves menus, notices and the like.  Only counts and low nodes are shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate, chain
 
 import pandas as pd
 import pyarrow as pa
@@ -48,32 +50,45 @@ def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-@dataclass
+@lru_cache(maxsize=1 << 16)
+def named(names: str) -> tuple[str, bool, bool]:
+    """Words of an element's names, whether they mark noise, and whether they mark comments."""
+    words = re.split(r"[^a-z]+", names.lower())
+    return " ".join(words), not NOISE_NAMES.isdisjoint(words), "comment" in words
+
+
+@dataclass(slots=True)
 class Element:
     tag: str
     path: int
     noise: bool
     main: bool
+    number: int = -1
     children: list[str] = field(default_factory=list)
     texts: list[int] = field(default_factory=list)
 
 
 class PageReader(HTMLParser):
-    """Blocks of text and elements of one page; tags may be left open or closed twice."""
+    """Blocks of text and elements of one page; tags may be left open or closed twice.
 
-    def __init__(self, low: frozenset[int] = frozenset()):
+    ``blocks`` has (text, number of its element, whether in the main part), ``elements``
+    has (number of the one above, path, layout, text) in the order in which they open.
+    """
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.low = low
         self.open = [Element("", 0, False, False)]
-        self.blocks: list[tuple[str, bool]] = []
-        self.elements: list[tuple[int, int, int]] = []
+        self.blocks: list[tuple[str, int, bool]] = []
+        self.elements: list[tuple[int, int, int, int]] = []
         self.line: list[str] = []
 
     def end_block(self) -> None:
+        if not self.line:
+            return
         text = " ".join("".join(self.line).split())
         self.line = []
         if text and not self.open[-1].noise:
-            self.blocks.append((text, self.open[-1].main))
+            self.blocks.append((text, self.open[-1].number, self.open[-1].main))
             self.open[-1].texts.append(digest(text))
 
     def close(self) -> None:
@@ -88,7 +103,7 @@ class PageReader(HTMLParser):
             return
         text = digest(repr(done.texts))  # of all texts in the branch, without joining them again
         self.open[-1].texts.append(text)
-        self.elements.append((done.path, digest(" ".join(done.children)), text))
+        self.elements[done.number] = (self.open[-1].number, done.path, digest(" ".join(done.children)), text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -103,18 +118,21 @@ class PageReader(HTMLParser):
         above.children.append(tag)
         if tag in EMPTY:
             return
-        named = dict(attrs)
-        names = " ".join(str(named.get(k) or "") for k in ("class", "id", "role")).lower()
-        words = re.split(r"[^a-z]+", names)
-        path = digest(f"{above.path} {tag} {' '.join(words)}")
-        own_header = tag == "header" and not above.main
-        noise = (above.noise or tag in NOISE_TAGS or own_header or "hidden" in named
-                 or (tag not in ("html", "body", *MAIN) or "comment" in words) and not NOISE_NAMES.isdisjoint(words)
-                 or path in self.low)
-        self.open.append(Element(tag, path, noise, above.main or tag in MAIN))
+        if above.noise:
+            self.open.append(Element(tag, 0, True, above.main or tag in MAIN))
+            return
+        given = dict(attrs)
+        words, noisy, comments = named(" ".join([given.get(k) or "" for k in ("class", "id", "role")]))
+        noise = (tag in NOISE_TAGS or tag == "header" and not above.main or "hidden" in given
+                 or (tag not in ("html", "body", *MAIN) or comments) and noisy)
+        element = Element(tag, digest(f"{above.path} {tag} {words}"), noise, above.main or tag in MAIN)
+        if not noise:
+            element.number = len(self.elements)
+            self.elements.append((0, 0, 0, 0))  # filled in when it closes
+        self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE or tag in EMPTY or all(e.tag != tag for e in self.open):
+        if tag in INLINE or tag in EMPTY or self.open[-1].tag != tag and all(e.tag != tag for e in self.open):
             return
         self.end_block()
         while self.open[-1].tag != tag:
@@ -126,42 +144,47 @@ class PageReader(HTMLParser):
             self.line.append(data)
 
 
-def read_page(html: str | None, low: frozenset[int] = frozenset()) -> PageReader:
-    reader = PageReader(low)
+def read_page(html: str | None) -> PageReader:
+    reader = PageReader()
     reader.feed(html or "")
     reader.close()
     return reader
 
 
-def page_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
-    """Blocks joined by two line feeds: those in ``article`` or ``main`` if any, else all."""
-    blocks = read_page(html, low).blocks
-    main = [text for text, inside in blocks if inside]
-    return "\n\n".join(main or [text for text, _ in blocks])
+#: Lists of each page: its elements (number of the one above, path in the style tree,
+#: digests of layout and text) and its blocks (text, number of the element, in the main part).
+LISTS = {"above": pa.int32(), "path": pa.int64(), "layout": pa.int64(), "digest": pa.int64(),
+         "block": pa.string(), "inside": pa.int32(), "main": pa.bool_()}
+
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``LISTS`` in place of their last column, the page's html."""
+    def lists(rows: list[list[tuple]], names: list[str]) -> Iterator[pa.Array]:
+        starts = pa.array([0, *accumulate(map(len, rows))], pa.int32())
+        columns = list(zip(*chain.from_iterable(rows))) or [()] * len(names)
+        for name, values in zip(names, columns):
+            yield pa.ListArray.from_arrays(starts, pa.array(values, LISTS[name]))
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = list(LISTS)
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            rows = [(host.as_py(), *element) for host, html in zip(part.column(0), part.column(1))
-                    for element in read_page(html.as_py()).elements]
-            host, path, layout, text = zip(*rows) if rows else ((), (), (), ())
+            pages = [read_page(html.as_py()) for html in part.column(part.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), *[pa.array(x, pa.int64()) for x in (path, layout, text)]],
-                ["host", "path", "layout", "text"])
+                [*part.columns[:-1], *lists([p.elements for p in pages], names[:4]),
+                 *lists([p.blocks for p in pages], names[4:])], [*part.schema.names[:-1], *names])
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
     """``host, low``: per site the paths of style-tree nodes of low importance.
 
-    ``pages`` has ``host`` and ``html``.  The importance of a node is the entropy of its
-    layouts (its children's tags) and of its texts over the site's pages, each as a share
-    of the most that so many occurrences can have.
+    ``pages`` has ``host`` and the lists ``path``, ``layout`` and ``digest``.  The importance
+    of a node is the entropy of its layouts (its children's tags) and of its texts over the
+    site's pages, each as a share of the most that so many occurrences can have.
     """
-    seen = pages.select("host", "html").mapInArrow(_elements, "host string, path long, layout long, text long")
+    seen = pages.select("host", F.inline(F.arrays_zip("path", "layout", "digest")))
     each = seen.select("host", "path", F.explode(F.array(
-        *[F.struct(F.lit(c == "text").alias("is_text"), F.col(c).alias("value")) for c in ("layout", "text")]
+        *[F.struct(F.lit(c == "digest").alias("is_text"), F.col(c).alias("value")) for c in ("layout", "digest")]
         )).alias("what")).select("host", "path", "what.*")
     counts = each.groupBy("host", "path", "is_text", "value").agg(F.count("*").alias("n"))
     # Entropy is log m - sum(n log n) / m for n occurrences of each value among m.
@@ -173,6 +196,16 @@ def template_nodes(pages: DataFrame) -> DataFrame:
             .filter(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("low")))
 
 
+def remaining_blocks(above: Sequence[int], path: Sequence[int], inside: Sequence[int], main: Sequence[bool],
+                     low: Collection[int]) -> list[int]:
+    """Numbers of the blocks outside low branches: those of the main part if any, else all."""
+    gone: list[bool] = []
+    for a, p in zip(above, path):
+        gone.append(p in low or a >= 0 and gone[a])
+    left = [i for i, element in enumerate(inside) if element < 0 or not gone[element]]
+    return [i for i in left if main[i]] or left
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text, n_chars`` of every row.
 
@@ -181,17 +214,26 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     their own.  Repeated rows repeat their result; an empty table gives an empty one.
     """
     url = F.col(url_col)
-    rows = pages.select(F.col(id_col).alias("page_id"), url.alias("url"), F.col(html_col).alias("html"),
-                        F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit("")).alias("host"))
+    rows = pages.select(F.col(id_col).alias("page_id"), url.alias("url"),
+                        F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit("")).alias("host"),
+                        F.col(html_col).alias("html"))
+    given = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("page_id", "url", "host"))
+    # Each page is parsed once; its blocks are chosen when the site's template is known.
+    read = written(rows.mapInArrow(_read, f"{given}, above array<int>, path array<long>, layout array<long>, "
+                                   "digest array<long>, block array<string>, inside array<int>, main array<boolean>"),
+                   "page-blocks")
     # Written first, so that its size is known when the join is planned.
-    low = written(template_nodes(rows), "template-nodes")
+    low = written(template_nodes(read), "template-nodes")
 
-    @F.pandas_udf("string")
-    def text(html: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([page_text(h, frozenset(() if p is None else p)) for h, p in zip(html, paths)], dtype=object)
+    @F.pandas_udf("array<int>")
+    def remaining(above: pd.Series, path: pd.Series, inside: pd.Series, main: pd.Series, low: pd.Series) -> pd.Series:
+        return pd.Series([remaining_blocks(*(x.tolist() for x in lists), frozenset(() if paths is None else paths.tolist()))
+                          for *lists, paths in zip(above, path, inside, main, low)], dtype=object)
 
-    return rows.join(low, "host", "left").select("page_id", "url", text("html", "low").alias("text")).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    chosen = read.join(low, "host", "left").select(
+        "page_id", "url", "block", remaining("above", "path", "inside", "main", "low").alias("left"))
+    text = F.array_join(F.transform("left", lambda i: F.get("block", i)), "\n\n")
+    return chosen.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
