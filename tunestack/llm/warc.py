@@ -2,8 +2,8 @@
 
 Headers are shuffled by payload digest: the first record of a digest becomes a
 ``response`` with the payload, the others become ``revisit`` records that refer to
-it.  Archives are written by Spark's text writer, one gzip file per task, and read
-back record by record; revisits get their payload from the response they refer to.
+it.  Archives are written by Spark's text writer as gzip files of a limited number of
+records, and read back record by record; revisits get their payload from the response they refer to.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from tunestack.session import fresh_folder
 CRLF = "\r\n"
 RECORD_URI = "urn:record:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Records in one archive file; a task with more of them writes several files, since a
+#: reader takes each file whole.
+FILE_RECORDS = 10_000
 #: Records that the reader passes on at a time.
 READ_RECORDS, READ_BYTES = 500, 16 << 20
 
@@ -84,7 +87,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, **columns:
         F.concat(F.lit("Content-Length: "), (F.octet_length("http") + F.octet_length("body")).cast("string")))
     record = F.concat(headers.cast("binary"), F.lit(CRLF * 2).cast("binary"), F.col("http").cast("binary"), F.col("body"))
     (marked.withColumns({"http": http, "body": body}).select(record.cast("string").alias("value"))
-     .write.option("lineSep", CRLF * 2).option("compression", "gzip").text(folder))
+     .write.option("lineSep", CRLF * 2).option("compression", "gzip")
+     .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
 
 
 def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
