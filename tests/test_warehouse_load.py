@@ -158,3 +158,22 @@ def test_each_clean_sale_gets_one_item(spark, small_dir):
 
     resolved = warehouse_jobs.fact_key_resolve_job(spark, small_dir)
     assert resolved.count() == ingest_jobs.clean_sales_job(spark, small_dir).count()
+
+
+def test_dashboards_and_outbox_read_newly_loaded_sales(spark, small_dir, scratch):
+    from tunestack.plans import dashboard_jobs as D
+    from tunestack.plans.newsletter_jobs import report_outbox_job
+
+    # A made-up sale on a day after all stored ones.
+    day = dt.date(2031, 1, 2)
+    at = dt.datetime(2031, 1, 2, 12)
+    sale = (1, 0, 77, at, 1000, "Aldor", "new artist", at, "album", "img", "https://x/0", "New Song", ["Rock"])
+    L.load_batch(batch(spark, [sale]), Warehouse(spark, f"{scratch}/wh", base_dir=small_dir).create())
+    for job in (D.item_hourly_profile_job, D.item_summary_job, D.item_latest_price_job,
+                D.item_top_countries_job, D.artist_summary_job, D.artist_top_items_job):
+        own = {"artist": "new artist"} if job.__name__.startswith("artist") else {"item_name": "New Song"}
+        assert job(spark, small_dir, warehouse_dir=f"{scratch}/wh", **own).count() > 0, job.__name__
+    messages = report_outbox_job(spark, small_dir, warehouse_dir=f"{scratch}/wh", report_dir=f"{scratch}/report")
+    assert {r.report_date for r in messages.select("report_date").distinct().collect()} == {day}
+    report = spark.read.parquet(f"{scratch}/report").where(F.col("report_date") == F.lit(day))
+    assert "new artist" in str(report.collect())

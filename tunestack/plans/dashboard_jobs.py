@@ -89,19 +89,19 @@ def _dedup(spark, data_dir, start, end, item_name=None, artist=None, warehouse_d
 
 
 def item_hourly_profile_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
-    return X.item_hourly_profile(_dedup(spark, data_dir, start, end, item_name)[2])
+    return X.item_hourly_profile(_dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2])
 
 
 def item_summary_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
-    return X.item_summary(_dedup(spark, data_dir, start, end, item_name)[2])
+    return X.item_summary(_dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2])
 
 
 def item_latest_price_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
-    return X.item_latest_price(_dedup(spark, data_dir, start, end, item_name)[2])
+    return X.item_latest_price(_dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2])
 
 
 def item_top_countries_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
-    return X.item_top_countries(_dedup(spark, data_dir, start, end, item_name)[2])
+    return X.item_top_countries(_dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2])
 
 
 def item_genres_top3_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
@@ -111,13 +111,13 @@ def item_genres_top3_job(spark, data_dir, start=None, end=None, item_name=None,
 
 
 def artist_summary_job(spark, data_dir, start=None, end=None, artist=None, warehouse_dir=None) -> DataFrame:
-    tables, sales, dedup = _dedup(spark, data_dir, start, end, artist=artist)
+    tables, sales, dedup = _dedup(spark, data_dir, start, end, artist=artist, warehouse_dir=warehouse_dir)
     detail = V.detail_view(sales, tables, artist=artist)
     return X.artist_summary(dedup, detail)
 
 
 def artist_top_items_job(spark, data_dir, start=None, end=None, artist=None, warehouse_dir=None) -> DataFrame:
-    return X.artist_top_items(_dedup(spark, data_dir, start, end, artist=artist)[2])
+    return X.artist_top_items(_dedup(spark, data_dir, start, end, artist=artist, warehouse_dir=warehouse_dir)[2])
 
 
 def genre_country_share_job(spark, data_dir, start=None, end=None, genre=None, warehouse_dir=None) -> DataFrame:

@@ -11,7 +11,8 @@ from tunestack.plans.params import ONE_DAY, resolve_as_of
 from tunestack.plans.report_jobs import write_report
 from tunestack.plans.warehouse_jobs import open_warehouse
 from tunestack.session import fresh_folder
-from tunestack.sources.tables import SnapshotTables, read_table
+from tunestack.sources.tables import read_table
+from tunestack.sources.warehouse import stored_tables
 
 
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,9 @@ def report_outbox_job(spark, data_dir, report_date=None, subject: str | None = N
     """Pair every subscriber with the report of ``report_date`` (default: the
     latest day with sales).  The report rows are written first, the messages go to
     ``outbox_dir``, where a mailer finds them."""
-    sales = SnapshotTables(spark, data_dir).table("sale_event")
+    sales = stored_tables(spark, data_dir, warehouse_dir).table("sale_event")
     day = (resolve_as_of(sales, None) - ONE_DAY) if report_date is None else as_date(report_date)
-    report = write_report(spark, data_dir, day, day, report_dir)
+    report = write_report(spark, data_dir, day, day, report_dir, warehouse_dir)
     if report.limit(1).count() == 0:
         raise RuntimeError(f"no report rows for {day}")
     subscribers = subscriber_upsert_job(spark, data_dir, warehouse_dir)
