@@ -151,6 +151,19 @@ def test_page_text_and_site_template(spark):
     assert got == {**{i: f"T&{i}\n\none two {i} x\n\nthree" for i in range(12)}, 99: ""}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<html><body><div class=text><h1>Title {0}</h1><p>words of {0}</div>"
+    # Made up: a site of copies alone, one of mostly copies, and one page with many equal lines.
+    sites = {"copies": [0] * 12, "mixed": [0] * 90 + list(range(1, 11))}
+    rows = [(f"http://{site}.example/{i}", page.format(n))
+            for site, numbers in sites.items() for i, n in enumerate(numbers)]
+    rows.append(("http://single.example/", "<html><body><div>" + "<p>la la</p>" * 9))
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    got = [r.text for r in page_text.extract_text(pages).orderBy("page_id").collect()]
+    expected = [f"Title {n}\n\nwords of {n}" for numbers in sites.values() for n in numbers]
+    assert got == [*expected, "\n\n".join(["la la"] * 9)]
+
+
 def test_shards_fit(docs):
     got = sharding.assign_shards(docs, 1000).collect()
     sizes = collections.defaultdict(list)

@@ -3,6 +3,7 @@
 The pages of one host are laid over each other: elements at the same path form one
 node of the site's style tree.  A node whose pages show many different layouts and
 texts is important; one that looks and reads alike everywhere belongs to the template.
+Copies of a page say nothing about that and count once.
 Branches of low importance are removed from each page, besides elements that name
 themselves menus, notices and the like.  Only counts and low nodes are shuffled.
 """
@@ -42,7 +43,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 MAIN = frozenset(("article", "main"))
 
 #: Weight of texts beside layouts, importance under which a branch goes, and the
-#: number of its occurrences that it takes to judge.
+#: number of different pages with it that it takes to judge.
 TEXT_WEIGHT, LEAST_IMPORTANCE, LEAST_SEEN = 0.8, 0.15, 8
 
 
@@ -72,14 +73,16 @@ class PageReader(HTMLParser):
     """Blocks of text and elements of one page; tags may be left open or closed twice.
 
     ``blocks`` has (text, number of its element, whether in the main part), ``elements``
-    has (number of the one above, path, layout, text) in the order in which they open.
+    has (number of the one above, path, layout, text, whether it stands for its path) in the
+    order in which they open.  One element of each path on the page stands for it.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0, False, False)]
         self.blocks: list[tuple[str, int, bool]] = []
-        self.elements: list[tuple[int, int, int, int]] = []
+        self.elements: list[tuple[int, int, int, int, bool]] = []
+        self.paths: set[int] = set()
         self.line: list[str] = []
 
     def end_block(self) -> None:
@@ -103,7 +106,9 @@ class PageReader(HTMLParser):
             return
         text = digest(repr(done.texts))  # of all texts in the branch, without joining them again
         self.open[-1].texts.append(text)
-        self.elements[done.number] = (self.open[-1].number, done.path, digest(" ".join(done.children)), text)
+        self.elements[done.number] = (self.open[-1].number, done.path, digest(" ".join(done.children)), text,
+                                      done.path not in self.paths)
+        self.paths.add(done.path)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -128,7 +133,7 @@ class PageReader(HTMLParser):
         element = Element(tag, digest(f"{above.path} {tag} {words}"), noise, above.main or tag in MAIN)
         if not noise:
             element.number = len(self.elements)
-            self.elements.append((0, 0, 0, 0))  # filled in when it closes
+            self.elements.append((0, 0, 0, 0, False))  # filled in when it closes
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,9 +157,10 @@ def read_page(html: str | None) -> PageReader:
 
 
 #: Lists of each page: its elements (number of the one above, path in the style tree,
-#: digests of layout and text) and its blocks (text, number of the element, in the main part).
+#: digests of layout and text, whether it stands for its path) and its blocks (text, number of
+#: the element, in the main part).
 LISTS = {"above": pa.int32(), "path": pa.int64(), "layout": pa.int64(), "digest": pa.int64(),
-         "block": pa.string(), "inside": pa.int32(), "main": pa.bool_()}
+         "stands": pa.bool_(), "block": pa.string(), "inside": pa.int32(), "main": pa.bool_()}
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,25 +177,31 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 500)
             pages = [read_page(html.as_py()) for html in part.column(part.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], *lists([p.elements for p in pages], names[:4]),
-                 *lists([p.blocks for p in pages], names[4:])], [*part.schema.names[:-1], *names])
+                [*part.columns[:-1], *lists([p.elements for p in pages], names[:5]),
+                 *lists([p.blocks for p in pages], names[5:])], [*part.schema.names[:-1], *names])
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
     """``host, low``: per site the paths of style-tree nodes of low importance.
 
-    ``pages`` has ``host`` and the lists ``path``, ``layout`` and ``digest``.  The importance
-    of a node is the entropy of its layouts (its children's tags) and of its texts over the
-    site's pages, each as a share of the most that so many occurrences can have.
+    ``pages`` has ``host`` and the lists ``path``, ``layout``, ``digest`` and ``stands``.  The
+    importance of a node is the entropy of its layouts (its children's tags) and of its texts
+    over the site's different pages, each as a share of the most that so many occurrences can
+    have.  Pages with equal elements at equal paths are copies, whatever their noise says.
     """
-    seen = pages.select("host", F.inline(F.arrays_zip("path", "layout", "digest")))
-    each = seen.select("host", "path", F.explode(F.array(
+    lists = ["path", "layout", "digest", "stands"]
+    different = (pages.select("host", *lists, F.xxhash64("path", "layout", "digest").alias("page"))
+                 .dropDuplicates(["host", "page"]))
+    seen = different.select("host", F.inline(F.arrays_zip(*lists)))
+    each = seen.select("host", "path", "stands", F.explode(F.array(
         *[F.struct(F.lit(c == "digest").alias("is_text"), F.col(c).alias("value")) for c in ("layout", "digest")]
-        )).alias("what")).select("host", "path", "what.*")
-    counts = each.groupBy("host", "path", "is_text", "value").agg(F.count("*").alias("n"))
+        )).alias("what")).select("host", "path", "stands", "what.*")
+    counts = each.groupBy("host", "path", "is_text", "value").agg(
+        F.count("*").alias("n"), F.count_if("stands").alias("pages"))
     # Entropy is log m - sum(n log n) / m for n occurrences of each value among m.
     spread = counts.groupBy("host", "path", "is_text").agg(
-        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s")).filter(F.col("m") >= LEAST_SEEN)
+        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s"),
+        F.sum("pages").alias("pages")).filter(F.col("pages") >= LEAST_SEEN)
     share = 1 - F.col("s") / (F.col("m") * F.log("m"))
     importance = F.sum(share * F.when(F.col("is_text"), TEXT_WEIGHT).otherwise(1 - TEXT_WEIGHT))
     return (spread.groupBy("host", "path").agg(importance.alias("importance"))
@@ -220,7 +232,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     given = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("page_id", "url", "host"))
     # Each page is parsed once; its blocks are chosen when the site's template is known.
     read = written(rows.mapInArrow(_read, f"{given}, above array<int>, path array<long>, layout array<long>, "
-                                   "digest array<long>, block array<string>, inside array<int>, main array<boolean>"),
+                                   "digest array<long>, stands array<boolean>, block array<string>, inside array<int>, "
+                                   "main array<boolean>"),
                    "page-blocks")
     # Written first, so that its size is known when the join is planned.
     low = written(template_nodes(read), "template-nodes")
