@@ -42,8 +42,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once."""
-    return recounted(strip_repeats(docs, length=400))
+    """Cut out passages of over 50 words, or of 400 bytes or more, that occur more than once.
+
+    The bytes count for scripts that put no spaces between words.
+    """
+    return recounted(strip_repeats(docs, length=400, words=51))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

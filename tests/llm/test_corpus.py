@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from tunestack.llm import exact_dedup, language_model, packing, page_text, quality, sharding, simhash
 from tunestack.llm import sentencepieces, substring_dedup, warc
 from tunestack.llm.tokenizer_files import tokenizer_file
@@ -98,6 +99,23 @@ def test_repeated_strings_equal_brute_force(docs):
     assert {tuple(r) for r in substring_dedup.repeats_report(docs, length).collect()} == expected
 
 
+def test_pipeline_cuts_every_repeated_run_of_over_50_words(spark):
+    # Made-up texts of short words: the shared runs have under 400 bytes, two of them over 50 words.
+    random = np.random.default_rng(3)
+    some = lambda n: ["".join(random.choice(list("abcdefgh"), 3)) for _ in range(n)]
+    shared = [some(n) for n in (50, 51, 90)]
+    lists = [some(30) + run + some(k) for run in shared for k in (0, 20, 70)] + [shared[1] + shared[0], some(60)]
+    texts = [(" ", "\n", " \t")[i % 3].join(w) for i, w in enumerate(lists)] + ["文" * 140 + "一", "二" + "文" * 140]
+    seen = collections.Counter(tuple(w[i:i + 51]) for w in lists for i in range(len(w) - 50))
+    expected = []
+    for w in lists:
+        gone = {j for i in range(len(w) - 50) if seen[tuple(w[i:i + 51])] > 1 for j in range(i, i + 51)}
+        expected.append([x for j, x in enumerate(w) if j not in gone])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = corpus_pipeline.repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text.split() for r in got] == [*expected, ["一"], ["二"]]
+
+
 def test_sentencepiece_round_trip(docs):
     model = tokenizer_file(None, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

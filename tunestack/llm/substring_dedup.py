@@ -14,6 +14,7 @@ can only repeat if the block after its sample does, and all other text drops out
 4. Of the cells that a passage ends in, each position's string is named and compared.
 
 Positions belong to texts, not rows, so copies of a text share their work and result.
+They count bytes or, where runs of words are compared, words; everything else is alike.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.llm.store import written
+from tunestack.llm.text import SPACES
 
-#: Bytes whose hash selects the sample, and positions handled at a time.
+#: Bytes or words whose hash selects the sample, and positions handled at a time.
 GRAM, CHUNK = 16, 1 << 19
 #: Positions in a cell.
 CELL = 16
@@ -50,17 +53,31 @@ INVERSE = pow(BASE, -1, 1 << 64)
 PLACES = "key long, name long, context long, low long, high long, at long"
 
 
+def units(text: bytes, by_word: bool) -> np.ndarray:
+    """What positions count: the bytes of a text, or its words as 64-bit hashes."""
+    if not by_word:
+        return np.frombuffer(text, np.uint8)
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def word_offsets(text: bytes) -> np.ndarray:
+    """Where each word of a text starts, and where the text ends."""
+    space = np.isin(np.frombuffer(text, np.uint8), np.frombuffer(SPACES.encode(), np.uint8))
+    return np.append(np.nonzero(~space & np.append(True, space[:-1]))[0], len(text))
+
+
 class Hashes:
-    """64-bit hashes of any substring of a short text, all at once."""
+    """64-bit hashes of any run of a short text's units, all at once."""
 
     powers = np.empty(0, np.uint64)
     inverses = np.empty(0, np.uint64)
 
-    def __init__(self, text: bytes):
+    def __init__(self, text: np.ndarray):
         if len(Hashes.powers) <= len(text):
             n = max(2 * len(text), 1 << 14)
             Hashes.powers, Hashes.inverses = _powers(BASE, n), _powers(INVERSE, n)
-        values = BYTE[np.frombuffer(text, np.uint8)] * Hashes.powers[:len(text)]
+        values = (BYTE[text] if text.dtype == np.uint8 else text) * Hashes.powers[:len(text)]
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -85,11 +102,11 @@ def window_minimum(x: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[size - 1:size - 1 + n])
 
 
-def sample(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def sample(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Sampled positions as (name, context, low, high, at) with the starts they stand for.
 
-    ``low`` to ``high`` are starts of ``length``-byte strings; ``name`` hashes the block
-    after the sample ``at``, ``context`` all bytes of these strings.
+    ``low`` to ``high`` are starts of strings of ``length`` units; ``name`` hashes the
+    block after the sample ``at``, ``context`` all units of these strings.
     """
     window = length * 3 // 4
     for base in range(0, len(text) - length + 1, CHUNK):
@@ -108,7 +125,7 @@ def sample(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
                mixed(hashes.of(low, high + length) + mixed(shape)), low + base, high + base, chosen + base)
 
 
-def cells(text: bytes, low: int, high: int, at: int, length: int) -> tuple[np.ndarray, ...]:
+def cells(text: np.ndarray, low: int, high: int, at: int, length: int) -> tuple[np.ndarray, ...]:
     """The starts ``low`` to ``high`` of one sample in cells: (name, context, low, high, at).
 
     Cells are counted back from the sample, so those of equal strings coincide.  ``name``
@@ -132,17 +149,17 @@ def _places(key: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
          pa.array(low), pa.array(high), pa.array(at)], PLACES.replace(" long", "").split(", "))
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sampled(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, text in zip(batch.column("key"), batch.column("text")):
-            for found in sample(text.as_py(), length):
+            for found in sample(units(text.as_py(), by_word), length):
                 yield _places(key.as_py(), found)
 
 
-def _cells(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cells(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, text, ranges in zip(*(batch.column(c) for c in ("key", "text", "open"))):
-            text = text.as_py()
+            text = units(text.as_py(), by_word)
             for r in ranges.as_py():
                 yield _places(key.as_py(), cells(text, r["low"], r["high"], r["at"], length))
 
@@ -160,11 +177,11 @@ def together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator
         yield pa.concat_batches(held)
 
 
-def _single_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _single_starts(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
     """Every start in the ranges ``open`` of a text, with the name of its string."""
     for batch in batches:
         for key, text, ranges in zip(*(batch.column(c) for c in ("key", "text", "open"))):
-            text = text.as_py()
+            text = units(text.as_py(), by_word)
             for low, high in ((r["low"], r["high"]) for r in ranges.as_py()):
                 starts = np.arange(high - low + 1)
                 names = Hashes(text[low:high + length]).of(starts, starts + length)
@@ -183,12 +200,19 @@ def remove_ranges(text: bytes, low: np.ndarray, high: np.ndarray) -> tuple[bytes
     return b"".join(kept), len(begin)
 
 
-def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _removed(batches: Iterator[pa.RecordBatch], length: int, words: int | None) -> Iterator[pa.RecordBatch]:
+    """Texts without the strings that start in ``ranges`` and the runs of words that start in ``runs``."""
     for batch in batches:
         rows = []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges")):
+        for text, ranges, runs in zip(*(batch.column(c) for c in ("text", "ranges", "runs"))):
+            text = text.as_py()
             low, high = (ranges.values.field(i).to_numpy() for i in (0, 1))
-            rows.append(remove_ranges(text.as_py(), low, high + length))
+            high = high + length
+            if len(runs.values):
+                first, last = (runs.values.field(i).to_numpy() for i in (0, 1))
+                offsets = word_offsets(text)
+                low, high = np.append(low, offsets[first]), np.append(high, offsets[last + words])
+            rows.append(remove_ranges(text, low, high))
         kept, gaps = zip(*rows) if rows else ((), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), pa.array(kept, pa.binary()), pa.array(gaps, pa.int64())], ["key", "kept", "n_spans"])
@@ -215,49 +239,68 @@ def settle(places: DataFrame, purpose: str) -> DataFrame:
         F.collect_set(F.when(F.col("is_open"), F.struct("low", "high", "at"))).alias("open"))
 
 
-def repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """``key, kept, n_spans`` of each text that loses bytes.
+NO_RANGES = "array<struct<low:long,high:long>>"
 
-    Every byte is removed that lies in a ``length``-byte string which also starts
-    elsewhere, in the same text or another.  ``key`` is :func:`text_key` of the text,
-    ``kept`` its other bytes, ``n_spans`` the number of gaps.  ``length`` must be at
-    least twice ``CELL``.
+
+def repeated_starts(texts: DataFrame, length: int, by_word: bool = False) -> DataFrame:
+    """``key, text, ranges``: where strings of ``length`` bytes or words start that repeat.
+
+    ``texts`` has ``key`` and ``text``, as bytes.  ``length`` must be at least twice ``CELL``.
     """
     if length < 2 * CELL:
         raise ValueError(f"length must be at least {2 * CELL}")
-    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text")).filter(
-        F.octet_length("text") >= length)
-    ranges = settle(texts.mapInArrow(lambda b: together(_sampled(b, length)), PLACES), "places")
+    texts = texts.filter(F.octet_length("text") >= length)
+    ranges = settle(texts.mapInArrow(lambda b: together(_sampled(b, length, by_word)), PLACES), "places")
     affected = written(texts.join(ranges, "key"), "affected-texts")
 
     unsettled = affected.filter(F.size("open") > 0)
-    ranges = written(settle(unsettled.mapInArrow(lambda b: together(_cells(b, length)), PLACES), "cells"), "cell-ranges")
+    ranges = written(settle(unsettled.mapInArrow(lambda b: together(_cells(b, length, by_word)), PLACES), "cells"), "cell-ranges")
     starts = written(
         unsettled.select("key", "text").join(ranges.filter(F.size("open") > 0).select("key", "open"), "key")
-        .mapInArrow(lambda b: together(_single_starts(b, length)), "name long, key long, start long"), "starts")
+        .mapInArrow(lambda b: together(_single_starts(b, length, by_word)), "name long, key long, start long"), "starts")
     place = F.struct("key", "start")
     twice = starts.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("name")
     single = starts.join(twice, "name").groupBy("key").agg(F.collect_set(F.struct(
         F.col("start").alias("low"), F.col("start").alias("high"))).alias("ranges"))
     more = (ranges.select("key", F.col("whole").alias("ranges")).unionByName(single)
             .groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("more")))
-    none = F.array().cast("array<struct<low:long,high:long>>")
+    none = F.array().cast(NO_RANGES)
     return (affected.select("key", "text", "whole").join(more, "key", "left")
             .select("key", "text", F.concat("whole", F.coalesce("more", none)).alias("ranges"))
-            .filter(F.size("ranges") > 0)
-            .mapInArrow(lambda b: _removed(b, length), "key long, kept binary, n_spans long"))
+            .filter(F.size("ranges") > 0))
+
+
+def repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
+    """``key, kept, n_spans`` of each text that loses bytes.
+
+    Every byte is removed that lies in a ``length``-byte string which also starts
+    elsewhere, in the same text or another.  With ``words``, so is every word in a run
+    of that many which also occurs elsewhere, with any white space between them; the
+    white space after the word goes too.  ``key`` is :func:`text_key` of the text,
+    ``kept`` its other bytes, ``n_spans`` the number of gaps.
+    """
+    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
+    none = F.array().cast(NO_RANGES)
+    found = repeated_starts(texts, length).withColumn("runs", none)
+    if words is not None:
+        runs = repeated_starts(texts, words, by_word=True).select(
+            "key", "text", none.alias("ranges"), F.col("ranges").alias("runs"))
+        found = found.unionByName(runs).groupBy("key").agg(
+            F.any_value("text").alias("text"),
+            *[F.flatten(F.collect_list(c)).alias(c) for c in ("ranges", "runs")])
+    return found.mapInArrow(lambda b: _removed(b, length, words), "key long, kept binary, n_spans long")
 
 
 def text_key(text_col: str):
     return F.xxhash64(F.col(text_col).cast("binary"))
 
 
-def strip_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+def strip_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
     """``docs`` without the bytes that :func:`repeated_strings` removes; all rows stay.
 
     Bytes of a character that is cut in two are dropped.  Null texts stay null.
     """
-    kept = repeated_strings(docs, length, text_col).groupBy("key").agg(F.any_value("kept").alias("kept"))
+    kept = repeated_strings(docs, length, text_col, words).groupBy("key").agg(F.any_value("kept").alias("kept"))
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          text_key(text_col).alias("key")).join(kept, "key", "left")
     decoded = F.pandas_udf(lambda x: x.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")
