@@ -61,6 +61,14 @@ def test_quality_figures(docs):
     assert {r.text for r in quality.keep_good(docs).collect()} == {BASE, BASE.upper(), BASE + "now"}
 
 
+def test_stuttering_lines_go_without_any_symbols(spark):
+    # Made up: five of eight words are in lines that stutter, and over a third of all words differ.
+    good = " ".join(f"word{i}" for i in range(75))
+    text = "\n".join([good, *[f"go{i} go{i} go{i} go{i} on{i}" for i in range(25)]])
+    judged = quality.judge(spark.createDataFrame([(text,)], "text string")).first().quality
+    assert judged.clean_text == good and judged.n_words == 200
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     rows = [(r.doc_id, simhash.simhash(r.text, 3) & (2**64 - 1)) for r in docs.collect()]
     label = {f: min(i for i, g in rows if g == f and i is not None) for _, f in rows}

@@ -31,7 +31,7 @@ SEPARATORS = r"\s[|>»›•·]\s"
 #: Punctuation that prose has rarely: symbols, and marks in a row other than dots.
 ODD_PUNCTUATION = r"[#*$%&|<>]+|!{2,}|\?{2,}"
 #: One word four times in a row.
-STUTTER = r"(?<!\S)(\S+)(?: \1){3}(?!\S)"
+STUTTER = r"(?<!\S)(\S++)(?: \1){3}(?!\S)"
 
 
 def bound(value: Column, body) -> Column:
@@ -77,10 +77,10 @@ def noise(line: Column) -> Column:
             | (F.regexp_count(line, F.lit(STUTTER)) * 8 > n_words))
 
 
-def may_hold_noise(text: Column, tokens: Column, n_symbols: Column) -> Column:
-    """Whether to look for :func:`noise`: the text has its marks, or few different words."""
+def may_hold_noise(text: Column, n_symbols: Column) -> Column:
+    """Whether to look for :func:`noise`: without its marks and stutters no line has any."""
     marks = reduce(lambda a, b: a | b, [text.contains(m) for m in ("!!", "??", "»", "›", "•", "·")])
-    return (n_symbols > 0) | marks | (F.size(F.array_distinct(tokens)) * 3 < F.size(tokens))
+    return (n_symbols > 0) | marks | text.rlike(STUTTER)
 
 
 def judge(docs: DataFrame, text_col: str = "text", min_words: int = 20,
@@ -104,7 +104,7 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 20,
         text.alias("text"), words(text).alias("tokens"), F.split(text, "\n", -1).alias("lines"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"))
     with_word = F.filter("lines", lambda x: x.rlike(WORD))
-    passing = F.when(may_hold_noise(F.col("text"), F.col("tokens"), F.col("n_symbols")),
+    passing = F.when(may_hold_noise(F.col("text"), F.col("n_symbols")),
                      F.filter("lines", lambda x: ~(noise(x) | notice(x)))
                      ).otherwise(F.filter("lines", lambda x: ~notice(x)))
     counted = split.select(
