@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -168,6 +169,25 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark, small_dir):
     assert better > 0.9
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up sentences.  All endings are alike, and the last 100 nouns and verbs are rare.
+    random = np.random.default_rng(4)
+    nouns, verbs = ([f"{kind}{i}xyz" for i in range(700)] for kind in "nv")
+    pick = lambda x: x[int(random.integers(600) if random.random() < 0.95 else random.integers(600, 700))]
+    rows = [(i, " ".join(f"the {pick(nouns)} will {pick(verbs)} now" for _ in range(40))) for i in range(400)]
+    held_out = [i for i in range(1000, 1400) if zlib.crc32(str(i).encode()) % 5 == 1]
+    for i, k in zip(held_out, range(600, 660)):
+        a, b = (nouns[k], verbs[k]) if k % 2 else (verbs[k], nouns[k])
+        rows.append((i, f"the {a} will {b} now"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    right, wrong = ([scores[i] for i, k in zip(held_out, range(600, 660)) if k % 2 == x] for x in (1, 0))
+    assert np.mean(right) > np.mean(wrong) + 1
+    # Words that are looked up by a join fare no differently.
+    monkeypatch.setattr(language_model, "LISTED", 1100)
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(scores)
+
+
 def test_page_text_and_site_template(spark):
     page = ("<html><body><nav>menu</nav><div class=legal><p>Same words on all pages</div>"
             "<div class=text><h1>T&amp;{0}</h1><p>one  <b>two</b>\n{0}<br>x<p>three</div><footer>f</footer>")
