@@ -39,9 +39,10 @@ PAIR_ENTRIES = 1 << 18
 #: Counts in one batch of results.
 BATCH_COUNTS = 1 << 20
 SPACES = "\t\n\v\f\r \x85\xa0"
-#: Words and white space of a lower-case Latin-1 text, as the vocabulary's own rule splits it.
+#: Words of a lower-case Latin-1 text, as the vocabulary's own rule splits it, each with
+#: one space before it, and other white space.
 LATIN_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[\t-\r \x85\xa0]+|[^\t-\r \x85\xa0\p{L}\p{N}]+")
+    r" ?(?:'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\p{L}\p{N}]+)|[\t-\r \x85\xa0]")
 
 
 class Pairs(dict):
@@ -105,6 +106,7 @@ class PrefixCounter(dict):
             first, second = self.left[both], self.right[both]
             whole[both] = whole[first] and whole[second] and self.fit(first, second, self.made[both])
         self.pairs = Pairs(self.fit, self.size)
+        self.earlier: dict[str, bytes] = {}
         self.tokens = ahocorasick.Automaton()
         inner = {t: i for t, i in vocabulary.items() if whole[i] and not t.endswith(END)}
         final = {t.removesuffix(END): i for t, i in vocabulary.items() if whole[i] and t.endswith(END)}
@@ -154,22 +156,27 @@ class PrefixCounter(dict):
         return ended
 
     def __missing__(self, piece: str) -> bytes:
-        """Change of the count with each character of a word or of white space."""
-        if piece[0] in SPACES:
-            found = bytes(4 * len(piece))
-        else:
-            counts = self.word_counts(piece.encode().decode("latin-1"))
-            if not piece.isascii():
-                counts = [counts[i] for i in accumulate((len(c.encode()) for c in piece), initial=0)]
-            if len(piece) == 3 and piece[0] == "'" and piece[1].isalpha():
-                counts[2] = counts[1] + self.word_counts(piece[1])[1]  # a cut ending such as 'r is two words
-            found = array("i", map(sub, counts[1:], counts)).tobytes()
+        """Change of the count with each character of a piece: white space, a word, or both."""
+        found = self.earlier.get(piece)
+        if found is None:
+            word = piece.lstrip(SPACES)
+            change = self.word_change(word) if word else array("i")
+            found = bytes(4 * (len(piece) - len(word))) + change.tobytes()
         if len(piece) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
+            if len(self) >= MEMO_ENTRIES:  # what is used again soon is taken over from here
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = found
         return found
 
+    def word_change(self, word: str) -> array:
+        counts = self.word_counts(word.encode().decode("latin-1"))
+        if not word.isascii():
+            counts = [counts[i] for i in accumulate((len(c.encode()) for c in word), initial=0)]
+        if len(word) == 3 and word[0] == "'" and word[1].isalpha():
+            counts[2] = counts[1] + self.word_counts(word[1])[1]  # a cut ending such as 'r is two words
+        return array("i", map(sub, counts[1:], counts))
+
     def pieces(self, text: str) -> list[str]:
         """Words and white space of a lower-case text, in order and without a gap."""
         try:
