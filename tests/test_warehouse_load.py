@@ -177,3 +177,37 @@ def test_dashboards_and_outbox_read_newly_loaded_sales(spark, small_dir, scratch
     assert {r.report_date for r in messages.select("report_date").distinct().collect()} == {day}
     report = spark.read.parquet(f"{scratch}/report").where(F.col("report_date") == F.lit(day))
     assert "new artist" in str(report.collect())
+
+
+def test_two_loads_at_once_store_each_sale_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    Warehouse(spark, scratch).create()
+    b = L.fixed(batch(spark, [rec(i, f"Song {i}", "a", ["Rock"], sec=i) for i in range(5)]))
+    with ThreadPoolExecutor(2) as pool:
+        added = list(pool.map(lambda _: L.load_batch(b, Warehouse(spark, scratch), fixed_input=True).added, range(2)))
+    assert sorted(a["sale_event"] for a in added) == [0, 5]
+    assert Warehouse(spark, scratch).table("sale_event").count() == 5
+
+
+def test_sales_with_equal_hashes_are_all_kept(spark, scratch):
+    # Made up for the test: three different sales that share a hash, one of them sent twice.
+    wh = Warehouse(spark, scratch).create()
+    sales = batch(spark, [rec(0, "Song", "a", ["Rock"], cents=c) for c in (100, 200, 300, 300)])
+    checked = L.fixed(sales.withColumn("sale_check", F.col("cents")))
+    assert L.load_batch(checked.where("cents < 250"), wh).added["sale_event"] == 2
+    assert L.load_batch(checked, wh).added["sale_event"] == 1
+    facts = wh.table("sale_event").collect()
+    assert sorted(f.amount for f in facts) == [100, 200, 300] and len({f.sale_id for f in facts}) == 3
+
+
+def test_an_append_that_stops_half_way_shows_nothing(spark, scratch):
+    import pytest
+
+    wh = Warehouse(spark, scratch).create()
+    # Made up for the test: the second of two tasks fails.
+    rows = spark.range(0, 100, 1, 2).select(F.col("id").alias("genre_id"), F.when(
+        F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.lit("g")).alias("genre"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.append("genre", rows)
+    assert wh.table("genre").count() == 0

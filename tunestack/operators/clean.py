@@ -92,7 +92,7 @@ def mark_rejects(records: DataFrame, pages: DataFrame, round_cents: bool = False
     field (null reason = clean).  ``pages`` is :func:`page_info` output."""
     joined = records.join(pages, "url", "left")
     cleaned = joined.select(
-        "poll_id", "item_pos", "sale_id", "polled_at",
+        "poll_id", "item_pos", "sale_id", "sale_check", "polled_at",
         to_cents("amount_paid_usd", round_cents).alias("cents"),
         "country",
         text.clean_artist("artist").alias("artist"),

@@ -10,28 +10,35 @@ from tunestack import schemas
 ITEM_CODES = {"a": "album", "t": "track"}
 
 
+def _fields_text(item) -> F.Column:
+    """All fields of a feed item as JSON, so that a null in one is never taken for a value in another."""
+    return F.to_json(F.struct(*[item[f].alias(f) for f in schemas.FEED_ITEM_FIELDS]))
+
+
 def sale_identity(item) -> F.Column:
     """Deterministic 64-bit id of a feed item: a hash of all its fields.
 
-    The fields are serialised as JSON first, so a null in one field can never
-    be confused with a value in another.  Equal items (overlapping polls, a
-    row landed twice) get equal ids.
+    Equal items (overlapping polls, a row landed twice) get equal ids.
     """
-    fields = F.struct(*[item[f].alias(f) for f in schemas.FEED_ITEM_FIELDS])
-    return F.xxhash64(F.to_json(fields)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return F.xxhash64(_fields_text(item)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def sale_check(item) -> F.Column:
+    """A second hash of all fields, which tells apart items whose ids are equal by chance."""
+    return F.xxhash64(F.reverse(_fields_text(item)), F.lit("check"))
 
 
 def sale_items_flatten(feed: DataFrame) -> DataFrame:
     """One row per item of every event whose type is exactly 'sale'.
 
-    Besides the item fields it carries ``sale_id``, the item's identity hash.
+    Besides the item fields it carries its two identity hashes, ``sale_id`` and ``sale_check``.
     """
     items = (feed.where(F.col("event_type") == "sale")
              .select("poll_id", "polled_at", F.posexplode("items").alias("item_pos", "item")))
     return items.select(
         "poll_id", "polled_at", F.col("item_pos").cast("int").alias("item_pos"),
         *[F.col("item")[f].alias(f) for f in schemas.FEED_ITEM_FIELDS],
-        sale_identity(F.col("item")).alias("sale_id"))
+        sale_identity(F.col("item")).alias("sale_id"), sale_check(F.col("item")).alias("sale_check"))
 
 
 def item_type_decode(items: DataFrame) -> DataFrame:
@@ -56,7 +63,7 @@ def sale_record_project(decoded: DataFrame) -> DataFrame:
     """The flat sale record of each album or track item.
 
     ``at`` is ``utc_date`` floored to a whole second, as a UTC timestamp;
-    ``url`` is the normalised URL.  ``sale_id`` and ``polled_at`` ride along.
+    ``url`` is the normalised URL.  The identity hashes and ``polled_at`` ride along.
     """
     return decoded.select(
         "poll_id", "item_pos", "amount_paid_usd", "country",
@@ -64,7 +71,7 @@ def sale_record_project(decoded: DataFrame) -> DataFrame:
         F.timestamp_seconds(F.floor("utc_date")).alias("at"),
         "type", F.col("art_url").alias("image"),
         normalize_url("url").alias("url"),
-        "sale_id", "polled_at")
+        "sale_id", "sale_check", "polled_at")
 
 
 def sale_records(feed: DataFrame) -> DataFrame:

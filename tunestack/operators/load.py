@@ -6,15 +6,18 @@ twice.  New rows are checkpointed (lineage cut, result fixed) before they are
 appended, so the count reported is what was written and a retried task cannot
 see its own append.  Tables are written parents first; facts last.
 
-Surrogate ids are 64-bit hashes of the natural key: stable across reruns and
-concurrent loaders, and assigned without any global sort or counter.
+Surrogate ids are 64-bit hashes of the natural key: stable across reruns, and
+assigned without any global sort or counter.  A fact's id has its day, a hash and a
+serial number that tells apart the few sales of a day whose hashes meet.  Loads take
+turns (:meth:`tunestack.sources.warehouse.Warehouse.writing`), so two at once add nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestack.functions.text import country_alias
@@ -176,8 +179,9 @@ def resolve_fact_keys(clean: DataFrame, wh) -> tuple[DataFrame, DataFrame]:
     country = wh.table("country").select(
         "country_id", F.col("country").alias("country_key"))
     artist = wh.table("artist").select("artist_id", F.col("artist_name").alias("artist_key"))
+    check = F.col("sale_check") if "sale_check" in clean.columns else F.lit(0).cast("long")
     base = clean.select(
-        "poll_id", "item_pos", "sale_id", F.col("at").alias("sale_time"),
+        "poll_id", "item_pos", "sale_id", check.alias("sale_check"), F.col("at").alias("sale_time"),
         F.col("cents").alias("amount"), F.col("title").alias("item_name"),
         F.lower("artist").alias("artist_key"), type_id("type").alias("item_type_id"),
         country_alias("country").alias("country_key"))
@@ -188,21 +192,48 @@ def resolve_fact_keys(clean: DataFrame, wh) -> tuple[DataFrame, DataFrame]:
         "poll_id", "item_pos", "sale_id",
         F.when(F.col("item_id").isNull(), F.lit("item unresolved"))
         .otherwise(F.lit("country unresolved")).alias("reason"))
-    return (ok.select("poll_id", "item_pos", "sale_id", "sale_time", "amount", "item_id",
+    return (ok.select("poll_id", "item_pos", "sale_id", "sale_check", "sale_time", "amount", "item_id",
                       "country_id"), bad)
 
 
+#: Bits of a fact's id below its day: a part of the sale's hash, then the serial number.
+HASH_BITS, SERIAL_BITS = 43, 4
+
+
+def day_slot(day: str, sale_hash: str) -> F.Column:
+    """A fact's id without its serial number."""
+    date = F.unix_date(day).cast("long").bitwiseAND(F.lit(0xFFFF))
+    return F.shiftleft(date, HASH_BITS).bitwiseOR(F.col(sale_hash).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+
+
 def append_facts(resolved: DataFrame, wh, added: dict) -> DataFrame:
-    """Append one fact per distinct sale_id not stored yet (same UTC day)."""
-    batch = (resolved.dropDuplicates(["sale_id"])
-             .withColumn("sale_date", F.to_date("sale_time")))
-    # A literal filter on the batch's sale dates prunes the stored partitions.
-    stored = (wh.table("sale_event").select("sale_id", "sale_date")
-              .where(present_values(batch, "sale_date")))
-    new = fixed(batch.join(stored, ["sale_id", "sale_date"], "left_anti")
-                .select("sale_id", "sale_time", "amount", "item_id", "country_id"))
+    """Append one fact per distinct sale not stored yet; returns them with the first ``poll_id`` that had them.
+
+    Sales are the same only if both of their hashes are (``sale_id`` and ``sale_check`` of the
+    records).  The days that gain sales are noted before the facts appear, for the reports.
+    """
+    fields = ["poll_id", "item_pos", "sale_time", "amount", "item_id", "country_id"]
+    batch = (resolved.groupBy(F.col("sale_id").alias("sale_hash"), "sale_check")
+             .agg(F.min(F.struct(*fields)).alias("first")).select("sale_hash", "sale_check", "first.*")
+             .withColumn("sale_date", F.to_date("sale_time"))
+             .withColumn("slot", day_slot("sale_date", "sale_hash")))
+    # A literal filter on the batch's sale dates prunes the stored partitions.  Snapshot
+    # facts don't say which feed item they were, so only loaded ones are compared.
+    identity = F.struct("sale_hash", "sale_check")
+    known = (wh.read_own("sale_event").where(present_values(batch, "sale_date"))
+             .groupBy(F.shiftright("sale_id", SERIAL_BITS).alias("slot")).agg(F.collect_list(identity).alias("known")))
+    serial = (F.coalesce(F.size("known"), F.lit(0))
+              + F.row_number().over(Window.partitionBy("slot").orderBy("sale_hash", "sale_check")) - 1)
+    new = (batch.join(known, "slot", "left")
+           .where(F.col("known").isNull() | ~F.array_contains("known", identity))
+           .withColumn("serial", serial)
+           .withColumn("sale_id", F.when(F.col("serial") < 1 << SERIAL_BITS, F.shiftleft("slot", SERIAL_BITS)
+                                         + F.col("serial")).otherwise(F.raise_error(F.lit("no free sale id")))))
+    new = fixed(new.select("sale_id", *fields, "sale_hash", "sale_check", "sale_date"))
     n = new.count()
     if n:
+        wh.append("gained_day", new.select(F.lit(uuid.uuid4().hex).alias("gain_id"),
+                                           F.col("sale_date").alias("report_date")).distinct())
         wh.append("sale_event", new)
     added["sale_event"] = n
     return new
@@ -222,12 +253,14 @@ def load_batch(clean: DataFrame, wh, fixed_input: bool = False) -> LoadResult:
     if clean.isEmpty():
         empty = {t: 0 for t in ("genre", "artist", "country", "item", "item_genre", "sale_event")}
         return LoadResult(empty)
-    upsert_dimensions(batch_keys(clean), wh, added)
-    new_items = upsert_items(clean, wh, added)
-    link_new_items(clean, wh, added)
-    resolved, rejects = resolve_fact_keys(clean, wh)
-    new_facts = append_facts(resolved, wh, added)
-    return LoadResult(added, new_items, new_facts, rejects)
+    with wh.writing():
+        wh.refresh()
+        upsert_dimensions(batch_keys(clean), wh, added)
+        new_items = upsert_items(clean, wh, added)
+        link_new_items(clean, wh, added)
+        resolved, rejects = resolve_fact_keys(clean, wh)
+        new_facts = append_facts(resolved, wh, added)
+    return LoadResult(added, new_items, new_facts, fixed(rejects))
 
 
 def describe_facts(facts: DataFrame, wh) -> DataFrame:

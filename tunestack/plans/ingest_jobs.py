@@ -56,7 +56,7 @@ def feed_scan_job(spark, data_dir, rejects_dir: str | None = None) -> DataFrame:
 
 
 def sale_items_flatten_job(spark, data_dir) -> DataFrame:
-    return E.sale_items_flatten(feed_events(spark, data_dir)).drop("sale_id")
+    return E.sale_items_flatten(feed_events(spark, data_dir)).drop("sale_id", "sale_check")
 
 
 def item_type_decode_job(spark, data_dir) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestack.operators import subscribers as S
+from tunestack.operators.load import fixed
 from tunestack.operators.similar import similar_artists_top
 from tunestack.operators.filters import as_date
 from tunestack.plans.params import ONE_DAY, resolve_as_of
@@ -26,9 +27,9 @@ def email_validate_job(spark, data_dir) -> DataFrame:
 def subscriber_upsert_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     """Add valid new addresses to the subscribers table; returns the list after."""
     wh = open_warehouse(spark, data_dir, warehouse_dir)
-    new = S.new_subscribers(S.email_validate(_signups(spark, data_dir)),
-                            wh.table("subscribers"))
-    wh.append("subscribers", new)
+    with wh.writing():
+        new = S.new_subscribers(S.email_validate(_signups(spark, data_dir)), wh.table("subscribers"))
+        wh.append("subscribers", new)
     return wh.table("subscribers")
 
 
@@ -36,9 +37,10 @@ def newsletter_signup_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     """Outcome of every sign-up; addresses added are written to subscribers."""
     wh = open_warehouse(spark, data_dir, warehouse_dir)
     signups = _signups(spark, data_dir)
-    existing = wh.table("subscribers")
-    outcomes = S.signup_outcomes(signups, existing)
-    wh.append("subscribers", S.new_subscribers(S.email_validate(signups), existing))
+    with wh.writing():
+        existing = wh.table("subscribers")
+        outcomes = fixed(S.signup_outcomes(signups, existing))
+        wh.append("subscribers", S.new_subscribers(S.email_validate(signups), existing))
     return outcomes
 
 

@@ -102,13 +102,15 @@ def fact_key_resolve_job(spark, data_dir, warehouse_dir=None, rejects_dir=None)
     L.upsert_items(clean, wh, {})
     resolved, rejects = L.resolve_fact_keys(clean, wh)
     write_rejects(rejects, rejects_dir or fresh_folder(spark, "resolve_rejects"))
-    return resolved.drop("sale_id")
+    return resolved.drop("sale_id", "sale_check")
 
 
 def fact_append_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     wh = open_warehouse(spark, data_dir, warehouse_dir)
     result = L.load_batch(clean_batch(spark, data_dir), wh, fixed_input=True)
-    return result.new_facts
+    if result.new_facts is None:
+        return spark.createDataFrame([], schemas.WAREHOUSE["sale_event"])
+    return result.new_facts.select(*schemas.WAREHOUSE["sale_event"].fieldNames())
 
 
 def constraint_audit_job(spark, data_dir) -> DataFrame:

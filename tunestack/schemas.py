@@ -87,6 +87,30 @@ WAREHOUSE = {
     ]),
 }
 
+# Two hashes of a feed item, stored beside its fact: equal only for one and the same sale.
+SALE_IDENTITY = T.StructType([
+    T.StructField("sale_hash", T.LongType()),
+    T.StructField("sale_check", T.LongType()),
+])
+
+# Work tables of the store: ids that a repair replaced, and days that gained sales
+# (``gain_id`` names the load) until their reports are rebuilt.
+WAREHOUSE |= {
+    "replaced_id": T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("removed_id", T.LongType()),
+        T.StructField("kept_id", T.LongType()),
+    ]),
+    "gained_day": T.StructType([
+        T.StructField("gain_id", T.StringType()),
+        T.StructField("report_date", T.DateType()),
+    ]),
+    "reported_gain": T.StructType([
+        T.StructField("gain_id", T.StringType()),
+        T.StructField("report_date", T.DateType()),
+    ]),
+}
+
 # The six tables a load writes, parents first.
 DATA_TABLES = ["genre", "artist", "country", "item", "item_genre", "sale_event"]
 

@@ -1,22 +1,26 @@
-"""The warehouse store: append-only Parquet tables with soft resets.
+"""The warehouse store: append-only Parquet tables that are replaced by new versions.
 
 Layout under ``root``::
 
-    <table>/epoch=<n>/part-*.parquet                   dimension and bridge tables
-    sale_event/epoch=<n>/sale_date=<d>/part-*.parquet  facts, one folder per UTC day
-    _epochs/part-*.parquet                             (table_name, epoch) reset log
+    <table>/epoch=<n>/load=<id>/part-*.parquet                   dimension and bridge tables
+    sale_event/epoch=<n>/load=<id>/sale_date=<d>/part-*.parquet  facts, one folder per UTC day
+    _epochs/part-*.parquet                                       (table_name, epoch): the versions in use
 
-Writes only ever add files, so no job deletes data.  An append is one Spark
-write job, which the output committer publishes all-or-nothing.  A reset
-starts a new epoch of the table: readers see the newest epoch only, so the
-table reads empty with its schema unchanged.
+Writes only ever add files, so no job deletes data.  An append is written aside and
+appears in one step, whole.  To replace or empty tables, new epochs of them are
+written first; one small file then puts all of them in use at once.  Readers see
+the newest epoch only.  One job writes at a time (:meth:`Warehouse.writing`).
 
 A store may sit on top of a read-only snapshot (``base_dir``): the snapshot's
-``wh_<table>`` rows are part of epoch 0.  Resetting a table hides them.
+``wh_<table>`` rows are part of epoch 0.  A new epoch of a table hides them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from pyspark.sql import types as T
 
 from tunestack import schemas
 from tunestack.session import use_utc
+from tunestack.sources.folders import only_writer, publish
 from tunestack.sources.tables import SnapshotTables, table_path
 
 _EPOCHS = T.StructType([
@@ -32,10 +37,6 @@ _EPOCHS = T.StructType([
 ])
 
 
-#: Tables whose first column is an id made from what the row stands for.
-KEYED = ("genre", "artist", "country", "item", "item_genre")
-
-
 def _with_sale_date(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_date", F.to_date("sale_time"))
 
@@ -79,16 +80,19 @@ class Warehouse:
 
     # -- reads --------------------------------------------------------------
     def _stored_schema(self, name: str) -> T.StructType:
+        """Columns of a stored table: facts also keep what tells one sale from another."""
         schema = schemas.WAREHOUSE[name]
         if name == "sale_event":
-            schema = T.StructType(schema.fields + [T.StructField("sale_date", T.DateType())])
+            schema = T.StructType(schema.fields + schemas.SALE_IDENTITY.fields
+                                  + [T.StructField("sale_date", T.DateType())])
         return schema
 
     def read_own(self, name: str) -> DataFrame:
         """Rows this store holds for the current epoch, without the snapshot."""
         schema = self._stored_schema(name)
         try:
-            return self.spark.read.schema(schema).parquet(self._path(name, self.epoch(name)))
+            return self.spark.read.schema(schema).parquet(self._path(name, self.epoch(name))).select(
+                *schema.fieldNames())
         except AnalysisException as error:
             if not missing(error):
                 raise
@@ -106,48 +110,65 @@ class Warehouse:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.WAREHOUSE[name].fields])
         return _with_sale_date(df) if name == "sale_event" else df
 
-    def table(self, name: str) -> DataFrame:
-        """The whole table: snapshot rows (epoch 0 only) plus appended rows."""
+    def stored(self, name: str) -> DataFrame:
+        """The whole table with all stored columns: snapshot rows (epoch 0 only) plus appended rows."""
         own = self.read_own(name)
-        if name in KEYED:
-            # Loads that ran at once may each have stored a member; its id is the same.
-            own = own.dropDuplicates([own.columns[0]])
         base = self._read_base(name)
-        return own if base is None else base.unionByName(own)
+        return own if base is None else base.unionByName(own, allowMissingColumns=True)
+
+    def table(self, name: str) -> DataFrame:
+        """The whole table; facts come with their ``sale_date``."""
+        return self.stored(name).drop(*schemas.SALE_IDENTITY.fieldNames())
 
     def refresh(self) -> None:
         """Forget the epochs read so far, so that resets by other jobs are seen."""
         self._epoch_cache = None
 
     # -- writes -------------------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, cast to the declared types; one all-or-nothing write job."""
-        cols = [F.col(f.name).cast(f.dataType) for f in schemas.WAREHOUSE[name].fields]
-        out = df.select(*cols)
-        writer_path = self._path(name, self.epoch(name))
-        if name == "sale_event":
-            (_with_sale_date(out).write.mode("append").partitionBy("sale_date")
-             .parquet(writer_path))
-        else:
-            out.write.mode("append").parquet(writer_path)
+    def writing(self) -> AbstractContextManager[None]:
+        """Wait until no other job writes to this store, and keep others waiting."""
+        return only_writer(self.spark, f"{self.root}/_writer")
+
+    def append(self, name: str, df: DataFrame, epoch: int | None = None) -> None:
+        """Append rows, cast to the declared types; all of them appear at once."""
+        declared = [f for f in self._stored_schema(name).fields if f.name != "sale_date"]
+        out = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in declared])
+        facts = name == "sale_event"
+        target = self._path(name, self.epoch(name) if epoch is None else epoch)
+        publish(_with_sale_date(out) if facts else out, f"{self.root}/_staging",
+                f"{target}/load=n{uuid.uuid4().hex}", ["sale_date"] if facts else [])
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Replace whole tables, all at once: until the last step, readers see the old ones."""
+        epoch = max([time.time_ns(), *(e + 1 for e in self.epochs().values())])
+        for name, df in tables.items():
+            self.append(name, df, epoch)
+        self._use({name: epoch for name in tables})
+
+    def _use(self, epochs: dict[str, int]) -> None:
+        self.spark.createDataFrame(list(epochs.items()), _EPOCHS).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_epochs")
+        self._epoch_cache = None
 
     def create(self) -> "Warehouse":
         """Seed the two item types once.  Tables without files read as empty
         with their declared schema, so nothing else needs writing."""
         seed = self.spark.createDataFrame(schemas.ITEM_TYPES, schemas.WAREHOUSE["item_type"])
-        missing = seed.join(self.table("item_type"), "item_type_id", "left_anti")
-        if missing.limit(1).count():
-            self.append("item_type", missing)
+
+        def unseeded() -> DataFrame:
+            return seed.join(self.table("item_type"), "item_type_id", "left_anti")
+
+        if not unseeded().isEmpty():
+            with self.writing():
+                if not unseeded().isEmpty():
+                    self.append("item_type", unseeded())
         return self
 
     def reset(self, names: list[str] | None = None) -> None:
-        """Empty tables (children first) by starting a new epoch of each."""
+        """Empty tables, all at once, by putting a new epoch of each in use."""
         names = names or list(reversed(schemas.DATA_TABLES))
-        current = self.epochs()
-        rows = [(n, current.get(n, 0) + 1) for n in names]
-        self.spark.createDataFrame(rows, _EPOCHS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_epochs")
-        self._epoch_cache = None
+        self._use({n: max(time.time_ns(), self.epoch(n) + 1) for n in names})
 
 
 def stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
