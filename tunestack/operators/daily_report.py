@@ -152,3 +152,16 @@ def daily_report_rows(spark: SparkSession, sales: DataFrame, tables,
         F.col("report_date").cast("date"), F.col("section_no").cast("int"),
         section.alias("section"), F.col("rank").cast("int"), "label", "value",
         display.alias("display"), F.col("detail").cast("string"))
+
+
+def day_delta(rows: DataFrame, day: dt.date) -> DataFrame:
+    """The report rows of ``day`` next to those of the day before, matched by section and label.
+
+    A label found in one of the two reports only has nulls for the other.
+    """
+    key, values = ["section_no", "section", "label"], ["rank", "value", "detail"]
+    earlier = rows.where(F.col("report_date") < F.lit(day)).select(*key, *[F.col(c).alias(f"prev_{c}") for c in values])
+    both = rows.where(F.col("report_date") == F.lit(day)).select(*key, *values).join(earlier, key, "full")
+    return both.select(
+        F.lit(day).alias("report_date"), *key, "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+        "value", "prev_value", (F.col("value") - F.col("prev_value")).alias("value_change"), "detail", "prev_detail")

@@ -137,6 +137,12 @@ def item_top_countries(dedup: DataFrame, k: int = 5) -> DataFrame:
     return _top_per_group(dedup, "item_name", "country", k)
 
 
+def top_items_by_country(dedup: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` item names with most sales per country; both spellings of a country count together."""
+    return _top_per_group(dedup.select(country_alias("country").alias("country"), "item_name"),
+                          "country", "item_name", k)
+
+
 def artist_top_items(dedup: DataFrame, k: int = 10) -> DataFrame:
     return _top_per_group(dedup, "artist", "item_name", k)
 

@@ -39,8 +39,7 @@ def signup_outcomes(signups: DataFrame, existing: DataFrame) -> DataFrame:
     shuffle), joined back on the unique signup_id, so an address signed up a
     million times never forms one large group.
     """
-    validated = email_validate(signups).join(
-        signups.select("signup_id", "submitted_at"), "signup_id")
+    validated = signups.select("signup_id", "submitted_at", "email", email_status("email").alias("status"))
     firsts = (validated.where(F.col("status") == "valid")
               .groupBy("email").agg(F.min(F.struct("submitted_at", "signup_id")).alias("f"))
               .join(existing.select(F.col("subscriber_email").alias("email"))
@@ -59,3 +58,18 @@ def report_outbox(subscribers: DataFrame, report_date, subject: str) -> DataFram
     return subscribers.select(
         "subscriber_email", F.lit(report_date).cast("date").alias("report_date"),
         F.lit(subject).alias("subject")).dropDuplicates(["subscriber_email"])
+
+
+def delivery_messages(signups: DataFrame, first_day, last_day, send_hour: int = 9) -> DataFrame:
+    """(report_date, subscriber_email) of the reports of ``first_day`` .. ``last_day``.
+
+    A day's report goes out at ``send_hour`` UTC the day after, to everyone whose first
+    valid sign-up came before that moment.  So each address has a first report, and
+    gets all later ones.
+    """
+    since = (signups.where(email_status("email") == "valid")
+             .groupBy(F.col("email").alias("subscriber_email")).agg(F.min("submitted_at").alias("since")))
+    first_report = F.to_date(F.col("since") - F.make_dt_interval(hours=F.lit(send_hour)))
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    return since.where(first_report <= last).select(
+        F.explode(F.sequence(F.greatest(first_report, first), last)).alias("report_date"), "subscriber_email")

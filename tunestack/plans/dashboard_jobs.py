@@ -104,6 +104,11 @@ def item_top_countries_job(spark, data_dir, start=None, end=None, item_name=None
     return X.item_top_countries(_dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2])
 
 
+def top_items_by_country_job(spark, data_dir, start=None, end=None, warehouse_dir=None) -> DataFrame:
+    """Each country's best-selling item names, under the country names of the world map."""
+    return X.top_items_by_country(_dedup(spark, data_dir, start, end, warehouse_dir=warehouse_dir)[2])
+
+
 def item_genres_top3_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
     tables, sales = _range(spark, data_dir, start, end, warehouse_dir=warehouse_dir)
     names = None if item_name is None else [item_name]

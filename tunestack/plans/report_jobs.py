@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.operators import report as R
-from tunestack.operators.daily_report import daily_report_rows, report_days
+from tunestack.operators.daily_report import daily_report_rows, day_delta, report_days
 from tunestack.operators.filters import as_date, date_range_filter, previous_day_filter
+from tunestack.operators.load import fixed
+from tunestack.operators.trends import emerging_trends
 from tunestack.plans.params import ONE_DAY, resolve_as_of, resolve_range, sale_day_span
+from tunestack.plans.warehouse_jobs import feed_to_warehouse_job
 from tunestack.session import fresh_folder
 from tunestack.sources.report_store import ReportStore
-from tunestack.sources.warehouse import stored_tables
+from tunestack.sources.warehouse import Warehouse, stored_tables
 
 FACT_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id"]
 
@@ -119,6 +122,54 @@ def write_report(spark: SparkSession, data_dir: str, first_day: dt.date, last_da
     return store.read().where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
 
 
+def refresh_reports(spark: SparkSession, wh: Warehouse, report_dir: str) -> DataFrame:
+    """Rebuild the report of every day that gained sales since its last report.
+
+    Loads note such days in the warehouse.  They are ticked off only once their new
+    reports are stored, so a run that fails leaves them to the next one.
+    """
+    with wh.writing():  # no load is half-way: every day noted has its facts
+        wh.refresh()
+        gained = fixed(wh.table("gained_day").join(wh.table("reported_gain"), ["gain_id", "report_date"], "left_anti"))
+    days = sorted(r.report_date for r in gained.select("report_date").distinct().collect())
+    store = ReportStore(spark, report_dir)
+    if not days:
+        return store.read().limit(0)
+    chosen = F.col("report_date").isin(days)
+    sales = wh.table("sale_event").where(F.col("sale_date").isin(days))
+    rows = daily_report_rows(spark, sales, wh, days[0], days[-1]).where(chosen)
+    store.write(rows, gained.select("report_date").distinct())
+    with wh.writing():
+        wh.append("reported_gain", gained)
+    return store.read().where(chosen)
+
+
+def report_refresh_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                       report_dir: str | None = None) -> DataFrame:
+    """Load the landed feed, then rebuild the reports of the days that gained sales."""
+    warehouse_dir = warehouse_dir or fresh_folder(spark, "warehouse")
+    feed_to_warehouse_job(spark, data_dir, warehouse_dir)
+    return refresh_reports(spark, Warehouse(spark, warehouse_dir, base_dir=data_dir),
+                           report_dir or f"{warehouse_dir.rstrip('/')}/_daily_report")
+
+
+def emerging_trends_job(spark: SparkSession, data_dir: str, as_of=None, days: int = 28,
+                        warehouse_dir=None) -> DataFrame:
+    """Artists and genres by growth of sales, and when each first was in the top five."""
+    tables = stored_tables(spark, data_dir, warehouse_dir)
+    sales = tables.table("sale_event")
+    return emerging_trends(sales, tables, resolve_as_of(sales, as_of), days)
+
+
+def report_day_delta_job(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir=None) -> DataFrame:
+    """Each section of a day's report next to the day before, with changes of rank and value."""
+    tables = stored_tables(spark, data_dir, warehouse_dir)
+    sales = tables.table("sale_event")
+    day = resolve_as_of(sales, as_of) - ONE_DAY
+    rows = fixed(daily_report_rows(spark, sales, tables, day - ONE_DAY, day))
+    return day_delta(rows, day)
+
+
 def daily_report_job(spark: SparkSession, data_dir: str, as_of=None,
                      report_dir: str | None = None, warehouse_dir=None) -> DataFrame:
     """The report of the day before ``as_of``, written to the report table."""

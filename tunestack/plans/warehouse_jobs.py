@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from tunestack import schemas
 from tunestack.operators import audit as A
 from tunestack.operators import clean as C
+from tunestack.operators import extract as E
 from tunestack.operators import load as L
-from tunestack.plans.ingest_jobs import feed_rejects, marked_sales, write_rejects
+from tunestack.operators.genre_refresh import refresh_item_genres
+from tunestack.operators.repair import repair
+from tunestack.plans.ingest_jobs import feed_rejects, gazetteer, marked_sales, page_fields, write_rejects
 from tunestack.session import fresh_folder
+from tunestack.sources.feed import parse_responses, split_feed
 from tunestack.sources.tables import SnapshotTables
 from tunestack.sources.warehouse import Warehouse
 
@@ -62,6 +66,50 @@ def feed_to_warehouse_job(spark, data_dir, warehouse_dir=None, rejects_dir=None)
     return L.describe_facts(result.new_facts, wh)
 
 
+def ingest_responses(spark: SparkSession, responses: DataFrame, data_dir: str, warehouse_dir: str | None = None,
+                     quarantine_dir: str | None = None, rejects_dir: str | None = None) -> DataFrame:
+    """Ingest poll responses as the marketplace sends them, and account for each.
+
+    ``responses`` has ``poll_id, polled_at, body``, the body being one JSON document.
+    Unreadable ones are kept whole in ``quarantine_dir``; records that cleaning or key
+    lookup rejects go to ``rejects_dir`` with their reason.  Per response: ``events`` of
+    any type, sale ``records``, those that are ``clean``, and facts ``loaded``.  A sale that
+    several responses sent counts as loaded by the one with the lowest ``poll_id``.
+    """
+    wh = open_warehouse(spark, data_dir, warehouse_dir)
+    parsed = L.fixed(parse_responses(responses))
+    write_rejects(parsed.where("not readable").select("poll_id", "polled_at", "body"),
+                  quarantine_dir or fresh_folder(spark, "unreadable_responses"))
+    events, feed_rejects = split_feed(parsed.select("poll_id", "polled_at", F.explode("events").alias("e"))
+                                      .select("poll_id", "polled_at", "e.*"))
+    pages = C.page_info(page_fields(spark, data_dir), gazetteer(spark, data_dir))
+    marked = L.fixed(C.mark_rejects(E.sale_records(events), pages))
+    result = L.load_batch(C.clean_rows(marked), wh, fixed_input=True)
+    rejects = C.reject_rows(marked).unionByName(feed_rejects, allowMissingColumns=True)
+    if result.rejects is not None:
+        rejects = rejects.unionByName(result.rejects, allowMissingColumns=True)
+    write_rejects(rejects, rejects_dir or fresh_folder(spark, "ingest_rejects"))
+    found = marked.groupBy("poll_id").agg(F.count("*").alias("records"), F.count_if(F.col("reason").isNull())
+                                          .alias("clean"))
+    account = parsed.select("poll_id", "readable", F.coalesce(F.size("events"), F.lit(0)).cast("long").alias("events"))
+    account = account.withColumn("events", F.when(F.col("readable"), F.col("events")).otherwise(0))
+    loaded = (spark.createDataFrame([], "poll_id bigint, loaded bigint") if result.new_facts is None else
+              result.new_facts.groupBy("poll_id").agg(F.count("*").alias("loaded")))
+    return account.join(found, "poll_id", "left").join(loaded, "poll_id", "left").na.fill(
+        0, ["records", "clean", "loaded"])
+
+
+def warehouse_repair_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
+    """Merge what overlapping loads stored twice; one row per remaining item."""
+    return repair(open_warehouse(spark, data_dir, warehouse_dir))
+
+
+def item_genre_refresh_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
+    """Correct the genres of stored items from the pages behind the feed's clean sales."""
+    clean = L.fixed(C.clean_rows(marked_sales(spark, data_dir)))
+    return refresh_item_genres(clean, open_warehouse(spark, data_dir, warehouse_dir))
+
+
 def new_dimension_members_job(spark, data_dir) -> DataFrame:
     tables = SnapshotTables(spark, data_dir)
     keys = L.batch_keys(C.clean_rows(marked_sales(spark, data_dir)))

@@ -64,6 +64,19 @@ def parse_feed_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad.unionByName(bad_items)
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Poll responses ``(poll_id, polled_at, body)`` with ``readable`` and their ``events``.
+
+    A body that is not one whole JSON document with an event list is unreadable, and has none.
+    """
+    fields = [f for f in JSON_DOCUMENT.fields if f.name not in ("poll_id", "polled_at")]
+    document = F.from_json("body", T.StructType(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = responses.withColumn("document", document)
+    readable = F.col("document.events").isNotNull() & F.col(f"document.{CORRUPT}").isNull()
+    return parsed.select("poll_id", "polled_at", "body", readable.alias("readable"),
+                         F.when(readable, F.col("document.events")).alias("events"))
+
+
 def read_feed_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Landed JSON poll responses; malformed lines go to rejects."""
     use_utc(spark)

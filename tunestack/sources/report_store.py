@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestack import schemas
+from tunestack.sources.warehouse import missing
 
 _STORED = T.StructType(
     [f for f in schemas.REPORT_ROWS.fields if f.name != "report_date"]
@@ -50,7 +51,9 @@ class ReportStore:
         """Newest run of every stored day, without run markers."""
         try:
             stored = self.spark.read.schema(_STORED).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], schemas.REPORT_ROWS)
         w = Window.partitionBy("report_date")
         return (stored.withColumn("latest", F.max("run_id").over(w))

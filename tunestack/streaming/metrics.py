@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tunestack.operators.filters import present_values
 from tunestack.operators.load import fixed
+from tunestack.sources.warehouse import missing
 
 CUTOFF_HOURS = 9
 HEAVY_HITTER_COUNTERS = 199  # error <= N / (counters + 1) = 0.5% of N
@@ -108,7 +109,9 @@ def new_sales(batch: DataFrame, batch_id: int, counted_dir: str, columns: list[s
                    .where(F.col("batch_id") < batch_id)
                    .select("hour_slot", "sale_id"))
         new = fixed(sales.join(counted, ["hour_slot", "sale_id"], "left_anti"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         new = sales  # nothing counted yet
     (new.select(F.lit(batch_id).cast("long").alias("batch_id"), "sale_id", "hour_slot")
      .write.mode("append").partitionBy("hour_slot").parquet(counted_dir))
@@ -178,7 +181,9 @@ _COMMITS = T.StructType([
 def _latest_commit(spark: SparkSession, state_dir: str, before: int | None = None):
     try:
         commits = spark.read.schema(_COMMITS).parquet(f"{state_dir}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
