@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tunestack.operators.filters import date_range_filter, previous_day_filter
 from tunestack.plans import dashboard_jobs, report_jobs
@@ -73,3 +74,41 @@ def test_batch_reads_only_its_own_stored_partitions(spark, scratch):
     assert stored.count() == 8
     empty = batch.where("sale_date is null")
     assert wh.table("sale_event").where(present_values(empty, "sale_date")).count() == 0
+
+
+def test_hot_item_is_spread_over_tasks(spark, small_dir, scratch):
+    """Facts in several files, one item with most of the sales: its join is split."""
+    from tunestack import schemas
+    from tunestack.operators import views as V
+    from tunestack.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch).create()
+    # Made up for the test: 300 items of one artist, nine sales in ten of the first.
+    items = spark.range(300)
+    wh.append("artist", spark.createDataFrame([(1, "a")], schemas.WAREHOUSE["artist"]))
+    wh.append("country", spark.createDataFrame([(1, "Aldor")], schemas.WAREHOUSE["country"]))
+    wh.append("genre", spark.createDataFrame([(1, "rock")], schemas.WAREHOUSE["genre"]))
+    wh.append("item", items.selectExpr("id item_id", "1 item_type_id", "concat('i', id) item_name", "1 artist_id",
+                                       "'' item_image"))
+    wh.append("item_genre", items.selectExpr("id item_genre_id", "id item_id", "1 genre_id"))
+    wh.append("sale_event", spark.range(0, 200_000, 1, 8).selectExpr(
+        "id sale_id", "timestamp_seconds(1750000000 + id % 1000) sale_time", "id % 977 amount",
+        "if(id % 10 < 9, 0, id % 300) item_id", "1 country_id"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        for view in (V.sales_view, V.genre_sales_view):
+            written = f"{scratch}/{view.__name__}"
+            view(wh.table("sale_event"), wh).withColumn("task", F.spark_partition_id()).write.parquet(written)
+            found = spark.read.parquet(written).groupBy("task").agg(
+                F.count_if(F.col("item_name") == "i0").alias("hot"), F.count("*").alias("n")).collect()
+            assert sum(r.n for r in found) == 200_000
+            assert max(r.hot for r in found) < 90_000 and sum(r.hot for r in found) >= 180_000
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -1,10 +1,11 @@
 """Analytical views joining the facts of a date range to the dimensions.
 
-Inputs are facts already cut by a time filter.  ``country`` and ``genre`` are
-short lists, broadcast after a row-count check; ``item`` and ``artist`` grow with the
-catalogue, so Spark (with adaptive execution) picks the join strategy from
-their measured size, splitting a hot item's partition when it is skewed.
-Name filters are applied to the dimension before it meets the facts.
+Inputs are facts already cut by a time filter.  What a view says about an item
+(name, artist, genres) is put together first, one row per item, so the facts meet the
+growing tables in a single join on ``item_id``.  Name filters are applied before that.
+
+Adaptive execution splits a hot item's partition in that join, but only if both sides are
+shuffled for it.  So the items' side ends with a step that deals it by another column.
 """
 
 from __future__ import annotations
@@ -43,21 +44,29 @@ def _countries(tables) -> DataFrame:
     return tables.table("country")
 
 
+def named_items(tables, item_names: Iterable[str] | None = None, artist: str | None = None,
+                with_genres: bool = False) -> DataFrame:
+    """Items that have a genre, with their artist and if asked their ``genres``; one row each."""
+    linked = item_genre_names(tables) if with_genres else tables.table("item_genre").select("item_id").distinct()
+    return _items(tables, item_names).join(linked, "item_id").join(_artists(tables, artist), "artist_id").drop("artist_id")
+
+
+def item_genre_names(tables) -> DataFrame:
+    """``item_id, genres``: the genre names of each item that has any, a repeated link counted once."""
+    return (distinct_links(tables.table("item_genre")).join(_genres(tables), "genre_id")
+            .groupBy("item_id").agg(F.collect_list("genre").alias("genres")))
+
+
 def sales_view(sales: DataFrame, tables) -> DataFrame:
     """One row per sale whose item has at least one genre: name, type id, artist."""
-    linked = distinct_links(tables.table("item_genre")).select("item_id").distinct()
-    return (sales.join(linked, "item_id", "left_semi")
-            .join(_items(tables), "item_id").join(_artists(tables), "artist_id")
-            .select("sale_id", "sale_time", "item_name", "item_type", "artist"))
+    return sales.join(named_items(tables), "item_id").select(
+        "sale_id", "sale_time", "item_name", "item_type", "artist")
 
 
 def sold_items(sold: DataFrame, tables) -> DataFrame:
     """(item_name, item_type, artist) of distinct sold ``item_id`` rows whose
     item has a genre: the item and artist columns of :func:`sales_view`."""
-    linked = distinct_links(tables.table("item_genre")).select("item_id").distinct()
-    return (sold.join(linked, "item_id", "left_semi")
-            .join(_items(tables), "item_id").join(_artists(tables), "artist_id")
-            .select("item_name", "item_type", "artist"))
+    return sold.join(named_items(tables), "item_id").select("item_name", "item_type", "artist")
 
 
 def sold_genres(sold: DataFrame, tables) -> DataFrame:
@@ -85,20 +94,16 @@ def named_day_counts(sales: DataFrame, tables, kind: str) -> DataFrame:
                  .join(_genres(tables), "genre_id").join(item, "item_id")
                  .select("day", F.col("genre").alias("name"), "n"))
     else:
-        linked = distinct_links(tables.table("item_genre")).select("item_id").distinct()
         name = "item_name" if kind == "item" else "artist"
-        named = (per_item.join(linked, "item_id", "left_semi")
-                 .join(_items(tables), "item_id").join(_artists(tables), "artist_id")
-                 .select("day", F.col(name).alias("name"), "n"))
+        named = per_item.join(named_items(tables), "item_id").select("day", F.col(name).alias("name"), "n")
     return named.groupBy("day", "name").agg(F.sum("n").alias("rows"))
 
 
 def genre_sales_view(sales: DataFrame, tables) -> DataFrame:
     """One row per sale and distinct genre of its item."""
-    item = tables.table("item").select("item_id", "item_name")
-    return (sales.join(distinct_links(tables.table("item_genre")), "item_id")
-            .join(_genres(tables), "genre_id").join(item, "item_id")
-            .select("sale_id", "sale_time", "item_name", "genre"))
+    items = tables.table("item").select("item_id", "item_name").join(item_genre_names(tables), "item_id")
+    return sales.join(items.repartition("item_name"), "item_id").select("sale_id", "sale_time", "item_name",
+                                                                        F.explode("genres").alias("genre"))
 
 
 def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = None,
@@ -109,24 +114,18 @@ def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = Non
     row per sale whose item has a genre (the view before the genre fan-out,
     which is all that the de-duplicated profiles need).
     """
-    links = distinct_links(tables.table("item_genre"))
-    base = (sales.select("sale_id", "sale_time", "amount", "item_id", "country_id")
-            .join(_items(tables, item_names), "item_id")
-            .join(_artists(tables, artist), "artist_id")
-            .join(_countries(tables), "country_id"))
-    if with_genre:
-        out = base.join(links, "item_id").join(_genres(tables), "genre_id")
-        return out.select(*DETAIL_COLUMNS)
-    return base.join(links.select("item_id").distinct(), "item_id", "left_semi").select(
-        *[c for c in DETAIL_COLUMNS if c != "genre"])
+    items = named_items(tables, item_names, artist, with_genres=with_genre)
+    found = (sales.select("sale_id", "sale_time", "amount", "item_id", "country_id")
+             .join(items, "item_id").join(_countries(tables), "country_id"))
+    columns = [c for c in DETAIL_COLUMNS if c != "genre"]
+    return found.select(*columns, F.explode("genres").alias("genre")) if with_genre else found.select(*columns)
 
 
 def country_genre_view(sales: DataFrame, tables) -> DataFrame:
     """(country, genre) once per sale and distinct genre of its item."""
-    return (sales.join(_countries(tables), "country_id")
-            .join(distinct_links(tables.table("item_genre")), "item_id")
-            .join(_genres(tables), "genre_id")
-            .select("country", "genre"))
+    return (sales.join(item_genre_names(tables).repartition("genres"), "item_id")
+            .join(_countries(tables), "country_id")
+            .select("country", F.explode("genres").alias("genre")))
 
 
 def country_genre_counts(sales: DataFrame, tables) -> DataFrame:
