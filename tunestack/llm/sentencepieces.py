@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,12 +27,42 @@ from tunestack.llm.tokenizer_files import tokenizer_file
 
 SPACE = "▁"
 #: Entries of a memo before it starts anew, and the longest word it takes.
-MEMO_ENTRIES, MEMO_CHARS = 1_000_000, 64
+MEMO_ENTRIES, MEMO_CHARS = 1 << 17, 64
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
+class Memo(dict):
+    """Remembers results.  When full, it starts anew and takes over what is used again soon."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute, self.earlier = compute, {}
+
+    def __missing__(self, key):
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(key) <= MEMO_CHARS:
+            if len(self) >= MEMO_ENTRIES:
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
+def piece_bytes(library: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in a decoded text; control pieces stand for nothing."""
+    found = []
+    for i, name in enumerate(library.id_to_piece(list(range(library.get_piece_size())))):
+        if library.is_control(i) or library.is_unknown(i):
+            found.append(b"")
+        else:
+            found.append(bytes([int(name[3:5], 16)]) if library.is_byte(i) else name.replace(SPACE, " ").encode())
+    return found
+
+
 class PieceCodec:
-    """Encoder and decoder for one model, given as the bytes of its file.
+    """Encoder for one model, given as the bytes of its file.
 
     The model must be of merge type with byte fallback, a leading dummy space and
     no rewriting of characters; its pieces have spaces at their start only.
@@ -49,16 +79,13 @@ class PieceCodec:
             raise ValueError("pieces with a space after another character are not supported")
         self.ids = {names[i]: i for i in plain}
         self.scores = {names[i]: library.get_score(i) for i in plain}
-        self.bytes_of = [b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in range(size)]
-        for value, i in self.byte_ids.items():
-            self.bytes_of[i] = bytes([value])
         self.pieces = ahocorasick.Automaton()
         for name in self.ids:
             self.pieces.add_word(name, len(name))
         self.pieces.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits = Memo(self.may_follow)
         self.shorter: dict[str, str | None] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Memo(self.word_ids)
 
     def merged(self, text: str) -> list[str]:
         """The merges themselves: the best-scored neighbours first, the leftmost of equals."""
@@ -85,12 +112,9 @@ class PieceCodec:
             offer(i)
         return [p for p in parts if p]
 
-    def may_follow(self, last: str, piece: str) -> bool:
-        """Whether merging the two pieces' characters keeps their boundary."""
-        if len(self.fits) >= MEMO_ENTRIES:
-            self.fits.clear()
-        self.fits[last, piece] = keeps = self.merged(last + piece) == [p for p in (last, piece) if p]
-        return keeps
+    def may_follow(self, pieces: tuple[str, str]) -> bool:
+        """Whether merging the two pieces' characters keeps their boundary (the first may be empty)."""
+        return self.merged("".join(pieces)) == [p for p in pieces if p]
 
     def next_shorter(self, piece: str) -> str | None:
         """The longest piece that ``piece`` starts with, down to its first character."""
@@ -110,10 +134,8 @@ class PieceCodec:
         piece: str | None = word[:longest[0]]
         while at < size:
             while piece:
-                if not failed[at + len(piece)]:
-                    known = fits.get((last, piece))
-                    if self.may_follow(last, piece) if known is None else known:
-                        break
+                if not failed[at + len(piece)] and fits[last, piece]:
+                    break
                 piece = self.next_shorter(piece)
             if piece:
                 found.append(piece)
@@ -129,27 +151,27 @@ class PieceCodec:
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one word with its leading spaces, as 32-bit integers."""
-        known = self.words.get(word)
-        if known is None:
-            # Pieces of several spaces share one score, so only the merges decide there.
-            pieces = self.merged(word) if word.startswith(SPACE * 2) else self.split(word)
-            try:
-                ids = [self.ids[p] for p in pieces]
-            except KeyError:
-                ids = [i for p in pieces for i in (
-                    [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
-            known = array("i", ids).tobytes()
-            if len(word) <= MEMO_CHARS:
-                if len(self.words) >= MEMO_ENTRIES:
-                    self.words.clear()
-                self.words[word] = known
-        return known
+        # Pieces of several spaces share one score, so only the merges decide there.
+        pieces = self.merged(word) if word.startswith(SPACE * 2) else self.split(word)
+        try:
+            ids = [self.ids[p] for p in pieces]
+        except KeyError:
+            ids = [i for p in pieces for i in (
+                [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         spaced = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.word_ids, WORDS.findall(spaced))), np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, WORDS.findall(spaced))), np.int32)
+
+
+class PieceDecoder:
+    """The decoder alone, which needs far less memory than the encoder."""
+
+    def __init__(self, model: bytes):
+        self.bytes_of = piece_bytes(sentencepiece.SentencePieceProcessor(model_proto=model))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text without its leading dummy space; bytes that are no UTF-8 become U+FFFD."""
@@ -163,6 +185,11 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` (array of int) of every row; null and empty texts have no ids.
 
@@ -185,7 +212,7 @@ def decode(tokens: DataFrame, model: bytes) -> DataFrame:
     """``tokens`` with a column ``text`` decoded from ``ids``; no or null ids give an empty text."""
     @F.pandas_udf("string")
     def text(ids):
-        own = codec(model)
+        own = decoder(model)
         return ids.map(lambda x: "" if x is None else own.decode(x))
 
     return tokens.withColumn("text", text("ids"))
