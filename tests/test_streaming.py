@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
@@ -98,3 +99,27 @@ def test_poll_windows_count_distinct_sales(spark, small_dir):
     records = E.sale_records(feed_events(spark, small_dir)).where(F.col("at").isNotNull())
     assert win.agg(F.sum("sales")).collect()[0][0] == records.select("sale_id").distinct().count()
     assert win.where(F.unix_timestamp("window_start") % 300 != 0).count() == 0
+
+
+def test_sales_wait_for_their_page(spark, small_dir, scratch):
+    feed = spark.read.parquet(f"{small_dir}/feed_events.parquet")
+    pages = spark.read.parquet(f"{small_dir}/product_pages.parquet")
+    noon = pages.selectExpr("percentile_approx(fetched_at, 0.5)").first()[0]
+    run = dict(feed_path=f"{scratch}/feed", pages_path=f"{scratch}/pages", run_dir=f"{scratch}/run",
+               warehouse_dir=f"{scratch}/wh")
+    feed.write.parquet(run["feed_path"])
+    pages.where(F.col("fetched_at") < F.lit(noon)).write.parquet(run["pages_path"])
+    early = S.late_page_ingest_job(spark, small_dir, **run).toPandas()
+    pages.where(F.col("fetched_at") >= F.lit(noon)).write.mode("append").parquet(run["pages_path"])
+    late = S.late_page_ingest_job(spark, small_dir, **run).toPandas()
+    assert len(early) and len(late) and S.late_page_ingest_job(spark, small_dir, **run).count() == 0
+    whole = S.late_page_ingest_job(spark, small_dir).toPandas()
+    both = pd.concat([early, late])
+    assert sorted(both.sale_id) == sorted(whole.sale_id)
+    assert (whole.loaded_at >= whole.arrived_at).all()
+    assert {r.sale_id for r in W.feed_to_warehouse_job(spark, small_dir).collect()} <= set(whole.sale_id)
+    again = both.merge(whole, on="sale_id")
+    assert (again.loaded_at_x == again.loaded_at_y).all() and (again.item_name_x == again.item_name_y).all()
+    reasons = spark.read.parquet(f"{scratch}/run/rejects")
+    assert reasons.count() == reasons.select("sale_id", "sale_check").distinct().count() > 0
+    assert reasons.where("reason in ('title', 'genres')").count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunestack import schemas
 from tunestack.operators import clean as C
 from tunestack.operators import extract as E
 from tunestack.operators import load as L
@@ -18,9 +19,14 @@ from tunestack.session import fresh_folder
 from tunestack.sources.feed import split_feed
 from tunestack.sources.tables import table_path
 from tunestack.streaming import metrics as M
+from tunestack.streaming import waiting as P
 from tunestack.streaming.ingest import feed_stream, run_stream_ingest
 
 
+LOADED = ("sale_id bigint, sale_time timestamp, amount bigint, item_name string, artist_name string, "
+          "item_type_id bigint, country string, arrived_at timestamp, loaded_at timestamp")
+
+
 def _await(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
@@ -28,15 +34,15 @@ def _await(queries) -> None:
             raise q.exception()
 
 
-def _stream(spark: SparkSession, data_dir: str, feed_path: str | None,
-            max_files: int | None) -> DataFrame:
-    """The landed feed as a stream: ``feed_path`` (a folder of landed files),
-    else the data folder's single ``feed_events`` file."""
-    if feed_path:
-        return feed_stream(spark, feed_path, max_files)
+def _stream(spark: SparkSession, data_dir: str, path: str | None, max_files: int | None,
+            table: str = "feed_events", schema=schemas.FEED_EVENTS) -> DataFrame:
+    """A landed table as a stream: ``path`` (a folder of landed files), else the
+    data folder's single file."""
+    if path:
+        return feed_stream(spark, path, max_files, schema=schema)
     # A one-character glob keeps Spark from treating the file as a folder.
-    single = table_path(data_dir, "feed_events")[:-1] + "[t]"
-    return feed_stream(spark, single, max_files, base_path=data_dir)
+    single = table_path(data_dir, table)[:-1] + "[t]"
+    return feed_stream(spark, single, max_files, base_path=data_dir, schema=schema)
 
 
 def _page_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +70,27 @@ def stream_ingest_job(spark, data_dir, warehouse_dir=None, feed_path=None,
     return L.describe_facts(wh.read_own("sale_event").drop("sale_date"), wh)
 
 
+def late_page_ingest_job(spark, data_dir, warehouse_dir=None, feed_path=None, pages_path=None,
+                         max_files_per_trigger: int | None = None, run_dir: str | None = None) -> DataFrame:
+    """Load each sale once its product page is there; returns the facts that this run added.
+
+    Feed and pages are both streams.  With the same ``run_dir``, a later run takes up the
+    sales that still wait.
+    """
+    run_dir = run_dir or fresh_folder(spark, "late_page_ingest")
+    wh = open_warehouse(spark, data_dir, warehouse_dir or f"{run_dir}/warehouse")
+    feed = _stream(spark, data_dir, feed_path, max_files_per_trigger)
+    pages = _stream(spark, data_dir, pages_path, max_files_per_trigger, "product_pages", schemas.PRODUCT_PAGES)
+    _await([P.land(feed, P.sale_rows, f"{run_dir}/sales", f"{run_dir}/feed-checkpoint"),
+            P.land(pages, P.page_versions, f"{run_dir}/pages", f"{run_dir}/pages-checkpoint")])
+    facts, hopeless = P.load_ready(spark.read.parquet(f"{run_dir}/sales"), spark.read.parquet(f"{run_dir}/pages"),
+                                   gazetteer(spark, data_dir), wh)
+    P.add_new(hopeless, f"{run_dir}/rejects")
+    if facts is None:
+        return spark.createDataFrame([], LOADED)
+    return L.describe_facts(facts, wh).join(facts.select("sale_id", "arrived_at", "loaded_at"), "sale_id")
+
+
 def stream_daily_metrics_job(spark, data_dir, feed_path=None,
                              max_files_per_trigger: int | None = None,
                              run_dir: str | None = None) -> DataFrame:

@@ -11,22 +11,24 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tunestack import schemas
 from tunestack.operators import clean as C
 from tunestack.operators import extract as E
 from tunestack.operators import load as L
 from tunestack.sources.feed import split_feed
+from tunestack.sources.folders import publish
 from tunestack.sources.warehouse import Warehouse, missing
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                base_path: str | None = None) -> DataFrame:
-    """Landed Parquet feed files under ``path`` as a stream, declared schema.
+                base_path: str | None = None, schema: StructType = schemas.FEED_EVENTS) -> DataFrame:
+    """Landed Parquet files of the feed (or of ``schema``) under ``path`` as a stream.
 
     ``base_path`` names the folder above ``path`` when ``path`` is one file.
     """
-    reader = spark.readStream.schema(schemas.FEED_EVENTS)
+    reader = spark.readStream.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
@@ -35,7 +37,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def write_once(rows: DataFrame, folder: str) -> None:
-    """Write a batch's rows in one job, unless an earlier attempt at the batch did."""
+    """Write a batch's rows, all at once, unless an earlier attempt at the batch did."""
     try:
         written = not rows.sparkSession.read.parquet(folder).isEmpty()
     except AnalysisException as error:
@@ -43,7 +45,7 @@ def write_once(rows: DataFrame, folder: str) -> None:
             raise
         written = False
     if not written and not rows.isEmpty():
-        rows.write.mode("append").parquet(folder)
+        publish(rows, f"{folder.rpartition('/')[0]}/_staging", folder, [])
 
 
 def run_stream_ingest(stream: DataFrame, page_info: DataFrame, wh: Warehouse,
