@@ -138,7 +138,7 @@ def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    got = packing.pack_documents(docs, tokenizer_file(None, "byte_bpe_50k.tiktoken"), capacity=64).collect()
+    got = packing.pack_documents(docs, tokenizer_file(None, "byte_bpe_50k.json"), capacity=64).collect()
     total = sum(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
     assert sum(r.length for r in got) == total
     places = collections.defaultdict(list)
@@ -223,9 +223,20 @@ def test_shards_fit(docs):
 def test_empty_tables(docs):
     none = docs.limit(0)
     model = tokenizer_file(None, "piece_bpe_32k.model")
-    ranks = tokenizer_file(None, "byte_bpe_50k.tiktoken")
+    ranks = tokenizer_file(None, "byte_bpe_50k.json")
     for result in (exact_dedup.exact_groups(none), quality.judge(none), simhash.near_duplicates(none),
                    substring_dedup.repeats_report(none), sentencepieces.encode(none, model),
                    packing.pack_documents(none, ranks), sharding.assign_shards(none, 10),
                    language_model.score_texts(none)):
         assert result.count() == 0
+
+
+def test_packed_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_file(None, "byte_bpe_50k.json")
+    own, library = packing.ByteTokenizer(definition), Tokenizer.from_str(definition.decode())
+    # Made up for the test: a special string, and white space longer than one library can take.
+    odd = ["<|endoftext|>", "a<|endoftext|> b <|endoftext", " " * 2_000_000 + "x", "\n \t" * 50_000, "it's 1234  \n\nÉté 日本🙂"]
+    for text in [t or "" for t in TEXTS] + odd:
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids

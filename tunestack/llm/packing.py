@@ -2,8 +2,8 @@
 
 Long pieces are sorted by length and cut into groups of equal size; every piece
 counts as long as the longest of its group, which leaves few different lengths.
-For these, whole configurations of a sequence are chosen and repeated.  The actual
-pieces then take the places of their group, and short pieces fill what is left, each
+For these, each sequence is filled as far as the lengths left allow, and that filling
+is repeated while it lasts.  The actual pieces then take the places of their group, and short pieces fill what is left, each
 size in turn going where it fits best.
 
 All decisions are made on the number of pieces per length, at most one count per
@@ -12,7 +12,7 @@ token of a sequence, so planning takes the same time for any number of documents
 
 from __future__ import annotations
 
-import base64
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,26 +24,50 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tunestack.llm.store import written
+from tunestack.llm.token_counts import as_bytes
 from tunestack.llm.tokenizer_files import tokenizer_file
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Groups of long pieces; pieces up to this share of a sequence are short.
 GROUPS, SHORT_SHARE = 2048, 8
-#: Buckets over which pieces of one length are numbered.
-BUCKETS = 64
+
+
+#: White space in a row beyond which a text goes to the slower of the two libraries.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
+class ByteTokenizer:
+    """Ids of texts under a byte-level BPE vocabulary, given as the bytes of its JSON file.
+
+    ``tiktoken`` encodes nearly all texts, several times as fast as ``tokenizers`` and to
+    the same ids; it fails on very long white space.  Special strings in a text become
+    their own ids.
+    """
+
+    def __init__(self, definition: bytes):
+        self.library = Tokenizer.from_str(definition.decode())
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        ranks = {as_bytes(token).encode("latin-1"): i for token, i in self.library.get_vocab().items()
+                 if token not in special}
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return self.library.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all")
 
 
 @lru_cache(maxsize=1)
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE tokenizer from the content of a rank file (base64 token and id per line)."""
-    tokens = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+def tokenizer(definition: bytes) -> ByteTokenizer:
+    """One tokenizer per Python worker."""
+    return ByteTokenizer(definition)
 
 
-def cut_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int,
+def cut_pieces(docs: DataFrame, definition: bytes, capacity: int, end_id: int,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, piece, start, length, ids`` (binary, 32-bit little-endian) of every row.
 
@@ -51,7 +75,7 @@ def cut_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int,
     pieces but the first are full.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks).encode_ordinary
+        encode = tokenizer(definition).encode
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.slice(at, 256), defaultdict(list)
@@ -170,9 +194,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return rows.drop("row_no").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     first, sequence = plan(counts, capacity)
 
-    # Number the pieces from the longest on: buckets first, then within each bucket.
-    bucket = F.pmod(F.xxhash64("row_no"), F.lit(BUCKETS))
-    rows = rows.withColumn("bucket", bucket)
+    # Number the pieces from the longest on: buckets first, then within each bucket.  A
+    # bucket is what one task wrote, so none grows with the table.
+    rows = rows.withColumn("bucket", F.shiftright("row_no", 33))
     sizes = sorted(counts, reverse=True)
     longer = dict(zip(sizes, np.cumsum([0, *[counts[s] for s in sizes]]).tolist()))
     per_bucket = rows.groupBy("length", "bucket").count()
@@ -195,7 +219,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2,
+def pack_documents(docs: DataFrame, definition: bytes, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place of every piece of every row in sequences of at most ``capacity`` tokens.
 
@@ -207,11 +231,11 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id:
     def crc(ids: pd.Series) -> pd.Series:
         return ids.map(zlib.crc32)
 
-    pieces = cut_pieces(docs, ranks, capacity, end_id, id_col, text_col)
+    pieces = cut_pieces(docs, definition, capacity, end_id, id_col, text_col)
     return pack(pieces.withColumn("ids", crc("ids")).withColumnRenamed("ids", "ids_crc32"), capacity)
 
 
-def packing_job(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def packing_job(spark: SparkSession, data_dir: str, definition_path: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs, tokenizer_file(ranks_path, "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, tokenizer_file(definition_path, "byte_bpe_50k.json"))
