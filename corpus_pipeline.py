@@ -51,7 +51,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences of 1024."""
-    return pack_documents(docs, tokenizer_file(None, "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, tokenizer_file(None, "byte_bpe_50k.json"))
 
 
 STAGES = [
