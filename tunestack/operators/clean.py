@@ -3,8 +3,8 @@
 All cleaning is native column expressions.  The entity filter stands in for
 a named-entity model with a gazetteer of ``(phrase, label)`` rows: a tag is
 dropped when a run of its words equals a place (GPE) or person (PERSON)
-phrase.  The gazetteer is a short list, broadcast after a row-count check, so
-checking a tag costs one hash lookup per word and no shuffle on the tag.
+phrase.  The gazetteer is a short list, which Spark broadcasts below its size
+threshold, so checking a tag costs one hash lookup per word.
 """
 
 from __future__ import annotations
