@@ -240,3 +240,11 @@ def test_packed_ids_equal_the_library():
     odd = ["<|endoftext|>", "a<|endoftext|> b <|endoftext", " " * 2_000_000 + "x", "\n \t" * 50_000, "it's 1234  \n\nÉté 日本🙂"]
     for text in [t or "" for t in TEXTS] + odd:
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_written_shards_hold_every_row(spark, docs, scratch):
+    sharding.write_shards(docs, 1000, f"{scratch}/shards")
+    found = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(map(repr, found.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    sizes = found.selectExpr("shard", "octet_length(coalesce(text, '')) n").groupBy("shard").agg({"n": "sum", "*": "count"})
+    assert all(r["sum(n)"] <= 1000 or r["count(1)"] == 1 for r in sizes.collect())

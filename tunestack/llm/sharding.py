@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.store import written
+from tunestack.llm.store import numbered, written
 
 #: Bits of a row's address: 64 from the key, 64 from the row itself, which only
 #: rows with equal keys ever reach.
@@ -23,10 +23,10 @@ SPARE_BITS = 4
 
 
 def assign_shards(docs: DataFrame, limit_bytes: int, key_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """The shard of every row, so that no shard holds over ``limit_bytes`` of text.
 
-    Returns ``doc_id, n_bytes, shard, shard_bytes, shard_rows``; ``shard`` is ``p``
+    Returns ``doc_id, n_bytes, shard, shard_bytes, shard_rows`` and the columns in ``keep``; ``shard`` is ``p``
     and the shard's bit prefix (``p`` alone if one shard holds everything).  A null text has no
     bytes, a null key is a key like any other, and rows with equal keys may be
     split.  A single row over the limit gets a shard of its own, the only kind
@@ -39,7 +39,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key_col: str = "doc_id",
         F.col(key_col).alias("doc_id"),
         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
         F.concat(bits(F.xxhash64(F.col(key_col))),
-                 bits(F.xxhash64(F.monotonically_increasing_id()))).alias("address")), "shard-rows")
+                 bits(F.xxhash64(F.monotonically_increasing_id()))).alias("address"), *keep), "shard-rows")
 
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     step = max(1, (total // limit_bytes).bit_length() + SPARE_BITS)
@@ -79,10 +79,12 @@ def _directory(rows: DataFrame, above: int, depth: int, limit: int) -> tuple[Dat
     return leaves, buckets.join(leaves, "bucket", "left_anti").filter(F.lit(not last)).select("bucket")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, folder: str, key_col: str = "doc_id") -> None:
-    """Write each shard's rows under ``folder/shard=<bits>``; keys must be unique."""
-    placed = docs.join(shards.select(F.col("doc_id").alias(key_col), "shard"), key_col)
-    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, limit_bytes: int, folder: str, key_col: str = "doc_id",
+                 text_col: str = "text") -> None:
+    """Write every row under ``folder/shard=<shard>``, also repeated ones and those without a key."""
+    rows, number = numbered(docs, "shard-docs")
+    shards = assign_shards(rows, limit_bytes, key_col, text_col, keep=(number,)).select(number, "shard")
+    rows.join(shards, number).drop(number).repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
 def sharding_job(spark: SparkSession, data_dir: str, limit_bytes: int = 64 << 20) -> DataFrame:
