@@ -7,8 +7,8 @@ from tunestack.sources.pages import fetch_pages, latest_pages, parse_pages
 
 
 def test_single_tag_and_title():
-    assert page_fields('<a class="tag">rock</a>')[0] == ["rock"]
-    assert page_fields('<h2 class="trackTitle">Sample Title</h2>')[1] == "Sample Title"
+    assert page_fields('<a class="tag">drone</a>')[0] == ["drone"]
+    assert page_fields('<h2 class="trackTitle">Night Ferry</h2>')[1] == "Night Ferry"
 
 
 def test_class_token_nested_text_and_entities():
