@@ -96,7 +96,9 @@ def test_crowded_fingerprints_are_linked(spark):
     assert [root.get(i, i) for i in range(len(values))] == label
 
 
-def test_repeated_strings_equal_brute_force(docs):
+@pytest.mark.parametrize("crowded", [0, substring_dedup.CROWDED])
+def test_repeated_strings_equal_brute_force(docs, crowded, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
     length = 40
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = collections.Counter(t[i:i + length] for _, t in rows for i in range(len(t) - length + 1))

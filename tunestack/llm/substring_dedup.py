@@ -15,12 +15,17 @@ can only repeat if the block after its sample does, and all other text drops out
 
 Positions belong to texts, not rows, so copies of a text share their work and result.
 They count bytes or, where runs of words are compared, words; everything else is alike.
+Several such searches share one pass, so that texts are moved once for all of them.
+
+The first step keeps only the names of a sample and takes it again once it is known which
+of them repeat: reading texts twice costs less than storing every sampled position.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +54,22 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-#: Columns of sampled positions and cells.
-PLACES = "key long, name long, context long, low long, high long, at long"
+#: Columns of sampled positions and cells; ``search`` is the number of the search they belong to.
+PLACES = "key long, search int, name long, context long, low long, high long, at long"
+#: Names of more rows than this, and of over a thousandth of all, are spread over all tasks.
+CROWDED = 10_000
+
+
+@dataclass(frozen=True)
+class Search:
+    """Strings of ``length`` bytes, or words, that count as repeated when they occur twice."""
+
+    length: int
+    by_word: bool = False
+
+    def __post_init__(self):
+        if self.length < 2 * CELL:
+            raise ValueError(f"length must be at least {2 * CELL}")
 
 
 def units(text: bytes, by_word: bool) -> np.ndarray:
@@ -142,26 +161,36 @@ def cells(text: np.ndarray, low: int, high: int, at: int, length: int) -> tuple[
             mixed(hashes.of(a - begin, b + length - begin) + mixed(shape)), a, b, np.full(len(cell), at))
 
 
-def _places(key: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+def _places(key: int, search: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     name, context, low, high, at = found
+    name, context = (mixed(x + np.uint64(search)) for x in (name, context))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(low), key)), pa.array(name.view(np.int64)), pa.array(context.view(np.int64)),
-         pa.array(low), pa.array(high), pa.array(at)], PLACES.replace(" long", "").split(", "))
+        [pa.array(np.full(len(low), key)), pa.array(np.full(len(low), search, np.int32)), pa.array(name.view(np.int64)),
+         pa.array(context.view(np.int64)), pa.array(low), pa.array(high), pa.array(at)],
+        [column.split()[0] for column in PLACES.split(", ")])
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
+def _sampled(batches: Iterator[pa.RecordBatch], searches: Sequence[Search]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, text in zip(batch.column("key"), batch.column("text")):
-            for found in sample(units(text.as_py(), by_word), length):
-                yield _places(key.as_py(), found)
+            for i, s in enumerate(searches):
+                for found in sample(units(text.as_py(), s.by_word), s.length):
+                    yield _places(key.as_py(), i, found)
 
 
-def _cells(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
+def _opened(batches: Iterator[pa.RecordBatch], searches: Sequence[Search]) -> Iterator[tuple]:
+    """``key, search, units, range`` for every range that is open in a text."""
     for batch in batches:
         for key, text, ranges in zip(*(batch.column(c) for c in ("key", "text", "open"))):
-            text = units(text.as_py(), by_word)
-            for r in ranges.as_py():
-                yield _places(key.as_py(), cells(text, r["low"], r["high"], r["at"], length))
+            text, ranges = text.as_py(), ranges.as_py()
+            for i in sorted({r["search"] for r in ranges}):
+                counted = units(text, searches[i].by_word)
+                yield from ((key.as_py(), i, counted, r) for r in ranges if r["search"] == i)
+
+
+def _cells(batches: Iterator[pa.RecordBatch], searches: Sequence[Search]) -> Iterator[pa.RecordBatch]:
+    for key, i, text, r in _opened(batches, searches):
+        yield _places(key, i, cells(text, r["low"], r["high"], r["at"], searches[i].length))
 
 
 def together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
@@ -177,17 +206,14 @@ def together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator
         yield pa.concat_batches(held)
 
 
-def _single_starts(batches: Iterator[pa.RecordBatch], length: int, by_word: bool) -> Iterator[pa.RecordBatch]:
+def _single_starts(batches: Iterator[pa.RecordBatch], searches: Sequence[Search]) -> Iterator[pa.RecordBatch]:
     """Every start in the ranges ``open`` of a text, with the name of its string."""
-    for batch in batches:
-        for key, text, ranges in zip(*(batch.column(c) for c in ("key", "text", "open"))):
-            text = units(text.as_py(), by_word)
-            for low, high in ((r["low"], r["high"]) for r in ranges.as_py()):
-                starts = np.arange(high - low + 1)
-                names = Hashes(text[low:high + length]).of(starts, starts + length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), pa.array(np.full(len(starts), key.as_py())),
-                     pa.array(starts + low)], ["name", "key", "start"])
+    for key, i, text, r in _opened(batches, searches):
+        length, starts = searches[i].length, np.arange(r["high"] - r["low"] + 1)
+        names = mixed(Hashes(text[r["low"]:r["high"] + length]).of(starts, starts + length) + np.uint64(i))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names.view(np.int64)), pa.array(np.full(len(starts), key)),
+             pa.array(np.full(len(starts), i, np.int32)), pa.array(starts + r["low"])], ["name", "key", "search", "start"])
 
 
 def remove_ranges(text: bytes, low: np.ndarray, high: np.ndarray) -> tuple[bytes, int]:
@@ -200,130 +226,139 @@ def remove_ranges(text: bytes, low: np.ndarray, high: np.ndarray) -> tuple[bytes
     return b"".join(kept), len(begin)
 
 
-def _removed(batches: Iterator[pa.RecordBatch], length: int, words: int | None) -> Iterator[pa.RecordBatch]:
-    """Texts without the strings that start in ``ranges`` and the runs of words that start in ``runs``."""
-    for batch in batches:
+def without_repeats(text: F.Column, ranges: F.Column, searches: Sequence[Search], characters: bool = False) -> F.Column:
+    """``kept, n_spans`` of a text that has repeated starts; null if ``ranges`` is.
+
+    ``characters`` also drops what is left of a character that was cut in two.
+    """
+    kind = pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())])
+
+    def run(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text, ranges, runs in zip(*(batch.column(c) for c in ("text", "ranges", "runs"))):
-            text = text.as_py()
-            low, high = (ranges.values.field(i).to_numpy() for i in (0, 1))
-            high = high + length
-            if len(runs.values):
-                first, last = (runs.values.field(i).to_numpy() for i in (0, 1))
-                offsets = word_offsets(text)
-                low, high = np.append(low, offsets[first]), np.append(high, offsets[last + words])
-            rows.append(remove_ranges(text, low, high))
-        kept, gaps = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(kept, pa.binary()), pa.array(gaps, pa.int64())], ["key", "kept", "n_spans"])
+        for text, starts in zip(texts, found):
+            if not starts.is_valid:
+                rows.append(None)
+                continue
+            text, (search, first, last) = text.as_py(), (starts.values.field(i).to_numpy() for i in range(3))
+            low, high = first.copy(), last.copy()
+            for i, s in enumerate(searches):
+                own = search == i
+                if s.by_word and own.any():
+                    offsets = word_offsets(text)
+                    low[own], high[own] = offsets[first[own]], offsets[last[own] + s.length]
+                else:
+                    high[own] += s.length
+            kept, gaps = remove_ranges(text, low, high)
+            rows.append({"kept": kept.decode("utf-8", "ignore").encode() if characters else kept, "n_spans": gaps})
+        return pa.array(rows, kind)
+
+    return F.arrow_udf(run, "kept binary, n_spans long")(F.when(ranges.isNotNull(), text), ranges)
+
+
+def holding(places: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``places`` whose ``column`` is among ``values``, which has each value once and its number of rows ``n``.
+
+    Values of over a thousandth of all rows, so fewer than a thousand, are known to every
+    task; their rows need not meet in one.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    crowded = F.col(column).isin([r[0] for r in values.filter(
+        F.col("n") > max(total // 1000, CROWDED)).select(column).collect()])
+    probe = F.when(crowded, F.xxhash64("key", "search", "low")).otherwise(F.col(column))
+    known = values.select(F.col(column).alias("probe"), F.lit(True).alias("known"))
+    return (places.withColumn("probe", probe).join(known, "probe", "left")
+            .filter(crowded | F.col("known")).drop("probe", "known"))
 
 
-def settle(places: DataFrame, purpose: str) -> DataFrame:
-    """``key, whole, open`` per text: ranges of starts that all repeat, and those left to compare.
+def settle(places: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Ranges of starts that all repeat, and those left to compare, as rows like ``places``.
 
     ``places`` has the columns ``PLACES``.  Starts can only repeat where the ``name`` does, and
-    all of a range do where the ``context`` does.
+    all of a range do where the ``context`` does.  One of equal contexts is enough for others
+    to be compared with.
     """
-    places = written(places, purpose)
-    repeated = places.groupBy("name").count().filter("count > 1").select("name")
-    places = written(places.join(repeated, "name"), f"{purpose}-repeated")
-    contexts = places.groupBy("name", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "low")).alias("first"))
-    several = contexts.groupBy("name").agg((F.count("*") > 1).alias("several"))
-    marked = (places.join(contexts, ["name", "context"]).join(several, "name")
-              .withColumn("is_whole", F.col("copies") > 1)
-              # One of equal surroundings is enough for others to be compared with.
-              .withColumn("is_open", F.col("several") & (~F.col("is_whole") | (F.struct("key", "low") == F.col("first")))))
-    return marked.filter("is_whole or is_open").groupBy("key").agg(
-        F.collect_set(F.when(F.col("is_whole"), F.struct("low", "high"))).alias("whole"),
-        F.collect_set(F.when(F.col("is_open"), F.struct("low", "high", "at"))).alias("open"))
+    names = written(places.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1"), f"{purpose}-names")
+    repeated = written(holding(places, names, "name"), f"{purpose}-repeated")
+    rest = ["key", "search", "low", "high", "at"]
+    contexts = written(repeated.groupBy("name", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*rest)).alias("first")), f"{purpose}-contexts")
+    several = written(contexts.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1"), f"{purpose}-several")
+    copied = written(contexts.filter("copies > 1").groupBy("context").agg(F.sum("copies").alias("n")), f"{purpose}-copied")
+    return (holding(repeated, copied, "context").select(*rest),
+            holding(contexts.select("name", "first.*"), several, "name").select(*rest))
 
 
-NO_RANGES = "array<struct<low:long,high:long>>"
+def by_text(places: DataFrame, *columns: str) -> DataFrame:
+    """``key, ranges``: the places of each text, each once."""
+    return places.groupBy("key").agg(F.collect_set(F.struct(*columns)).alias("ranges"))
 
 
-def repeated_starts(texts: DataFrame, length: int, by_word: bool = False) -> DataFrame:
-    """``key, text, ranges``: where strings of ``length`` bytes or words start that repeat.
+def repeated_starts(texts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """``key, ranges``: where in each text the strings start that repeat, as ``search, low, high``.
 
-    ``texts`` has ``key`` and ``text``, as bytes.  ``length`` must be at least twice ``CELL``.
+    ``texts`` has ``key`` and ``text``, as bytes.  It is read several times.
     """
-    if length < 2 * CELL:
-        raise ValueError(f"length must be at least {2 * CELL}")
-    texts = texts.filter(F.octet_length("text") >= length)
-    ranges = settle(texts.mapInArrow(lambda b: together(_sampled(b, length, by_word)), PLACES), "places")
-    affected = written(texts.join(ranges, "key"), "affected-texts")
-
-    unsettled = affected.filter(F.size("open") > 0)
-    ranges = written(settle(unsettled.mapInArrow(lambda b: together(_cells(b, length, by_word)), PLACES), "cells"), "cell-ranges")
+    rows = "search", "low", "high"
+    whole, left = settle(texts.mapInArrow(lambda b: together(_sampled(b, searches)), PLACES), "places")
+    unsettled = written(texts.join(by_text(left, *rows, "at").withColumnRenamed("ranges", "open"), "key"), "unsettled-texts")
+
+    cut = written(unsettled.mapInArrow(lambda b: together(_cells(b, searches)), PLACES), "cells")
+    more, left = settle(cut, "cells")
     starts = written(
-        unsettled.select("key", "text").join(ranges.filter(F.size("open") > 0).select("key", "open"), "key")
-        .mapInArrow(lambda b: together(_single_starts(b, length, by_word)), "name long, key long, start long"), "starts")
+        unsettled.select("key", "text").join(by_text(left, *rows).withColumnRenamed("ranges", "open"), "key")
+        .mapInArrow(lambda b: together(_single_starts(b, searches)), "name long, key long, search int, start long"), "starts")
     place = F.struct("key", "start")
-    twice = starts.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("name")
-    single = starts.join(twice, "name").groupBy("key").agg(F.collect_set(F.struct(
-        F.col("start").alias("low"), F.col("start").alias("high"))).alias("ranges"))
-    more = (ranges.select("key", F.col("whole").alias("ranges")).unionByName(single)
-            .groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("more")))
-    none = F.array().cast(NO_RANGES)
-    return (affected.select("key", "text", "whole").join(more, "key", "left")
-            .select("key", "text", F.concat("whole", F.coalesce("more", none)).alias("ranges"))
-            .filter(F.size("ranges") > 0))
-
-
-def repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
-    """``key, kept, n_spans`` of each text that loses bytes.
-
-    Every byte is removed that lies in a ``length``-byte string which also starts
-    elsewhere, in the same text or another.  With ``words``, so is every word in a run
-    of that many which also occurs elsewhere, with any white space between them; the
-    white space after the word goes too.  ``key`` is :func:`text_key` of the text,
-    ``kept`` its other bytes, ``n_spans`` the number of gaps.
-    """
-    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
-    none = F.array().cast(NO_RANGES)
-    found = repeated_starts(texts, length).withColumn("runs", none)
-    if words is not None:
-        runs = repeated_starts(texts, words, by_word=True).select(
-            "key", "text", none.alias("ranges"), F.col("ranges").alias("runs"))
-        found = found.unionByName(runs).groupBy("key").agg(
-            F.any_value("text").alias("text"),
-            *[F.flatten(F.collect_list(c)).alias(c) for c in ("ranges", "runs")])
-    return found.mapInArrow(lambda b: _removed(b, length, words), "key long, kept binary, n_spans long")
+    twice = written(starts.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("n"))
+                    .filter("a <> b").select("name", "n"), "repeated-starts")
+    single = holding(starts.withColumnRenamed("start", "low"), twice, "name").withColumn("high", F.col("low"))
+    return by_text(reduce(DataFrame.unionByName, [x.select("key", *rows) for x in (whole, more, single)]), *rows)
 
 
 def text_key(text_col: str):
     return F.xxhash64(F.col(text_col).cast("binary"))
 
 
+def with_repeats(docs: DataFrame, searches: Sequence[Search], text_col: str) -> DataFrame:
+    """Each of ``docs`` as ``row``, its text's bytes ``text``, and ``ranges`` of repeated starts or null."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
+    least = min(s.length for s in searches)  # a word has at least one byte
+    found = repeated_starts(rows.select("key", "text").filter(F.octet_length("text") >= least), searches)
+    return rows.drop("text").join(found, "key", "left").withColumn("text", F.col("row")[text_col].cast("binary"))
+
+
 def strip_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
-    """``docs`` without the bytes that :func:`repeated_strings` removes; all rows stay.
+    """``docs`` without the text that repeats; all rows stay.
 
-    Bytes of a character that is cut in two are dropped.  Null texts stay null.
+    Every byte is removed that lies in a ``length``-byte string which also starts
+    elsewhere, in the same text or another.  With ``words``, so is every word in a run
+    of that many which also occurs elsewhere, with any white space between them; the
+    white space after the word goes too.  Bytes of a character that is cut in two are
+    dropped.  Null texts stay null.
     """
-    kept = repeated_strings(docs, length, text_col, words).groupBy("key").agg(F.any_value("kept").alias("kept"))
-    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                         text_key(text_col).alias("key")).join(kept, "key", "left")
-    decoded = F.pandas_udf(lambda x: x.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")
-    text = F.when(F.col("kept").isNull(), F.col("row")[text_col]).otherwise(decoded("kept"))
-    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    searches = [Search(length)] + ([Search(words, by_word=True)] if words is not None else [])
+    cut = with_repeats(docs, searches, text_col).withColumn(
+        "cut", without_repeats(F.col("text"), F.col("ranges"), searches, characters=True))
+    text = F.when(F.col("ranges").isNull(), F.col("row")[text_col]).otherwise(F.col("cut.kept").cast("string"))
+    return cut.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeats_report(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every row.
 
-    See :func:`repeated_strings` for what is removed.  A null text is empty; texts
+    See :func:`strip_repeats` for what is removed.  A null text is empty; texts
     shorter than ``length`` lose nothing; repeated rows lose everything if they are
     long enough.  An empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("key"),
-                       F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
-    changed = (repeated_strings(docs, length, text_col)
-               .select("key", F.octet_length("kept").alias("left"), "n_spans", F.sha2("kept", 256).alias("kept_sha"))
-               .distinct())
-    return rows.join(changed, "key", "left").select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha", "sha").alias("kept_sha256"))
+    searches = [Search(length)]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    cut = with_repeats(rows, searches, "text").withColumn(
+        "cut", without_repeats(F.col("text"), F.col("ranges"), searches))
+    kept = F.coalesce("cut.kept", "text")
+    return cut.select(
+        "row.doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        (F.octet_length("text") - F.octet_length(kept)).cast("long").alias("n_removed"),
+        F.coalesce("cut.n_spans", F.lit(0)).cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
