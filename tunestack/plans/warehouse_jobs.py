@@ -17,6 +17,7 @@ from tunestack.operators import clean as C
 from tunestack.operators import extract as E
 from tunestack.operators import load as L
 from tunestack.operators.genre_refresh import refresh_item_genres
+from tunestack.operators.merge import merge_artists, merge_genres
 from tunestack.operators.repair import repair
 from tunestack.plans.ingest_jobs import feed_rejects, gazetteer, marked_sales, page_fields, write_rejects
 from tunestack.session import fresh_folder
@@ -104,6 +105,23 @@ def warehouse_repair_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     return repair(open_warehouse(spark, data_dir, warehouse_dir))
 
 
+def loaded_warehouse(spark, data_dir, warehouse_dir=None) -> Warehouse:
+    """The warehouse once the whole feed is in it."""
+    wh = open_warehouse(spark, data_dir, warehouse_dir)
+    L.load_batch(clean_batch(spark, data_dir), wh, fixed_input=True)
+    return wh
+
+
+def genre_merge_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
+    """Load the feed, then merge genres that differ only in spelling."""
+    return merge_genres(loaded_warehouse(spark, data_dir, warehouse_dir))
+
+
+def artist_merge_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
+    """Load the feed, then merge artists stored under several names by the releases they share."""
+    return merge_artists(loaded_warehouse(spark, data_dir, warehouse_dir))
+
+
 def item_genre_refresh_job(spark, data_dir, warehouse_dir=None) -> DataFrame:
     """Correct the genres of stored items from the pages behind the feed's clean sales."""
     clean = L.fixed(C.clean_rows(marked_sales(spark, data_dir)))

@@ -93,7 +93,7 @@ SALE_IDENTITY = T.StructType([
     T.StructField("sale_check", T.LongType()),
 ])
 
-# Work tables of the store: ids that a repair replaced, and days that gained sales
+# Work tables of the store: ids that a repair or merge replaced, names that a merge did, and days that gained sales
 # (``gain_id`` names the load) until their reports are rebuilt.
 WAREHOUSE |= {
     "replaced_id": T.StructType([
@@ -101,6 +101,11 @@ WAREHOUSE |= {
         T.StructField("removed_id", T.LongType()),
         T.StructField("kept_id", T.LongType()),
     ]),
+    "replaced_name": T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("removed_name", T.StringType()),
+        T.StructField("kept_name", T.StringType()),
+    ]),
     "gained_day": T.StructType([
         T.StructField("gain_id", T.StringType()),
         T.StructField("report_date", T.DateType()),
