@@ -47,6 +47,16 @@ def test_latest_good_page_per_url_and_parse(spark):
     assert got == {"u1": (["new"], None)}
 
 
+def test_pages_reach_python_in_small_batches_and_are_parsed_once(spark, capsys):
+    pages = spark.range(300).selectExpr("concat('u', id) url", """concat('<a class="tag">', id, '</a>') html""")
+    parsed = parse_pages(pages)
+    assert {(r.url, *r.tags, r.title) for r in parsed.collect()} == {(f"u{i}", str(i), None) for i in range(300)}
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1  # Arrow would send 10,000 whole pages at once
+    assert "Arrow" not in plan and "Pandas" not in plan
+
+
 def test_fetch_with_injected_fetcher(spark):
     urls = spark.createDataFrame([("https://a.example/x",), ("https://b.example/y",)], "url string")
 
