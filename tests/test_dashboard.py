@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,20 @@ def test_series_from_counts_equal_series_from_sale_rows(spark, small_dir, odd_di
     some = [r.name for r in named.select("name").distinct().limit(2).collect()]
     assert same(D.daily_sales_series_job(spark, data_dir, kind=kind, names=some),
                 X.daily_sales_series(named, some))
+
+
+def test_sales_are_dealt_by_key_before_they_are_deduplicated(spark, capsys):
+    at = dt.datetime(2025, 6, 1)
+    rows = [(*row, "x", "Peru", at, "Song") for row in ((2, 1, "b.jpg", 5), (1, 2, "c.jpg", 5), (3, 1, "a.jpg", 6))]
+    detail = spark.createDataFrame(rows, "sale_id long, item_type long, item_image string, amount long, "
+                                         "artist string, country string, sale_time timestamp, item_name string")
+    dedup = X.sale_dedup(detail)
+    dedup.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]  # nothing is grouped where rows were joined
+    X.item_latest_price(dedup).explain()
+    plan = capsys.readouterr().out
+    assert "item_image" not in plan[:plan.index("Scan")]
+    assert {(r.sale_id, r.item_type, r.item_image, r.amount) for r in dedup.collect()} == {
+        (1, 2, "c.jpg", 5), (3, 1, "a.jpg", 6)}

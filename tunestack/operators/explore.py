@@ -22,10 +22,16 @@ KINDS = ("item", "artist", "genre")
 
 def sale_dedup(detail: DataFrame) -> DataFrame:
     """One row per (artist, amount, country, sale_time, item_name), from the
-    row with the lowest sale_id; the genre is dropped."""
+    row with the lowest sale_id; the genre is dropped.
+
+    Hardly any rows merge, so they are dealt by the key first: grouping them where they
+    were joined would only sort a hot item's sales, texts included, in one task.
+    ``sale_id`` has its own minimum, so profiles that need no image don't carry it; as a
+    struct it is grouped by sorting, which takes less memory here than hash maps.
+    """
     best = F.min(F.struct("sale_id", "item_type", "item_image")).alias("best")
-    return (detail.groupBy(*DEDUP_KEY).agg(best)
-            .select(F.col("best.sale_id").alias("sale_id"), "sale_time", "amount", "country",
+    return (detail.repartition(*DEDUP_KEY).groupBy(*DEDUP_KEY).agg(F.min(F.struct("sale_id")).alias("first"), best)
+            .select("first.sale_id", "sale_time", "amount", "country",
                     "item_name", F.col("best.item_type").alias("item_type"),
                     F.col("best.item_image").alias("item_image"), "artist"))
 
