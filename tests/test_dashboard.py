@@ -75,3 +75,9 @@ def test_sales_are_dealt_by_key_before_they_are_deduplicated(spark, capsys):
     assert "item_image" not in plan[:plan.index("Scan")]
     assert {(r.sale_id, r.item_type, r.item_image, r.amount) for r in dedup.collect()} == {
         (1, 2, "c.jpg", 5), (3, 1, "a.jpg", 6)}
+
+
+def test_sales_stream_past_their_items(spark, small_dir, capsys):
+    tables = SnapshotTables(spark, small_dir)
+    V.detail_view(tables.table("sale_event"), tables, with_genre=False).explain()
+    assert "ShuffledHashJoin [item_id" in capsys.readouterr().out  # a hot item's sales are not sorted in one task

@@ -113,10 +113,13 @@ def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = Non
     With ``with_genre`` one row per sale and distinct genre; without it one
     row per sale whose item has a genre (the view before the genre fan-out,
     which is all that the de-duplicated profiles need).
+
+    The items of a partition are hashed and the sales stream past them.  Sorting the sales
+    for the join would take memory for all that a task gets, most of it for a hot item.
     """
     items = named_items(tables, item_names, artist, with_genres=with_genre)
     found = (sales.select("sale_id", "sale_time", "amount", "item_id", "country_id")
-             .join(items, "item_id").join(_countries(tables), "country_id"))
+             .join(items.hint("shuffle_hash"), "item_id").join(_countries(tables), "country_id"))
     columns = [c for c in DETAIL_COLUMNS if c != "genre"]
     return found.select(*columns, F.explode("genres").alias("genre")) if with_genre else found.select(*columns)
 
