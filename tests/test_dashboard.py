@@ -81,3 +81,16 @@ def test_sales_stream_past_their_items(spark, small_dir, capsys):
     tables = SnapshotTables(spark, small_dir)
     V.detail_view(tables.table("sale_event"), tables, with_genre=False).explain()
     assert "ShuffledHashJoin [item_id" in capsys.readouterr().out  # a hot item's sales are not sorted in one task
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_artist_genre_counts_equal_counted_view_rows(spark, small_dir, odd_dir, which, capsys):
+    data_dir = small_dir if which == "small" else odd_dir
+    tables = SnapshotTables(spark, data_dir)
+    sales = tables.table("sale_event")
+    rows = V.detail_view(sales, tables).groupBy("artist", "genre").agg(F.count(F.lit(1)).alias("rows"))
+    counts = V.artist_genre_counts(sales, tables)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    D.artist_summary_job(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "partial_count(1)" in plan[plan.index("Generate explode"):]  # sales are counted before they meet genres

@@ -92,17 +92,16 @@ def item_summary(dedup: DataFrame) -> DataFrame:
                     F.col("first.item_image").alias("item_image")))
 
 
-def _most(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Per ``group`` the ``value`` with most rows, ties to the smaller value."""
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+def _most(counts: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Per ``group`` the ``value`` with most ``rows``, ties to the smaller value."""
     return (counts.groupBy(group)
-            .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col(value).alias("v"))).alias("m"))
+            .agg(F.min(F.struct((-F.col("rows")).alias("neg"), F.col(value).alias("v"))).alias("m"))
             .select(group, F.col("m.v").alias(out)))
 
 
-def artist_summary(dedup: DataFrame, detail: DataFrame) -> DataFrame:
+def artist_summary(dedup: DataFrame, genre_counts: DataFrame) -> DataFrame:
     """Revenue and top country from de-duplicated rows; top genre from the
-    genre-level detail rows (before de-duplication).
+    (artist, genre, rows) counts of the detail rows before de-duplication.
 
     Revenue and top country come from one pass: per (artist, country) counts
     and cents, then per artist their sum and the country with most rows.
@@ -113,7 +112,7 @@ def artist_summary(dedup: DataFrame, detail: DataFrame) -> DataFrame:
         dollars(F.sum("cents")).alias("revenue"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("country").alias("v"))).alias("m"))
     return (by_artist.select("artist", "revenue", F.col("m.v").alias("top_country"))
-            .join(_most(detail, "artist", "genre", "top_genre"), "artist", "left")
+            .join(_most(genre_counts, "artist", "genre", "top_genre"), "artist", "left")
             .select("artist", "revenue", "top_country", "top_genre"))
 
 

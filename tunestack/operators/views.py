@@ -124,6 +124,18 @@ def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = Non
     return found.select(*columns, F.explode("genres").alias("genre")) if with_genre else found.select(*columns)
 
 
+def artist_genre_counts(sales: DataFrame, tables, artist: str | None = None) -> DataFrame:
+    """(artist, genre, rows): how many rows of :func:`detail_view` each pair has.
+
+    The facts are counted per (item, country) first, as in :func:`country_genre_counts`.
+    """
+    per_item = sales.groupBy("item_id", "country_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_item.join(_countries(tables), "country_id")
+            .join(named_items(tables, artist=artist, with_genres=True), "item_id")
+            .select("artist", F.explode("genres").alias("genre"), "n")
+            .groupBy("artist", "genre").agg(F.sum("n").alias("rows")))
+
+
 def country_genre_view(sales: DataFrame, tables) -> DataFrame:
     """(country, genre) once per sale and distinct genre of its item."""
     return (sales.join(item_genre_names(tables).repartition("genres"), "item_id")

@@ -117,8 +117,7 @@ def item_genres_top3_job(spark, data_dir, start=None, end=None, item_name=None,
 
 def artist_summary_job(spark, data_dir, start=None, end=None, artist=None, warehouse_dir=None) -> DataFrame:
     tables, sales, dedup = _dedup(spark, data_dir, start, end, artist=artist, warehouse_dir=warehouse_dir)
-    detail = V.detail_view(sales, tables, artist=artist)
-    return X.artist_summary(dedup, detail)
+    return X.artist_summary(dedup, V.artist_genre_counts(sales, tables, artist))
 
 
 def artist_top_items_job(spark, data_dir, start=None, end=None, artist=None, warehouse_dir=None) -> DataFrame:
