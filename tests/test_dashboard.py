@@ -77,6 +77,15 @@ def test_sales_are_dealt_by_key_before_they_are_deduplicated(spark, capsys):
         (1, 2, "c.jpg", 5), (3, 1, "a.jpg", 6)}
 
 
+@pytest.mark.parametrize("job", [D.artist_top_items_job])
+def test_more_sales_make_more_tasks(spark, small_dir, monkeypatch, capsys, job):
+    sales = SnapshotTables(spark, small_dir).table("sale_event").where("sale_time is not null").count()
+    monkeypatch.setattr(X, "SALES_PER_TASK", sales // 20)
+    job(spark, small_dir).explain()
+    tasks = -(-sales // (sales // 20))
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out  # not the session's number of partitions
+
+
 def test_sales_stream_past_their_items(spark, small_dir, capsys):
     tables = SnapshotTables(spark, small_dir)
     V.detail_view(tables.table("sale_event"), tables, with_genre=False).explain()

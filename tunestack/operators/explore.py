@@ -8,6 +8,7 @@ Per-group rankings run on already-aggregated rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -18,9 +19,11 @@ from tunestack.functions.text import country_alias
 
 DEDUP_KEY = ["artist", "amount", "country", "sale_time", "item_name"]
 KINDS = ("item", "artist", "genre")
+#: Sales that one task compares with each other when repeats are removed.
+SALES_PER_TASK = 250_000
 
 
-def sale_dedup(detail: DataFrame) -> DataFrame:
+def sale_dedup(detail: DataFrame, sales: int | None = None) -> DataFrame:
     """One row per (artist, amount, country, sale_time, item_name), from the
     row with the lowest sale_id; the genre is dropped.
 
@@ -28,9 +31,15 @@ def sale_dedup(detail: DataFrame) -> DataFrame:
     were joined would only sort a hot item's sales, texts included, in one task.
     ``sale_id`` has its own minimum, so profiles that need no image don't carry it; as a
     struct it is grouped by sorting, which takes less memory here than hash maps.
+
+    A task keeps all keys it gets in memory.  ``sales`` says how many rows there may be, so
+    that more of them make more tasks, not larger ones; without it the session's number of
+    shuffle partitions holds.
     """
+    tasks = [] if sales is None else [max(1, math.ceil(sales / SALES_PER_TASK))]
     best = F.min(F.struct("sale_id", "item_type", "item_image")).alias("best")
-    return (detail.repartition(*DEDUP_KEY).groupBy(*DEDUP_KEY).agg(F.min(F.struct("sale_id")).alias("first"), best)
+    return (detail.repartition(*tasks, *DEDUP_KEY).groupBy(*DEDUP_KEY)
+            .agg(F.min(F.struct("sale_id")).alias("first"), best)
             .select("first.sale_id", "sale_time", "amount", "country",
                     "item_name", F.col("best.item_type").alias("item_type"),
                     F.col("best.item_image").alias("item_image"), "artist"))

@@ -59,9 +59,7 @@ def country_genre_view_job(spark, data_dir, start=None, end=None, warehouse_dir=
 
 
 def sale_dedup_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
-    tables, sales = _range(spark, data_dir, start, end, warehouse_dir=warehouse_dir)
-    names = None if item_name is None else [item_name]
-    return X.sale_dedup(V.detail_view(sales, tables, item_names=names, with_genre=False))
+    return _dedup(spark, data_dir, start, end, item_name, warehouse_dir=warehouse_dir)[2]
 
 
 def _named_counts(tables, sales, kind: str) -> DataFrame:
@@ -85,7 +83,7 @@ def _dedup(spark, data_dir, start, end, item_name=None, artist=None, warehouse_d
     tables, sales = _range(spark, data_dir, start, end, warehouse_dir=warehouse_dir)
     names = None if item_name is None else [item_name]
     detail = V.detail_view(sales, tables, item_names=names, artist=artist, with_genre=False)
-    return tables, sales, X.sale_dedup(detail)
+    return tables, sales, X.sale_dedup(detail, sales.count())
 
 
 def item_hourly_profile_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
