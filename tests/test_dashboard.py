@@ -77,7 +77,7 @@ def test_sales_are_dealt_by_key_before_they_are_deduplicated(spark, capsys):
         (1, 2, "c.jpg", 5), (3, 1, "a.jpg", 6)}
 
 
-@pytest.mark.parametrize("job", [D.artist_top_items_job, D.item_hourly_profile_job])
+@pytest.mark.parametrize("job", [D.artist_top_items_job, D.item_hourly_profile_job, D.item_top_countries_job])
 def test_more_sales_make_more_tasks(spark, small_dir, monkeypatch, capsys, job):
     sales = SnapshotTables(spark, small_dir).table("sale_event").where("sale_time is not null").count()
     monkeypatch.setattr(X, "SALES_PER_TASK", sales // 20)
