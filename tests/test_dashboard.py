@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,21 @@ def test_more_sales_make_more_tasks(spark, small_dir, monkeypatch, capsys, job):
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out  # not the session's number of partitions
 
 
+@pytest.mark.parametrize("job", [D.item_hourly_profile_job])
+def test_more_sales_make_more_tasks_of_the_join(spark, small_dir, monkeypatch, capsys, job):
+    few = sorted(map(tuple, job(spark, small_dir).collect()))
+    sales = SnapshotTables(spark, small_dir).table("sale_event").where("sale_time is not null")
+    total = sales.count()
+    monkeypatch.setattr(V, "SALES_PER_JOIN", total // 30)
+    assert sales.groupBy("item_id").count().where(f"count > {total // 30}").count()  # more than one task's share
+    many = job(spark, small_dir)
+    many.explain()
+    plan = capsys.readouterr().out
+    tasks = -(-total // (total // 30))
+    assert len(re.findall(rf"hashpartitioning\(item_id#\d+L, piece#\d+L, {tasks}\)", plan)) == 2
+    assert sorted(map(tuple, many.collect())) == few
+
+
 def test_sales_stream_past_their_items(spark, small_dir, capsys):
     tables = SnapshotTables(spark, small_dir)
     V.detail_view(tables.table("sale_event"), tables, with_genre=False).explain()

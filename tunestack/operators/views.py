@@ -10,6 +10,7 @@ shuffled for it.  So the items' side ends with a step that deals it by another c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from tunestack.operators.report import distinct_links
 
 DETAIL_COLUMNS = ["sale_id", "sale_time", "amount", "item_id", "country_id", "country",
                   "item_name", "item_type", "item_image", "artist", "genre"]
+#: Sales that one task joins to their items when the number of sales is known.
+SALES_PER_JOIN = 1_000_000
 
 
 def _items(tables, item_names: Iterable[str] | None = None) -> DataFrame:
@@ -106,8 +109,23 @@ def genre_sales_view(sales: DataFrame, tables) -> DataFrame:
                                                                         F.explode("genres").alias("genre"))
 
 
+def dealt_evenly(sales: DataFrame, items: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """``sales`` and ``items`` with a ``piece`` to join by, dealt so that ``total`` sales make even tasks.
+
+    An item with many sales has them in several pieces and its own row once for each.  The
+    list of such items is broadcast: it has at most four for each task.
+    """
+    tasks, size = math.ceil(total / SALES_PER_JOIN), math.ceil(SALES_PER_JOIN / 4)
+    hot = F.broadcast(sales.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size)
+                      .select("item_id", F.ceil(F.col("n") / size).alias("pieces")))
+    pieces = F.coalesce("pieces", F.lit(1))
+    sales = sales.join(hot, "item_id", "left").withColumn("piece", F.pmod(F.xxhash64("sale_id", "sale_time"), pieces))
+    items = items.join(hot, "item_id", "left").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return tuple(side.drop("pieces").repartition(tasks, "item_id", "piece") for side in (sales, items))
+
+
 def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = None,
-                artist: str | None = None, with_genre: bool = True) -> DataFrame:
+                artist: str | None = None, with_genre: bool = True, total: int | None = None) -> DataFrame:
     """Sale details for chosen item names and/or one artist (case-insensitive).
 
     With ``with_genre`` one row per sale and distinct genre; without it one
@@ -116,10 +134,16 @@ def detail_view(sales: DataFrame, tables, item_names: Iterable[str] | None = Non
 
     The items of a partition are hashed and the sales stream past them.  Sorting the sales
     for the join would take memory for all that a task gets, most of it for a hot item.
+
+    A task may still keep all rows that it hands on to a following shuffle.  ``total`` says how
+    many sales there are, so that more of them make more tasks; without it the session's
+    number of shuffle partitions holds.
     """
     items = named_items(tables, item_names, artist, with_genres=with_genre)
-    found = (sales.select("sale_id", "sale_time", "amount", "item_id", "country_id")
-             .join(items.hint("shuffle_hash"), "item_id").join(_countries(tables), "country_id"))
+    sales, key = sales.select("sale_id", "sale_time", "amount", "item_id", "country_id"), ["item_id"]
+    if total is not None and total > SALES_PER_JOIN:
+        (sales, items), key = dealt_evenly(sales, items, total), ["item_id", "piece"]
+    found = sales.join(items.hint("shuffle_hash"), key).join(_countries(tables), "country_id")
     columns = [c for c in DETAIL_COLUMNS if c != "genre"]
     return found.select(*columns, F.explode("genres").alias("genre")) if with_genre else found.select(*columns)
 

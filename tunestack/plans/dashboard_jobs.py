@@ -82,8 +82,9 @@ def top_daily_series_job(spark, data_dir, start=None, end=None, kind: str = "ite
 def _dedup(spark, data_dir, start, end, item_name=None, artist=None, warehouse_dir=None):
     tables, sales = _range(spark, data_dir, start, end, warehouse_dir=warehouse_dir)
     names = None if item_name is None else [item_name]
-    detail = V.detail_view(sales, tables, item_names=names, artist=artist, with_genre=False)
-    return tables, sales, X.sale_dedup(detail, sales.count())
+    total = sales.count()
+    detail = V.detail_view(sales, tables, item_names=names, artist=artist, with_genre=False, total=total)
+    return tables, sales, X.sale_dedup(detail, total)
 
 
 def item_hourly_profile_job(spark, data_dir, start=None, end=None, item_name=None, warehouse_dir=None) -> DataFrame:
