@@ -87,7 +87,7 @@ def test_more_sales_make_more_tasks(spark, small_dir, monkeypatch, capsys, job):
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out  # not the session's number of partitions
 
 
-@pytest.mark.parametrize("job", [D.item_hourly_profile_job])
+@pytest.mark.parametrize("job", [D.item_hourly_profile_job, D.item_top_countries_job])
 def test_more_sales_make_more_tasks_of_the_join(spark, small_dir, monkeypatch, capsys, job):
     few = sorted(map(tuple, job(spark, small_dir).collect()))
     sales = SnapshotTables(spark, small_dir).table("sale_event").where("sale_time is not null")
