@@ -14,6 +14,7 @@ from tunestack.plans import stream_jobs as S
 from tunestack.plans import warehouse_jobs as W
 from tunestack.plans.ingest_jobs import feed_events, marked_sales
 from tunestack.streaming import metrics as M
+from tunestack.streaming import waiting as P
 
 
 def land(spark, small_dir, landing, lo, hi):
@@ -123,3 +124,34 @@ def test_sales_wait_for_their_page(spark, small_dir, scratch):
     reasons = spark.read.parquet(f"{scratch}/run/rejects")
     assert reasons.count() == reasons.select("sale_id", "sale_check").distinct().count() > 0
     assert reasons.where("reason in ('title', 'genres')").count() == 0
+
+
+def test_a_sale_gets_the_first_usable_page_from_its_polling_on(spark):
+    # Made up for the test: all orders of usable (u) and unusable (-) fetches at times 10, 20, 30 and 40.
+    fetches = {f"{n:04b}".replace("1", "u").replace("0", "-"): (10, 20, 30, 40) for n in range(16)}
+    polls = [None, 5, 10, 15, 20, 29, 30, 35, 40, 45]
+    versions = spark.createDataFrame([(url, t, "title" if url[i] == "u" else None)
+                                      for url, times in fetches.items() for i, t in enumerate(times)],
+                                     "url string, fetched_at int, clean_title string")
+    sales = spark.createDataFrame([(url, p) for url in [*fetches, None, "no page"] for p in polls],
+                                  "url string, polled_at int")
+    found = sales.join(P.usable_periods(versions), P.served(), "left").select("url", "polled_at", "fetched_at")
+
+    def expected(url, polled):
+        """The first version that is usable at or after the polling: one still valid then, or a later one."""
+        ends = (20, 30, 40, None)
+        if url not in fetches:
+            return None
+        if polled is None:
+            return 40 if url[3] == "u" else None
+        return next((t for t, end, u in zip(fetches[url], ends, url) if u == "u" and (end is None or end > polled)), None)
+
+    assert sorted(rows(found), key=repr) == sorted(
+        [(url, p, expected(url, p)) for url in [*fetches, None, "no page"] for p in polls], key=repr)
+
+
+def test_late_sales_meet_their_moments_once(spark, small_dir):
+    """The result joins the new facts with their moments, items, artists and countries, and nothing twice."""
+    facts = S.late_page_ingest_job(spark, small_dir)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join ") == 4

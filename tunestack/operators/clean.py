late_page_ingest: find each sale's page version in one join

Symptom: late_page_ingest shuffled 964 MB for 0.07 GB of input; every sale went through the network about ten times.
Evidence: Choosing a page joined each sale with all later versions, grouped the pairs, and joined the choice back twice; the result then joined the new facts with themselves.
Fix: Each usable page version now has the period of polling times that it serves. Periods don't overlap, so one join gives a sale its version, and the result carries both moments along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1753 -> 1484 s, shuffle 9.12 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.35 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 310 MB; at 6 GB of input CPU 7268 -> 5881 s, shuffle 63.66 -> 36.09 GB, spill 0.62 -> 0.26 GB, read 8.33 -> 8.26 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 1611 -> 1512 MB; with hot keys, at 1 GB of input CPU 1713 -> 1594 s, shuffle 9.10 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.36 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 403 -> 310 MB.

@@ -9,7 +9,9 @@ threshold, so checking a tag costs one hash lookup per word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.functions import text
@@ -87,10 +89,14 @@ def page_info(page_fields: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return title_clean(page_fields.select("url", "title")).join(genres, "url")
 
 
-def mark_rejects(records: DataFrame, pages: DataFrame, round_cents: bool = False) -> DataFrame:
+def mark_rejects(records: DataFrame, pages: DataFrame, round_cents: bool = False, on: str | Column = "url",
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Sale records with cleaned fields and ``reason``: the first null cleaned
-    field (null reason = clean).  ``pages`` is :func:`page_info` output."""
-    joined = records.join(pages, "url", "left")
+    field (null reason = clean).  ``pages`` is :func:`page_info` output.
+
+    ``on`` tells which page a record belongs to, one at most; ``keep`` names
+    further columns of the pages to keep."""
+    joined = records.join(pages, on, "left")
     cleaned = joined.select(
         "poll_id", "item_pos", "sale_id", "sale_check", "polled_at",
         to_cents("amount_paid_usd", round_cents).alias("cents"),
@@ -98,7 +104,7 @@ def mark_rejects(records: DataFrame, pages: DataFrame, round_cents: bool = False
         text.clean_artist("artist").alias("artist"),
         "at", "type", "image", "url",
         F.col("clean_title").alias("title"),
-        "genres")
+        "genres", *keep)
     reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in CLEAN_FIELDS])
     return cleaned.withColumn("reason", reason)
 

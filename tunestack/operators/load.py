@@ -263,11 +263,14 @@ def load_batch(clean: DataFrame, wh, fixed_input: bool = False) -> LoadResult:
     return LoadResult(added, new_items, new_facts, fixed(rejects))
 
 
-def describe_facts(facts: DataFrame, wh) -> DataFrame:
-    """Facts with their item name, lower-case artist, type id and country name."""
+def describe_facts(facts: DataFrame, wh, *more: str) -> DataFrame:
+    """Facts with their item name, lower-case artist, type id and country name.
+
+    ``more`` names further columns of the facts to keep.
+    """
     item = wh.table("item").select("item_id", "item_name", "artist_id", "item_type_id")
     artist = wh.table("artist").select("artist_id", "artist_name")
     country = wh.table("country").select("country_id", "country")
     return (facts.join(item, "item_id").join(artist, "artist_id").join(country, "country_id")
             .select("sale_id", "sale_time", "amount", "item_name", "artist_name",
-                    "item_type_id", "country"))
+                    "item_type_id", "country", *more))

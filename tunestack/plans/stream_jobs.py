@@ -88,7 +88,7 @@ def late_page_ingest_job(spark, data_dir, warehouse_dir=None, feed_path=None, pa
     P.add_new(hopeless, f"{run_dir}/rejects")
     if facts is None:
         return spark.createDataFrame([], LOADED)
-    return L.describe_facts(facts, wh).join(facts.select("sale_id", "arrived_at", "loaded_at"), "sale_id")
+    return L.describe_facts(facts, wh, "arrived_at", "loaded_at")
 
 
 def stream_daily_metrics_job(spark, data_dir, feed_path=None,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.operators import clean as C
@@ -53,18 +53,27 @@ def land(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], folder: s
             .trigger(availableNow=True).start())
 
 
-def first_usable(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """``sale_id, sale_check, loaded_at, version``: when each sale's page was first usable, and which.
+def usable_periods(versions: DataFrame) -> DataFrame:
+    """The usable page versions, each with the polling times ``since`` .. ``until`` of the sales that it serves.
+
+    Their URL is ``page_url``, to be joined with sales by :func:`served`.
 
     ``versions`` has the usable ones and the others, with ``clean_title`` null; each counts
-    from its fetch until the next good fetch of its URL.
+    from its fetch until the next good fetch of its URL.  A sale polled while no usable one
+    counts waits for the next, so a period begins where that of the usable version before ends.
+    """
+    by_time = Window.partitionBy("url").orderBy("fetched_at")
+    usable = versions.withColumn("until", F.lead("fetched_at").over(by_time)).where("clean_title is not null")
+    return usable.withColumn("since", F.lag("until").over(by_time)).withColumnRenamed("url", "page_url")
+
+
+def served() -> Column:
+    """Whether a page version serves a sale: one at most does, as the periods of a URL don't overlap.
+
+    A sale without a polling time has the last version of its page.
     """
-    following = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at"))
-    usable = versions.withColumn("until", following).where("clean_title is not null")
-    moment = F.greatest("polled_at", "fetched_at").alias("loaded_at")
-    return (sales.join(usable.select("url", "fetched_at", "until", "version"), "url")
-            .where(F.col("until").isNull() | (F.col("until") > F.col("polled_at")))
-            .groupBy(*SALE).agg(F.min(F.struct(moment, "version")).alias("first")).select(*SALE, "first.*"))
+    return ((F.col("url") == F.col("page_url")) & (F.col("until").isNull() | (F.col("until") > F.col("polled_at")))
+            & F.coalesce(F.col("polled_at") >= F.col("since"), F.lit(True)))
 
 
 def load_ready(records: DataFrame, versions: DataFrame, gazetteer: DataFrame, wh: Warehouse
@@ -77,17 +86,17 @@ def load_ready(records: DataFrame, versions: DataFrame, gazetteer: DataFrame, wh
     rest = [c for c in records.columns if c not in (*SALE, "polled_at")]
     sales = L.fixed(records.groupBy(*SALE).agg(F.min(F.struct("polled_at", *rest)).alias("s")).select(*SALE, "s.*"))
     versions = L.fixed(versions.dropDuplicates(["version"]))
-    info = L.fixed(C.page_info(versions.select(F.col("version").alias("url"), "tags", "title"), gazetteer))
-    titled = versions.join(info.select(F.col("url").alias("version"), "clean_title"), "version")
-    chosen = L.fixed(first_usable(sales, titled))
-    # From here on a sale's page is the chosen version.
-    paged = sales.join(chosen, SALE, "left").withColumn("url", F.coalesce("version", "url")).drop("version", "loaded_at")
-    marked = L.fixed(C.mark_rejects(paged, info))
-    facts = L.load_batch(C.clean_rows(marked), wh, fixed_input=True).new_facts
+    info = C.page_info(versions.select(F.col("version").alias("url"), "tags", "title"), gazetteer)
+    titled = versions.select("url", "fetched_at", "version").join(info.withColumnRenamed("url", "version"), "version")
+    pages = L.fixed(usable_periods(titled).drop("version"))
+    marked = L.fixed(C.mark_rejects(sales, pages, on=served(), keep=["fetched_at"]))
+    clean = C.clean_rows(marked)
+    facts = L.load_batch(clean, wh, fixed_input=True).new_facts
     hopeless = marked.where(~F.col("reason").isin(*FROM_PAGE)).select("poll_id", "item_pos", *SALE, "reason")
     if facts is not None:
-        moments = sales.select(*SALE, F.col("polled_at").alias("arrived_at")).join(chosen.drop("version"), SALE)
-        facts = facts.join(moments.withColumnRenamed("sale_id", "sale_hash"), ["sale_hash", "sale_check"])
+        moments = clean.select(F.col("sale_id").alias("sale_hash"), "sale_check", F.col("polled_at").alias("arrived_at"),
+                               F.greatest("polled_at", "fetched_at").alias("loaded_at"))
+        facts = facts.join(moments, ["sale_hash", "sale_check"])
     return facts, hopeless
 
 
