@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunestack.operators import load as L
 from tunestack.operators.audit import constraint_audit
+from tunestack.operators.filters import present_values
 from tunestack.sources.warehouse import Warehouse
 
 CLEAN = ("poll_id long, item_pos int, sale_id long, polled_at timestamp, cents long, "
@@ -211,3 +212,18 @@ def test_an_append_that_stops_half_way_shows_nothing(spark, scratch):
     with pytest.raises(Exception, match="stopped"):
         wh.append("genre", rows)
     assert wh.table("genre").count() == 0
+
+
+def test_a_load_finds_its_days_before_it_looks_up_items(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch).create()
+    asked = []
+
+    def watched(df, col):
+        asked.append(df._jdf.queryExecution().executedPlan().toString())
+        return present_values(df, col)
+
+    monkeypatch.setattr(L, "present_values", watched)
+    b = batch(spark, [rec(0, "Song", "a", ["Rock"]), rec(1, "Other", "b", ["Rock"])])
+    assert L.load_batch(b, wh).added["sale_event"] == 2
+    assert L.load_batch(b, wh).added["sale_event"] == 0
+    assert len(asked) == 2 and not any("Join" in plan for plan in asked)
